@@ -15,11 +15,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from greenledger.operators import dimensions as dims
-from greenledger.operators.facts import fact_columns, with_dense_ids
+from greenledger.operators.facts import fact_columns, load_time_literal, with_dense_ids
 from greenledger.operators.quality import column_rule_violations, duplicate_rows, fact_orphans
 from greenledger.operators.reconcile import reconcile
 from greenledger.operators.waste import negative_count
@@ -58,6 +58,23 @@ def _log_row(spark: SparkSession, log_id: int, run_time: dt.datetime, options: L
           options.mode)], ETL_LOG)
 
 
+def _message(template: str, n: F.Column, file: F.Column) -> F.Column:
+    """The log message template with {n} and {file} filled from columns."""
+    parts: list[F.Column] = []
+    rest = template
+    while rest:
+        positions = [(rest.find(token), token) for token in ("{n}", "{file}") if token in rest]
+        if not positions:
+            parts.append(F.lit(rest))
+            break
+        at, token = min(positions)
+        if at:
+            parts.append(F.lit(rest[:at]))
+        parts.append((n if token == "{n}" else file).cast("string"))
+        rest = rest[at + len(token):]
+    return F.concat(*parts)
+
+
 def _next_log_id(warehouse: Warehouse) -> int:
     return warehouse.log().agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0] + 1
 
@@ -70,14 +87,18 @@ def load_star(spark: SparkSession, warehouse: Warehouse, feeds: Feeds,
               options: LoadOptions = LoadOptions(), run_id: str | None = None,
               on_stage: Callable[[str], None] | None = None, raise_on_failure: bool = True,
               cleaned_waste: DataFrame | None = None, failed_count: int | None = None,
-              log_per: str | None = None) -> DataFrame:
+              log_per: str | None = None, reconciled: DataFrame | None = None,
+              log_failure: bool = True) -> DataFrame:
     """Run one load and return its log row(s) as stored.
 
     ``on_stage`` is called with the name of each finished stage
     ("reconciled", "dimensions", "facts", "checked"); an exception it raises
     fails the run like any other error. ``log_per="src_file"`` writes one log
-    row per sales landing file instead of one per run. Re-running a run id
-    that already succeeded changes nothing and returns its log rows.
+    row per sales landing file instead of one per run. ``reconciled`` may
+    supply stored reconciled rows (the feeds' sales, waste and energy are then
+    not read). With ``log_failure=False`` an error is raised without a FAILED
+    log row (for an attempt that will be retried). Re-running a run id that
+    already succeeded changes nothing and returns its log rows.
     """
     run_id = run_id or new_run_id()
     done = warehouse.succeeded(run_id)
@@ -87,9 +108,10 @@ def load_star(spark: SparkSession, warehouse: Warehouse, feeds: Feeds,
     stage = on_stage or (lambda name: None)
     try:
         checkpoint_root(spark)
-        carry = (log_per,) if log_per else ()
-        reconciled = reconcile(feeds.sales, feeds.waste, feeds.energy, options.energy_divisor,
-                               carry=carry, cleaned_waste=cleaned_waste).checkpoint(eager=True)
+        if reconciled is None:
+            carry = (log_per,) if log_per else ()
+            reconciled = reconcile(feeds.sales, feeds.waste, feeds.energy, options.energy_divisor,
+                                   carry=carry, cleaned_waste=cleaned_waste).checkpoint(eager=True)
         failed = failed_count if failed_count is not None else negative_count(feeds.waste).first()[0]
         stage("reconciled")
 
@@ -113,9 +135,7 @@ def load_star(spark: SparkSession, warehouse: Warehouse, feeds: Feeds,
 
         # Facts, numbered after the visible facts (or from 1 for a replace).
         start = 0
-        if options.mode == "replace":
-            start = 0
-        else:
+        if options.mode != "replace":
             start = warehouse.visible("fact_sustainability").agg(
                 F.coalesce(F.max("fact_id"), F.lit(0))).first()[0]
         facts = with_dense_ids(fact_columns(reconciled, all_dims["dim_date"], run_time),
@@ -128,20 +148,24 @@ def load_star(spark: SparkSession, warehouse: Warehouse, feeds: Feeds,
         stage("checked")
 
         if log_per:
-            per = (facts.groupBy(log_per).agg(F.count(F.lit(1)).alias("n"))
-                   .orderBy(log_per).collect())
-            first_id = _next_log_id(warehouse)
-            rows = [_log_row(spark, first_id + i, run_time, options, r["n"], 0, "SUCCESS",
-                             options.message.format(n=r["n"], file=r[log_per]))
-                    for i, r in enumerate(per)]
-            if rows:
-                warehouse.append_log(run_id, _union(*rows))
+            per_file = facts.groupBy(log_per).agg(F.count(F.lit(1)).alias("_n"))
+            order = Window.orderBy(log_per)  # one row per landing file of the run
+            rows = per_file.select(
+                (F.lit(_next_log_id(warehouse)) - 1 + F.row_number().over(order)).cast("long").alias("log_id"),
+                load_time_literal(run_time).alias("run_time"),
+                F.lit(options.source).alias("source"), F.col("_n").cast("int").alias("records_processed"),
+                F.lit(0).alias("records_failed"), F.lit("SUCCESS").alias("status"),
+                _message(options.message, F.col("_n"), F.col(log_per)).alias("message"),
+                F.lit(options.mode).alias("mode"))
+            warehouse.append_log(run_id, rows)
         else:
             processed = written.count()
             warehouse.append_log(run_id, _log_row(
                 spark, _next_log_id(warehouse), run_time, options, processed, failed, "SUCCESS",
                 options.message.format(n=processed)))
     except Exception as error:  # every failure is logged, then re-raised if asked
+        if not log_failure:
+            raise
         warehouse.append_log(run_id, _log_row(
             spark, _next_log_id(warehouse), run_time, options, 0, 0, "FAILED", str(error)))
         if raise_on_failure:
@@ -151,6 +175,15 @@ def load_star(spark: SparkSession, warehouse: Warehouse, feeds: Feeds,
     return warehouse.succeeded(run_id).drop(RUN_COLUMN)
 
 
+def record_failure(spark: SparkSession, warehouse: Warehouse, run_id: str, options: LoadOptions,
+                   error: BaseException, run_time: dt.datetime | None = None) -> DataFrame:
+    """Append a FAILED log row for a run that failed outside :func:`load_star`."""
+    warehouse.append_log(run_id, _log_row(spark, _next_log_id(warehouse), run_time or dt.datetime.now(),
+                                          options, 0, 0, "FAILED", str(error)))
+    return warehouse.log().where(
+        (F.col(RUN_COLUMN) == run_id) & (F.col("status") == "FAILED")).drop(RUN_COLUMN)
+
+
 def _check_run(spark: SparkSession, facts: DataFrame, all_dims: dict[str, DataFrame],
                new_dims: dict[str, DataFrame]) -> None:
     """Refuse to publish a run whose rows break a key, reference or column rule."""

@@ -1,0 +1,4 @@
+"""DuckDB SQL stating the results of some jobs, used by the tests as an
+independent second implementation. Filled per job below."""
+
+ORACLE_SQL: dict[str, str] = {}

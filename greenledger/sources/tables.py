@@ -19,6 +19,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_stream_path(tables_dir: str, name: str) -> str:
+    """A path pattern a file stream can watch for a table (one file or a folder of files)."""
+    return f"{tables_dir.rstrip('/')}/{name}.parquet*"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of the folder with its declared schema."""
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(table_path(tables_dir, name))

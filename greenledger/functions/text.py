@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's functions to Python workers by value, so the UDF runs
 # even where the package is not installed on the executors.
@@ -27,7 +28,7 @@ def fold_text(value: str | None) -> str | None:
     return unicodedata.normalize("NFC", unicodedata.normalize("NFC", value.strip()).casefold())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold_names(values: pd.Series) -> pd.Series:
     return values.map(fold_text, na_action="ignore")
 

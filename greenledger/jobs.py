@@ -19,7 +19,13 @@ from greenledger.operators import dimensions as dims
 from greenledger.operators import parse
 from greenledger.operators.analytics import EXPORT_COLUMNS
 from greenledger.operators.facts import fact_columns, with_dense_ids
-from greenledger.operators.reconcile import reconcile, reconcile_feeds_result
+from greenledger.operators.reconcile import (
+    RECONCILE_FEEDS_SQL,
+    RECONCILED_SQL,
+    TYPED_FEEDS_SQL,
+    reconcile,
+    reconcile_feeds_result,
+)
 from greenledger.operators.waste import (
     category_medians,
     impute_co2,
@@ -29,7 +35,7 @@ from greenledger.operators.waste import (
 )
 from greenledger.plans import etl
 from greenledger.plans.restate import restate_late_rows
-from greenledger.plans.star import build_star, export_rows, facts_by_day, success_log_row
+from greenledger.plans.star import STAR_PREFIX_SQL, build_star, export_rows, facts_by_day, success_log_row
 from greenledger.plans.warehouse import Warehouse
 from greenledger.schemas import ENERGY_FEED, SALES_FEED, WASTE_FEED
 from greenledger.session import checkpoint_root, work_dir
@@ -38,6 +44,10 @@ from greenledger.sources.tables import Feeds, read_feeds, read_table, table_stre
 from greenledger.streaming.incremental import incremental_sales_load as run_incremental_load
 from greenledger.streaming.monitor import monitor_waste_files, rejected_waste_report
 
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating the result of many jobs; the tests compare each job with it.
+FEEDS_PREFIX_SQL = "WITH " + TYPED_FEEDS_SQL + "," + RECONCILED_SQL
+
 # Cutoffs of the two-load demonstrations.
 RESTATE_CUTOFF = dt.datetime(2025, 7, 1)
 SECOND_LOAD_CUTOFF = dt.datetime(2025, 1, 1)
@@ -65,20 +75,42 @@ def _fail_at(stage_name: str):
 
 # ---- typed feeds -------------------------------------------------------------
 
+SALES_FEED_PARSED_SQL = FEEDS_PREFIX_SQL + """
+SELECT sale_date, warehouse_id, warehouse_name, product_id, product_name, units_sold,
+       CAST(revenue AS DECIMAL(12,2)) AS revenue, src_file, arrived_at
+FROM sales_t"""
+
+
 def sales_feed_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.sales_feed_parsed(read_table(spark, tables_dir, "sales_feed"))
 
 
+ENERGY_FEED_PARSED_SQL = FEEDS_PREFIX_SQL + """
+SELECT energy_date, location, city, CAST(energy_kwh AS DECIMAL(10,2)) AS energy_kwh,
+       CAST(solar_pct AS DECIMAL(4,1)) AS solar_pct, notes, src_file, arrived_at
+FROM energy_t"""
+
+
 def energy_feed_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.energy_feed_parsed(read_table(spark, tables_dir, "energy_feed"))
 
 
+WASTE_FEED_PARSED_SQL = FEEDS_PREFIX_SQL + """
+SELECT waste_date, wh_name, prod_name, category, CAST(waste_kg AS DECIMAL(10,2)) AS waste_kg,
+       CAST(co2_kg AS DECIMAL(10,4)) AS co2_kg, src_file, arrived_at
+FROM waste_t"""
+
+
 def waste_feed_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.waste_feed_parsed(read_table(spark, tables_dir, "waste_feed"))
 
 
 # ---- cleaning and reconciliation ---------------------------------------------
 
+WASTE_ANOMALIES_SQL = """
+SELECT * FROM waste_feed WHERE (CASE WHEN isnan(waste_kg) THEN NULL ELSE waste_kg END) < 0"""
+
+
 def waste_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Negative waste rows, written to a quarantine table and read back from it."""
     rows = negative_waste_rows(read_table(spark, tables_dir, "waste_feed"))
@@ -87,6 +119,10 @@ def waste_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(WASTE_FEED).parquet(path)
 
 
+CO2_MEDIAN_BY_CATEGORY_SQL = FEEDS_PREFIX_SQL + """
+SELECT category, CAST(median_co2_kg AS DECIMAL(10,4)) AS median_co2_kg, n_values FROM medians"""
+
+
 def co2_median_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = kept_waste(parse.waste_typed(read_table(spark, tables_dir, "waste_feed")))
     m = category_medians(kept)
@@ -101,6 +137,12 @@ def co2_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "n_values")
 
 
+CLEANED_WASTE_SQL = FEEDS_PREFIX_SQL + """
+SELECT waste_date, wh_name, prod_name, category, CAST(waste_kg AS DECIMAL(10,4)) AS waste_kg,
+       CAST(co2_kg AS DECIMAL(10,4)) AS co2_kg, co2_imputed
+FROM cleaned"""
+
+
 def cleaned_waste(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = kept_waste(parse.waste_typed(read_table(spark, tables_dir, "waste_feed")))
     filled = impute_co2(kept, category_medians(kept))
@@ -115,29 +157,68 @@ def reconcile_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- dimensions and facts ----------------------------------------------------
 
+BUILD_DIM_LOCATION_SQL = STAR_PREFIX_SQL + """
+SELECT * FROM dim_location"""
+
+
 def build_dim_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales = parse.sales_typed(read_table(spark, tables_dir, "sales_feed"))
     return dims.dim_location(sales, read_table(spark, tables_dir, "warehouse_meta"))
 
 
+DIM_LOCATION_LISTED_ONLY_SQL = FEEDS_PREFIX_SQL + """
+SELECT f.warehouse_id AS location_id, f.warehouse_name, m.city, 'US' AS country, m.region
+FROM (SELECT warehouse_name, warehouse_id,
+             row_number() OVER (PARTITION BY warehouse_name
+                                ORDER BY sale_date, product_id, warehouse_id) AS rn
+      FROM sales_t) f
+JOIN warehouse_meta m ON f.warehouse_name = m.warehouse_name
+WHERE f.rn = 1"""
+
+
 def dim_location_listed_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales = parse.sales_typed(read_table(spark, tables_dir, "sales_feed"))
     return dims.dim_location_listed_only(sales, read_table(spark, tables_dir, "warehouse_meta"))
 
 
+BUILD_DIM_PRODUCT_SQL = STAR_PREFIX_SQL + """
+SELECT * FROM dim_product"""
+
+
 def build_dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dims.dim_product(_reconciled(spark, tables_dir))
 
 
+PRODUCT_DIM_PREFER_CATEGORY_SQL = STAR_PREFIX_SQL + """
+SELECT p.product_id, p.product_name, c.category, CAST(NULL AS VARCHAR) AS subcategory
+FROM dim_product p
+LEFT JOIN (SELECT product_id, category,
+                  row_number() OVER (PARTITION BY product_id
+                                     ORDER BY sale_date, warehouse_id, product_name, category) AS rn
+           FROM reconciled WHERE category IS NOT NULL) c
+  ON p.product_id = c.product_id AND c.rn = 1"""
+
+
 def product_dim_prefer_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dims.dim_product_prefer_category(_reconciled(spark, tables_dir))
 
 
+PRODUCT_DIM_UPSERT_SQL = STAR_PREFIX_SQL + """
+SELECT product_id, product_name, category, subcategory FROM stored_products
+UNION ALL
+SELECT product_id, product_name, category, subcategory FROM dim_product
+WHERE product_id NOT IN (SELECT product_id FROM stored_products)"""
+
+
 def product_dim_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = read_table(spark, tables_dir, "stored_products")
     return dims.merge_products(stored, dims.dim_product(_reconciled(spark, tables_dir)))
 
 
+BUILD_DIM_DATE_SQL = STAR_PREFIX_SQL + """
+SELECT * FROM dim_date"""
+
+
 def build_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dims.dim_date(parse.sales_typed(read_table(spark, tables_dir, "sales_feed")))
 
@@ -149,11 +230,29 @@ def build_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_dense_ids(fact_columns(rec, dates, dt.datetime.now()), "fact_id", 0)
 
 
+WAREHOUSE_REGION_LOOKUP_SQL = """
+SELECT n.warehouse_name, COALESCE(m.city, 'Unknown') AS city, COALESCE(m.region, 'Unknown') AS region,
+       m.warehouse_name IS NOT NULL AS listed
+FROM (SELECT DISTINCT warehouse_name FROM sales_feed) n
+LEFT JOIN warehouse_meta m ON n.warehouse_name = m.warehouse_name"""
+
+
 def warehouse_region_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = read_table(spark, tables_dir, "sales_feed").select("warehouse_name").distinct()
     return dims.warehouse_lookup(names, read_table(spark, tables_dir, "warehouse_meta"))
 
 
+WAREHOUSE_FIRST_ID_SQL = FEEDS_PREFIX_SQL + """
+SELECT a.warehouse_name, a.warehouse_id AS first_id, b.id_count
+FROM (SELECT warehouse_name, warehouse_id,
+             row_number() OVER (PARTITION BY warehouse_name
+                                ORDER BY sale_date, product_id, warehouse_id) AS rn
+      FROM sales_t) a
+JOIN (SELECT warehouse_name, COUNT(DISTINCT warehouse_id) AS id_count FROM sales_t GROUP BY 1) b
+  ON a.warehouse_name = b.warehouse_name
+WHERE a.rn = 1"""
+
+
 def warehouse_first_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dims.first_id_per_name(parse.sales_typed(read_table(spark, tables_dir, "sales_feed")))
 
@@ -165,36 +264,117 @@ def product_category_conflicts(spark: SparkSession, tables_dir: str) -> DataFram
 
 # ---- feed diagnostics --------------------------------------------------------
 
+FEED_EXACT_REPEATS_SQL = """
+SELECT 'sales' AS feed, (SELECT COUNT(*) FROM sales_feed) AS rows,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM sales_feed)) AS distinct_rows,
+       (SELECT COUNT(*) FROM sales_feed) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM sales_feed))
+         AS repeated_rows
+UNION ALL
+SELECT 'waste', (SELECT COUNT(*) FROM waste_feed), (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM waste_feed)),
+       (SELECT COUNT(*) FROM waste_feed) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM waste_feed))
+UNION ALL
+SELECT 'energy', (SELECT COUNT(*) FROM energy_feed),
+       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM energy_feed)),
+       (SELECT COUNT(*) FROM energy_feed) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM energy_feed))"""
+
+
 def feed_exact_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = _feeds(spark, tables_dir)
     return diagnostics.feed_exact_repeats(f.sales, f.waste, f.energy)
 
 
+FEED_DUPLICATE_KEYS_SQL = FEEDS_PREFIX_SQL + """
+SELECT 'sales' AS feed, sale_date AS key_date, warehouse_name, product_name, COUNT(*) AS rows,
+       COUNT(DISTINCT {'a': warehouse_id, 'b': product_id, 'c': units_sold, 'd': revenue}) AS versions
+FROM sales_t GROUP BY 2, 3, 4 HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'waste', waste_date, wh_name, prod_name, COUNT(*),
+       COUNT(DISTINCT {'a': category, 'b': waste_kg, 'c': co2_kg})
+FROM waste_t GROUP BY 2, 3, 4 HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'energy', energy_date, location, CAST(NULL AS VARCHAR), COUNT(*),
+       COUNT(DISTINCT {'a': city, 'b': energy_kwh, 'c': solar_pct, 'd': notes})
+FROM energy_t GROUP BY 2, 3, 4 HAVING COUNT(*) > 1"""
+
+
 def feed_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = _feeds(spark, tables_dir)
     return diagnostics.feed_duplicate_keys(f.sales, f.waste, f.energy)
 
 
+SALES_MISSING_WASTE_SQL = FEEDS_PREFIX_SQL + """
+SELECT s.sale_date, s.warehouse_id, s.warehouse_name, s.product_id, s.product_name,
+       (SELECT COUNT(*) FROM waste_t w WHERE w.waste_date = s.sale_date AND w.wh_name = s.warehouse_name
+          AND w.prod_name = s.product_name) AS waste_rows_any
+FROM sales_t s
+WHERE NOT EXISTS (SELECT 1 FROM kept k WHERE k.waste_date = s.sale_date
+                  AND k.wh_name = s.warehouse_name AND k.prod_name = s.product_name)"""
+
+
 def sales_missing_waste(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = _feeds(spark, tables_dir)
     return diagnostics.sales_missing_waste(f.sales, f.waste)
 
 
+SALES_MISSING_ENERGY_SQL = FEEDS_PREFIX_SQL + """
+SELECT sale_date, warehouse_name, COUNT(*) AS sales_rows
+FROM sales_t s
+WHERE NOT EXISTS (SELECT 1 FROM energy_t e WHERE e.energy_date = s.sale_date
+                  AND e.location = s.warehouse_name)
+GROUP BY 1, 2"""
+
+
 def sales_missing_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = _feeds(spark, tables_dir)
     return diagnostics.sales_missing_energy(f.sales, f.energy)
 
 
+WASTE_WITHOUT_SALE_SQL = FEEDS_PREFIX_SQL + """
+SELECT waste_date, wh_name, prod_name, category, CAST(waste_kg AS DECIMAL(10,2)) AS waste_kg,
+       CAST(co2_kg AS DECIMAL(10,4)) AS co2_kg
+FROM kept k
+WHERE NOT EXISTS (SELECT 1 FROM sales_t s WHERE s.sale_date = k.waste_date
+                  AND s.warehouse_name = k.wh_name AND s.product_name = k.prod_name)"""
+
+
 def waste_without_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = _feeds(spark, tables_dir)
     return diagnostics.waste_without_sale(f.sales, f.waste)
 
 
+UNKNOWN_WAREHOUSES_SQL = """
+WITH names AS (
+  SELECT warehouse_name AS name, 'sales' AS feed FROM sales_feed
+  UNION ALL SELECT wh_name, 'waste' FROM waste_feed
+  UNION ALL SELECT location, 'energy' FROM energy_feed)
+SELECT name AS warehouse_name, COUNT(*) FILTER (WHERE feed = 'sales') AS sales_rows,
+       COUNT(*) FILTER (WHERE feed = 'waste') AS waste_rows,
+       COUNT(*) FILTER (WHERE feed = 'energy') AS energy_rows
+FROM names WHERE name NOT IN (SELECT warehouse_name FROM warehouse_meta)
+GROUP BY name"""
+
+
 def unknown_warehouses(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = _feeds(spark, tables_dir)
     return diagnostics.unknown_warehouses(f.sales, f.waste, f.energy, f.meta)
 
 
+MISSING_FEED_CELLS_SQL = FEEDS_PREFIX_SQL + """,
+grid AS (
+  SELECT CAST(d.day AS DATE) AS day, p.warehouse_name, p.product_name
+  FROM (SELECT DISTINCT warehouse_name, product_name FROM sales_t) p,
+       (SELECT unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY)) AS day FROM sales_t) d)
+SELECT g.day, g.warehouse_name, g.product_name,
+       EXISTS (SELECT 1 FROM sales_t s WHERE s.sale_date = g.day AND s.warehouse_name = g.warehouse_name
+               AND s.product_name = g.product_name) AS has_sale,
+       EXISTS (SELECT 1 FROM waste_t w WHERE w.waste_date = g.day AND w.wh_name = g.warehouse_name
+               AND w.prod_name = g.product_name) AS has_waste,
+       EXISTS (SELECT 1 FROM energy_t e WHERE e.energy_date = g.day AND e.location = g.warehouse_name)
+         AS has_energy
+FROM grid g
+WHERE NOT (has_sale AND has_waste AND has_energy)"""
+
+
 def missing_feed_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = _feeds(spark, tables_dir)
     return diagnostics.missing_feed_cells(f.sales, f.waste, f.energy)
@@ -205,6 +385,14 @@ def near_miss_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.near_miss_names(f.sales, f.waste, f.energy)
 
 
+CO2_ESTIMATE_SQL = FEEDS_PREFIX_SQL + """
+SELECT k.waste_date, k.wh_name, k.prod_name, k.category, CAST(k.waste_kg AS DECIMAL(10,2)) AS waste_kg,
+       CAST(k.co2_kg AS DECIMAL(10,4)) AS co2_kg,
+       CAST(round(k.waste_kg * CAST(f.kg_co2_per_kg AS DECIMAL(18,6)), 4) AS DECIMAL(12,4))
+         AS estimated_co2_kg
+FROM kept k LEFT JOIN emission_factors f ON k.category = f.category"""
+
+
 def co2_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     est = diagnostics.co2_estimate(read_table(spark, tables_dir, "waste_feed"),
                                    read_table(spark, tables_dir, "emission_factors"))
@@ -216,20 +404,70 @@ def co2_report_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             read_table(spark, tables_dir, "emission_factors"))
 
 
+IMPLIED_UNIT_PRICE_SQL = FEEDS_PREFIX_SQL + """,
+priced AS (
+  SELECT product_id, units_sold, CAST(revenue * 100 AS BIGINT) AS cents FROM sales_t
+  WHERE revenue IS NOT NULL),
+agg AS (
+  SELECT product_id, SUM(units_sold) AS units,
+         MIN((2 * cents + units_sold) // (2 * units_sold)) AS lo,
+         MAX((2 * cents + units_sold) // (2 * units_sold)) AS hi, SUM(cents) AS total
+  FROM priced GROUP BY product_id)
+SELECT product_id, CAST(units AS BIGINT) AS units,
+       CAST(CAST(lo AS DECIMAL(18,0)) * 0.01 AS DECIMAL(12,2)) AS min_price,
+       CAST(CAST(hi AS DECIMAL(18,0)) * 0.01 AS DECIMAL(12,2)) AS max_price,
+       CAST(CAST((2 * total * 100 + units) // (2 * units) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(14,4))
+         AS avg_price
+FROM agg"""
+
+
 def implied_unit_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.implied_unit_price(read_table(spark, tables_dir, "sales_feed"))
 
 
+FEED_DATE_ROUNDTRIP_SQL = """
+SELECT 'sales' AS feed, raw_date, parsed, strftime(parsed, '%Y-%m-%d') AS rendered,
+       raw_date = strftime(parsed, '%Y-%m-%d') AS same
+FROM (SELECT DISTINCT date AS raw_date, strptime(date, '%Y-%m-%d')::DATE AS parsed FROM sales_feed)
+UNION ALL
+SELECT 'waste', raw_date, parsed, strftime(parsed, '%Y%m%d'), raw_date = strftime(parsed, '%Y%m%d')
+FROM (SELECT DISTINCT trans_date AS raw_date, strptime(trans_date, '%Y%m%d')::DATE AS parsed FROM waste_feed)
+UNION ALL
+SELECT 'energy', raw_date, parsed, strftime(parsed, '%d/%m/%Y'), raw_date = strftime(parsed, '%d/%m/%Y')
+FROM (SELECT DISTINCT report_date AS raw_date, strptime(report_date, '%d/%m/%Y')::DATE AS parsed
+      FROM energy_feed)"""
+
+
 def feed_date_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = _feeds(spark, tables_dir)
     return diagnostics.feed_date_roundtrip(f.sales, f.waste, f.energy)
 
 
+LATE_ARRIVAL_REPORT_SQL = FEEDS_PREFIX_SQL + """
+SELECT 'sales' AS feed, CAST(CAST(arrived_at AS DATE) - sale_date AS INTEGER) AS lag_days, COUNT(*) AS rows
+FROM sales_t GROUP BY 1, 2
+UNION ALL
+SELECT 'waste', CAST(CAST(arrived_at AS DATE) - waste_date AS INTEGER), COUNT(*) FROM waste_t GROUP BY 1, 2
+UNION ALL
+SELECT 'energy', CAST(CAST(arrived_at AS DATE) - energy_date AS INTEGER), COUNT(*) FROM energy_t
+GROUP BY 1, 2"""
+
+
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = _feeds(spark, tables_dir)
     return diagnostics.late_arrival_report(f.sales, f.waste, f.energy)
 
 
+ENERGY_ALLOCATION_BY_SOLD_COUNT_SQL = FEEDS_PREFIX_SQL + """
+SELECT e.energy_date, e.location, CAST(e.energy_kwh AS DECIMAL(10,2)) AS energy_kwh, c.n AS sales_rows,
+       CAST(CAST((2 * CAST(e.energy_kwh * 10000 AS BIGINT) + c.n) // (2 * c.n) AS DECIMAL(18,0)) * 0.0001
+            AS DECIMAL(10,4)) AS kwh_per_row
+FROM energy_t e
+JOIN (SELECT sale_date, warehouse_name, COUNT(*) AS n FROM sales_t GROUP BY 1, 2) c
+  ON e.energy_date = c.sale_date AND e.location = c.warehouse_name
+WHERE e.energy_kwh IS NOT NULL"""
+
+
 def energy_allocation_by_sold_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = _feeds(spark, tables_dir)
     return diagnostics.energy_allocation_by_sold_count(f.sales, f.energy)
@@ -237,11 +475,32 @@ def energy_allocation_by_sold_count(spark: SparkSession, tables_dir: str) -> Dat
 
 # ---- checks of what a load would publish ---------------------------------------
 
+FACT_GRAIN_DUPLICATES_SQL = STAR_PREFIX_SQL + """
+SELECT d.full_date, f.location_id, f.product_id, COUNT(*) AS facts,
+       CAST(SUM(f.revenue) AS DECIMAL(22,2)) AS revenue
+FROM facts f JOIN dim_date d ON f.date_id = d.date_id
+GROUP BY 1, 2, 3 HAVING COUNT(*) > 1"""
+
+
 def fact_grain_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = build_star(spark, _feeds(spark, tables_dir))
     return diagnostics.fact_grain_duplicates(star["fact_sustainability"], star["dim_date"])
 
 
+FACT_ORPHAN_KEYS_SQL = STAR_PREFIX_SQL + """,
+listed AS (
+  SELECT f.warehouse_id AS location_id
+  FROM (SELECT warehouse_name, warehouse_id,
+               row_number() OVER (PARTITION BY warehouse_name
+                                  ORDER BY sale_date, product_id, warehouse_id) AS rn
+        FROM sales_t) f
+  JOIN warehouse_meta m ON f.warehouse_name = m.warehouse_name
+  WHERE f.rn = 1)
+SELECT 'location' AS dimension, location_id AS key_value, COUNT(*) AS facts
+FROM facts WHERE location_id NOT IN (SELECT location_id FROM listed)
+GROUP BY 1, 2"""
+
+
 def fact_orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = build_star(spark, _feeds(spark, tables_dir), locations="listed_only")
     return quality.fact_orphans(star["fact_sustainability"], star)
@@ -271,6 +530,10 @@ def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_rows(build_star(spark, _feeds(spark, tables_dir)))
 
 
+ANALYTICS_EXPORT_SQL = STAR_PREFIX_SQL + """
+SELECT * FROM export_rows ORDER BY full_date, warehouse_name, product_name"""
+
+
 def analytics_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load an empty warehouse from the feeds, export it as one sorted CSV file, read it back."""
     root = work_dir(spark, "export")
@@ -282,30 +545,73 @@ def analytics_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_files.read_csv(spark, f"{root}/csv", schema).select(*EXPORT_COLUMNS)
 
 
+CO2_TREND_BY_REGION_SQL = STAR_PREFIX_SQL + """
+SELECT region, year, month, CAST(SUM(co2_kg) AS DECIMAL(20,4)) AS co2_kg FROM export_rows GROUP BY 1, 2, 3"""
+
+
 def co2_trend_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.co2_trend_by_region(_rows(spark, tables_dir))
 
 
+REVENUE_BY_WAREHOUSE_SQL = STAR_PREFIX_SQL + """
+SELECT warehouse_name, CAST(SUM(revenue) AS DECIMAL(22,2)) AS revenue FROM export_rows GROUP BY 1"""
+
+
 def revenue_by_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.revenue_by_warehouse(_rows(spark, tables_dir))
 
 
+CO2_BY_CATEGORY_SQL = STAR_PREFIX_SQL + """
+SELECT category, CAST(SUM(co2_kg) AS DECIMAL(20,4)) AS co2_kg FROM export_rows GROUP BY 1
+ORDER BY co2_kg DESC, category"""
+
+
 def co2_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.co2_by_category(_rows(spark, tables_dir))
 
 
+CARBON_INTENSITY_BY_WAREHOUSE_MONTH_SQL = STAR_PREFIX_SQL + """
+SELECT warehouse_name, year, month, CAST(SUM(revenue) AS DECIMAL(22,2)) AS revenue,
+       CAST(SUM(co2_kg) AS DECIMAL(20,4)) AS co2_kg, CAST(SUM(energy_kwh) AS DECIMAL(20,4)) AS energy_kwh,
+       CASE WHEN SUM(revenue) IS NULL OR SUM(revenue) = 0 THEN NULL
+            ELSE CAST(SUM(co2_kg) AS DOUBLE) / CAST(SUM(revenue) AS DOUBLE) * 1000 END AS co2_per_1000_revenue
+FROM export_rows GROUP BY 1, 2, 3"""
+
+
 def carbon_intensity_by_warehouse_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.carbon_intensity_by_warehouse_month(_rows(spark, tables_dir))
 
 
+ENERGY_PER_UNIT_BY_WAREHOUSE_SQL = STAR_PREFIX_SQL + """
+SELECT warehouse_name, CAST(SUM(units_sold) AS BIGINT) AS units,
+       CAST(SUM(energy_kwh) AS DECIMAL(20,4)) AS energy_kwh,
+       CAST(SUM(energy_kwh) AS DOUBLE) / SUM(units_sold) AS kwh_per_unit
+FROM export_rows GROUP BY 1"""
+
+
 def energy_per_unit_by_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.energy_per_unit_by_warehouse(_rows(spark, tables_dir))
 
 
+WASTE_RATE_BY_CATEGORY_SQL = STAR_PREFIX_SQL + """
+SELECT category, CAST(SUM(units_sold) AS BIGINT) AS units, CAST(SUM(waste_kg) AS DECIMAL(20,4)) AS waste_kg,
+       CAST(SUM(co2_kg) AS DECIMAL(20,4)) AS co2_kg,
+       CAST(SUM(waste_kg) AS DOUBLE) / SUM(units_sold) AS kg_waste_per_unit,
+       CAST(SUM(co2_kg) AS DOUBLE) / SUM(units_sold) AS kg_co2_per_unit
+FROM export_rows GROUP BY 1"""
+
+
 def waste_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.waste_rate_by_category(_rows(spark, tables_dir))
 
 
+REGION_MONTH_SCORECARD_SQL = STAR_PREFIX_SQL + """
+SELECT region, year, month, COUNT(*) AS facts, CAST(SUM(units_sold) AS BIGINT) AS units,
+       CAST(SUM(revenue) AS DECIMAL(22,2)) AS revenue, CAST(SUM(co2_kg) AS DECIMAL(20,4)) AS co2_kg,
+       CAST(SUM(energy_kwh) AS DECIMAL(20,4)) AS energy_kwh, CAST(SUM(waste_kg) AS DECIMAL(20,4)) AS waste_kg
+FROM export_rows GROUP BY 1, 2, 3"""
+
+
 def region_month_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.region_month_scorecard(_rows(spark, tables_dir))
 
@@ -393,6 +699,14 @@ def etl_from_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  raise_on_failure=False)
 
 
+LOAD_STAR_TABLES_SQL = STAR_PREFIX_SQL + """
+SELECT 'dim_location' AS table_name, (SELECT COUNT(*) FROM dim_location) AS rows
+UNION ALL SELECT 'dim_product', (SELECT COUNT(*) FROM dim_product)
+UNION ALL SELECT 'dim_date', (SELECT COUNT(*) FROM dim_date)
+UNION ALL SELECT 'fact_sustainability', (SELECT COUNT(*) FROM facts)
+UNION ALL SELECT 'etl_log', 1"""
+
+
 def load_star_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "warehouse")
     etl.etl_from_files(spark, tables_dir, root)
@@ -468,6 +782,20 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+DIM_DATE_INCREMENTAL_IDS_SQL = FEEDS_PREFIX_SQL + """,
+first_days AS (SELECT DISTINCT sale_date AS full_date FROM sales_t WHERE arrived_at < TIMESTAMP '2025-01-01'),
+later_days AS (SELECT DISTINCT sale_date AS full_date FROM sales_t WHERE arrived_at >= TIMESTAMP '2025-01-01'
+               AND sale_date NOT IN (SELECT full_date FROM first_days)),
+numbered AS (
+  SELECT row_number() OVER (ORDER BY full_date) AS date_id, full_date FROM first_days
+  UNION ALL
+  SELECT (SELECT COUNT(*) FROM first_days) + row_number() OVER (ORDER BY full_date), full_date FROM later_days)
+SELECT CAST(date_id AS INTEGER) AS date_id, full_date, CAST(year(full_date) AS INTEGER) AS year,
+       CAST(month(full_date) AS INTEGER) AS month, CAST(quarter(full_date) AS INTEGER) AS quarter,
+       dayname(full_date) AS day_of_week
+FROM numbered"""
+
+
 def dim_date_incremental_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = _feeds(spark, tables_dir)
     cutoff = F.lit(SECOND_LOAD_CUTOFF.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")

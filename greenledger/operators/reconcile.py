@@ -60,3 +60,54 @@ def reconcile_feeds_result(reconciled: DataFrame) -> DataFrame:
         strict_decimal(F.col("waste_kg"), 10, 4, "waste_kg").alias("waste_kg"),
         strict_decimal(F.col("co2_kg"), 10, 4, "co2_kg").alias("co2_kg"),
         strict_decimal(F.col("energy_kwh"), 10, 4, "energy_kwh").alias("energy_kwh"))
+
+
+# Reference SQL (DuckDB dialect) of the typed feeds and the reconciled rows,
+# as WITH-clause fragments that the reference SQL of other jobs builds on.
+# Medians are taken on whole units of 0.0001 kg and rounded half away from zero.
+TYPED_FEEDS_SQL = """
+sales_t AS (
+  SELECT strptime(date, '%Y-%m-%d')::DATE AS sale_date, warehouse_id, warehouse_name, product_id,
+         product_name, units_sold,
+         CAST(CASE WHEN isnan(revenue) THEN NULL ELSE revenue END AS DECIMAL(18,2)) AS revenue,
+         src_file, arrived_at
+  FROM sales_feed),
+waste_t AS (
+  SELECT strptime(trans_date, '%Y%m%d')::DATE AS waste_date, wh_name, prod_name, category,
+         CAST(CASE WHEN isnan(waste_kg) THEN NULL ELSE waste_kg END AS DECIMAL(18,2)) AS waste_kg,
+         CAST(CASE WHEN isnan(co2_kg) THEN NULL ELSE co2_kg END AS DECIMAL(18,4)) AS co2_kg,
+         src_file, arrived_at
+  FROM waste_feed),
+energy_t AS (
+  SELECT strptime(report_date, '%d/%m/%Y')::DATE AS energy_date, location, city,
+         CAST(CASE WHEN isnan(energy_kwh) THEN NULL ELSE energy_kwh END AS DECIMAL(18,2)) AS energy_kwh,
+         CAST(CASE WHEN isnan(solar_pct) THEN NULL ELSE solar_pct END AS DECIMAL(18,1)) AS solar_pct,
+         notes, src_file, arrived_at
+  FROM energy_feed)"""
+
+RECONCILED_SQL = """
+kept AS (SELECT * FROM waste_t WHERE waste_kg >= 0),
+medians AS (
+  SELECT category, COUNT(co2_kg) AS n_values,
+         CAST(CAST(round(median(CAST(co2_kg * 10000 AS BIGINT))) AS BIGINT) AS DECIMAL(18,0)) * 0.0001
+           AS median_co2_kg
+  FROM kept WHERE category IS NOT NULL GROUP BY category),
+cleaned AS (
+  SELECT k.waste_date, k.wh_name, k.prod_name, k.category, k.waste_kg,
+         COALESCE(k.co2_kg, m.median_co2_kg) AS co2_kg,
+         (k.co2_kg IS NULL AND m.median_co2_kg IS NOT NULL) AS co2_imputed
+  FROM kept k LEFT JOIN medians m ON k.category = m.category),
+reconciled AS (
+  SELECT s.sale_date, s.warehouse_id, s.warehouse_name, s.product_id, s.product_name, s.units_sold,
+         s.revenue, w.category, CAST(w.waste_kg AS DECIMAL(18,4)) AS waste_kg, w.co2_kg,
+         CAST(e.energy_kwh * 0.2 AS DECIMAL(18,4)) AS energy_kwh
+  FROM sales_t s
+  LEFT JOIN cleaned w ON s.sale_date = w.waste_date AND s.warehouse_name = w.wh_name
+                     AND s.product_name = w.prod_name
+  LEFT JOIN energy_t e ON s.sale_date = e.energy_date AND s.warehouse_name = e.location)"""
+
+RECONCILE_FEEDS_SQL = "WITH " + TYPED_FEEDS_SQL + "," + RECONCILED_SQL + """
+SELECT sale_date, warehouse_id, warehouse_name, product_id, product_name, units_sold,
+       CAST(revenue AS DECIMAL(12,2)) AS revenue, category, CAST(waste_kg AS DECIMAL(10,4)) AS waste_kg,
+       CAST(co2_kg AS DECIMAL(10,4)) AS co2_kg, CAST(energy_kwh AS DECIMAL(10,4)) AS energy_kwh
+FROM reconciled"""

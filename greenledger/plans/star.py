@@ -17,7 +17,7 @@ from greenledger.operators import dimensions as dims
 from greenledger.operators.analytics import star_rows
 from greenledger.operators.facts import fact_columns, with_dense_ids
 from greenledger.operators.parse import sales_typed
-from greenledger.operators.reconcile import reconcile
+from greenledger.operators.reconcile import RECONCILED_SQL, TYPED_FEEDS_SQL, reconcile
 from greenledger.schemas import ETL_LOG
 from greenledger.session import checkpoint_root
 from greenledger.sources.tables import Feeds
@@ -72,3 +72,45 @@ def facts_by_day(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
     return facts.join(d, "date_id").select(
         "full_date", "location_id", "product_id", "units_sold", "revenue", "co2_kg",
         "energy_kwh", "waste_kg")
+
+
+# The star of a fresh load and its flat rows ("Unknown" for unlisted warehouses,
+# "Electronics" for a null category), as WITH-clause fragments.
+STAR_SQL = """
+dim_location AS (
+  SELECT f.warehouse_id AS location_id, f.warehouse_name,
+         COALESCE(m.city, 'Unknown') AS city, 'US' AS country, COALESCE(m.region, 'Unknown') AS region
+  FROM (SELECT warehouse_id, warehouse_name,
+               row_number() OVER (PARTITION BY warehouse_id
+                                  ORDER BY sale_date, product_id, warehouse_name) AS rn
+        FROM sales_t) f
+  LEFT JOIN warehouse_meta m ON f.warehouse_name = m.warehouse_name
+  WHERE f.rn = 1),
+dim_product AS (
+  SELECT product_id, product_name, category, CAST(NULL AS VARCHAR) AS subcategory
+  FROM (SELECT product_id, product_name, category,
+               row_number() OVER (PARTITION BY product_id ORDER BY sale_date, warehouse_id,
+                                  product_name, category NULLS LAST) AS rn
+        FROM reconciled)
+  WHERE rn = 1),
+dim_date AS (
+  SELECT CAST(row_number() OVER (ORDER BY full_date) AS INTEGER) AS date_id, full_date,
+         CAST(year(full_date) AS INTEGER) AS year, CAST(month(full_date) AS INTEGER) AS month,
+         CAST(quarter(full_date) AS INTEGER) AS quarter, dayname(full_date) AS day_of_week
+  FROM (SELECT DISTINCT sale_date AS full_date FROM sales_t)),
+facts AS (
+  SELECT d.date_id, r.warehouse_id AS location_id, r.product_id, r.units_sold,
+         CAST(r.revenue AS DECIMAL(12,2)) AS revenue,
+         CAST(COALESCE(r.co2_kg, 0) AS DECIMAL(10,4)) AS co2_kg,
+         CAST(COALESCE(r.energy_kwh, 0) AS DECIMAL(10,4)) AS energy_kwh,
+         CAST(COALESCE(r.waste_kg, 0) AS DECIMAL(10,4)) AS waste_kg
+  FROM reconciled r JOIN dim_date d ON r.sale_date = d.full_date),
+export_rows AS (
+  SELECT d.full_date, d.year, d.month, d.quarter, l.warehouse_name, l.city, l.region, p.product_name,
+         COALESCE(p.category, 'Electronics') AS category, f.units_sold, f.revenue, f.co2_kg,
+         f.energy_kwh, f.waste_kg
+  FROM facts f JOIN dim_date d ON f.date_id = d.date_id
+  JOIN dim_location l ON f.location_id = l.location_id
+  JOIN dim_product p ON f.product_id = p.product_id)"""
+
+STAR_PREFIX_SQL = "WITH " + TYPED_FEEDS_SQL + "," + RECONCILED_SQL + "," + STAR_SQL

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from greenledger.functions import (
-    exact_decimal,
-    parse_compact_date,
-    parse_day_first_date,
-    parse_iso_date,
+    COMPACT_FORMAT,
+    DAY_FIRST_FORMAT,
+    ISO_FORMAT,
+    nan_to_null,
     strict_decimal,
 )
 
@@ -23,36 +24,77 @@ from greenledger.functions import (
 WIDE = 18
 
 
+def _parsed(df: DataFrame, spec: list, strict: bool) -> DataFrame:
+    """Select ``spec`` from ``df``: names to keep, or (name, raw, parse, what) to parse.
+
+    Values are parsed in one projection and checked in the next, so each
+    value is parsed once; Spark does not merge the two projections because
+    that would repeat a non-trivial expression. A non-null raw value that
+    does not parse fails the job when ``strict``.
+    """
+    first = []
+    for item in spec:
+        if isinstance(item, str):
+            first.append(F.col(item))
+        else:
+            name, raw, parse_fn, _ = item
+            first.extend([raw.alias(f"_raw_{name}"), parse_fn(raw).alias(name)])
+    staged = df.select(*first)
+    final = []
+    for item in spec:
+        if isinstance(item, str):
+            final.append(F.col(item))
+            continue
+        name, _, _, what = item
+        value = F.col(name)
+        if strict:
+            raw = F.col(f"_raw_{name}")
+            message = F.concat(F.lit(f"{what}: '"), raw.cast("string"), F.lit("'"))
+            value = F.when(raw.isNotNull() & value.isNull(), F.raise_error(message)).otherwise(value)
+        final.append(value.alias(name))
+    return staged.select(*final)
+
+
+def _date(fmt: str):
+    return lambda raw: F.try_to_date(raw, fmt)
+
+
+def _decimal(precision: int, scale: int):
+    return lambda raw: raw.try_cast(T.DecimalType(precision, scale))
+
+
 def sales_typed(sales: DataFrame, strict: bool = True) -> DataFrame:
     """Sales rows with sale_date parsed and revenue as an exact amount."""
-    return sales.select(
-        parse_iso_date(F.col("date"), strict).alias("sale_date"),
+    return _parsed(sales, [
+        ("sale_date", F.col("date"), _date(ISO_FORMAT), f"unparseable sales date (expected {ISO_FORMAT})"),
         "warehouse_id", "warehouse_name", "product_id", "product_name", "units_sold",
-        exact_decimal(F.col("revenue"), WIDE, 2, "revenue", strict).alias("revenue"),
+        ("revenue", nan_to_null(F.col("revenue")), _decimal(WIDE, 2), "revenue does not fit"),
         "src_file", "arrived_at",
-    )
+    ], strict)
 
 
 def waste_typed(waste: DataFrame, strict: bool = True) -> DataFrame:
     """Waste rows with waste_date parsed and NaN measures as null."""
-    return waste.select(
-        parse_compact_date(F.col("trans_date"), strict).alias("waste_date"),
+    return _parsed(waste, [
+        ("waste_date", F.col("trans_date").cast("string"), _date(COMPACT_FORMAT),
+         f"unparseable waste date (expected {COMPACT_FORMAT})"),
         "wh_name", "prod_name", "category",
-        exact_decimal(F.col("waste_kg"), WIDE, 2, "waste_kg", strict).alias("waste_kg"),
-        exact_decimal(F.col("co2_kg"), WIDE, 4, "co2_kg", strict).alias("co2_kg"),
+        ("waste_kg", nan_to_null(F.col("waste_kg")), _decimal(WIDE, 2), "waste_kg does not fit"),
+        ("co2_kg", nan_to_null(F.col("co2_kg")), _decimal(WIDE, 4), "co2_kg does not fit"),
         "src_file", "arrived_at",
-    )
+    ], strict)
 
 
 def energy_typed(energy: DataFrame, strict: bool = True) -> DataFrame:
     """Energy rows with day-first dates and NaN readings as null."""
-    return energy.select(
-        parse_day_first_date(F.col("report_date"), strict).alias("energy_date"),
+    return _parsed(energy, [
+        ("energy_date", F.col("report_date"), _date(DAY_FIRST_FORMAT),
+         f"unparseable energy date (expected {DAY_FIRST_FORMAT})"),
         "location", "city",
-        exact_decimal(F.col("energy_kwh"), WIDE, 2, "energy_kwh", strict).alias("energy_kwh"),
-        exact_decimal(F.col("solar_pct"), WIDE, 1, "solar_pct", strict).alias("solar_pct"),
+        ("energy_kwh", nan_to_null(F.col("energy_kwh")), _decimal(WIDE, 2), "energy_kwh does not fit"),
+        ("solar_pct", nan_to_null(F.col("solar_pct")), _decimal(WIDE, 1), "solar_pct does not fit"),
         "notes", "src_file", "arrived_at",
-    )
+    ], strict)
 
 
 def sales_feed_parsed(sales: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from greenledger.functions import nan_to_null
 from greenledger.operators.medians import approx_median_decimal, exact_median_decimal
 from greenledger.operators.parse import waste_typed
+from greenledger.session import materialize
 
 
 def waste_anomalies(waste: DataFrame) -> DataFrame:
@@ -41,8 +42,11 @@ def category_medians(kept: DataFrame, approximate: bool = False, accuracy: int =
     else:
         medians = exact_median_decimal(kept.where(F.col("category").isNotNull()),
                                        ["category"], "co2_kg", 4)
-    return groups.join(medians.select("category", F.col("median").alias("median_co2_kg")),
-                       "category", "left").select("category", "median_co2_kg", "n_values")
+    result = groups.join(medians.select("category", F.col("median").alias("median_co2_kg")),
+                         "category", "left").select("category", "median_co2_kg", "n_values")
+    # One row per category: materialize it once, so that every plan filling
+    # CO2 reads a small stored table instead of repeating the selection.
+    return materialize(result)
 
 
 def impute_co2(kept: DataFrame, medians: DataFrame) -> DataFrame:

@@ -186,17 +186,22 @@ def record_failure(spark: SparkSession, warehouse: Warehouse, run_id: str, optio
 
 def _check_run(spark: SparkSession, facts: DataFrame, all_dims: dict[str, DataFrame],
                new_dims: dict[str, DataFrame]) -> None:
-    """Refuse to publish a run whose rows break a key, reference or column rule."""
+    """Refuse to publish a run whose rows break a key, reference or column rule.
+
+    All checks are one union, evaluated by a single job.
+    """
     orphans = (fact_orphans(facts, all_dims).groupBy("dimension")
-               .agg(F.sum("facts").alias("facts"), F.min("key_value").alias("example")).collect())
-    problems = [f"{r['dimension']} key {r['example']} missing for {r['facts']} facts" for r in orphans]
+               .agg(F.sum("facts").alias("rows"), F.min("key_value").alias("example"))
+               .select(F.concat(F.col("dimension"), F.lit(" key "), F.col("example").cast("string"),
+                                F.lit(" and others missing for facts")).alias("problem"), "rows"))
     checks = [("location_id", "dim_location", "location_id"), ("product_id", "dim_product", "product_id"),
               ("date_id", "dim_date", "date_id"), ("full_date", "dim_date", "full_date")]
-    dup_counts = _union(*[duplicate_rows(all_dims[t], key).select(F.lit(name).alias("check"), "violations")
-                          for name, t, key in checks]).where(F.col("violations") > 0).collect()
-    problems += [f"duplicate {r['check']} in {r['violations']} rows" for r in dup_counts]
-    rules = column_rule_violations(spark, new_dims).collect()
-    problems += [f"{r['table_name']}.{r['column_name']} breaks {r['rule']} in {r['rows']} rows"
-                 for r in rules]
-    if problems:
-        raise StarIntegrityError("star integrity check failed: " + "; ".join(problems))
+    dups = [duplicate_rows(all_dims[t], key).select(F.lit(f"duplicate {name}").alias("problem"),
+                                                    F.col("violations").alias("rows"))
+            for name, t, key in checks]
+    rules = column_rule_violations(spark, new_dims).select(
+        F.concat_ws(" ", "table_name", "column_name", "rule").alias("problem"), "rows")
+    found = _union(orphans, *dups, rules).where(F.col("rows") > 0).collect()
+    if found:
+        detail = "; ".join(f"{r['problem']} ({r['rows']} rows)" for r in found)
+        raise StarIntegrityError("star integrity check failed: " + detail)

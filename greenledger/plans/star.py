@@ -19,7 +19,7 @@ from greenledger.operators.facts import fact_columns, with_dense_ids
 from greenledger.operators.parse import sales_typed
 from greenledger.operators.reconcile import RECONCILED_SQL, TYPED_FEEDS_SQL, reconcile
 from greenledger.schemas import ETL_LOG
-from greenledger.session import checkpoint_root
+from greenledger.session import materialize
 from greenledger.sources.tables import Feeds
 
 
@@ -28,16 +28,15 @@ def build_star(spark: SparkSession, feeds: Feeds, run_time: dt.datetime | None =
                reconciled: DataFrame | None = None) -> dict[str, DataFrame]:
     """dim_location, dim_product, dim_date and fact_sustainability of a fresh load.
 
-    With ``fact_ids`` the reconciled rows are checkpointed and facts get ids
-    1..n; otherwise facts have no fact_id column. ``strict=False`` skips the
-    load-time checks and keeps wide measure types (for rule checks).
+    The reconciled rows are computed once and checkpointed, since both the
+    facts and the product dimension read them (pass ``reconciled`` to reuse
+    stored rows). With ``fact_ids`` facts get ids 1..n; otherwise they have
+    no fact_id column. ``strict=False`` skips the load-time checks and keeps
+    wide measure types (for rule checks).
     """
     run_time = run_time or dt.datetime.now()
-    rec = reconciled if reconciled is not None else reconcile(
-        feeds.sales, feeds.waste, feeds.energy, strict=strict)
-    if fact_ids:
-        checkpoint_root(spark)
-        rec = rec.checkpoint(eager=True)
+    rec = reconciled if reconciled is not None else materialize(reconcile(
+        feeds.sales, feeds.waste, feeds.energy, strict=strict))
     sales = sales_typed(feeds.sales, strict)
     if locations == "listed_only":
         dim_location = dims.dim_location_listed_only(sales, feeds.meta)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast choice,
 # partition coalescing and skew-join splitting) and UTC session time.
@@ -56,3 +56,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/greenledger/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a checkpoint in the shared folder.
+
+    Used for small intermediate results that many later plans read; task
+    retries and later jobs read the stored rows instead of recomputing them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

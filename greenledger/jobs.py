@@ -31,6 +31,7 @@ from greenledger.operators.waste import (
     impute_co2,
     kept_waste,
     negative_count,
+    not_negative,
     waste_anomalies as negative_waste_rows,
 )
 from greenledger.plans import etl
@@ -124,14 +125,14 @@ SELECT category, CAST(median_co2_kg AS DECIMAL(10,4)) AS median_co2_kg, n_values
 
 
 def co2_median_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kept = kept_waste(parse.waste_typed(read_table(spark, tables_dir, "waste_feed")))
+    kept = kept_waste(parse.waste_typed(not_negative(read_table(spark, tables_dir, "waste_feed"))))
     m = category_medians(kept)
     return m.select("category", F.col("median_co2_kg").cast("decimal(10,4)").alias("median_co2_kg"),
                     "n_values")
 
 
 def co2_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kept = kept_waste(parse.waste_typed(read_table(spark, tables_dir, "waste_feed")))
+    kept = kept_waste(parse.waste_typed(not_negative(read_table(spark, tables_dir, "waste_feed"))))
     m = category_medians(kept, approximate=True)
     return m.select("category", F.col("median_co2_kg").cast("decimal(10,4)").alias("median_co2_kg"),
                     "n_values")
@@ -144,7 +145,7 @@ FROM cleaned"""
 
 
 def cleaned_waste(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kept = kept_waste(parse.waste_typed(read_table(spark, tables_dir, "waste_feed")))
+    kept = kept_waste(parse.waste_typed(not_negative(read_table(spark, tables_dir, "waste_feed"))))
     filled = impute_co2(kept, category_medians(kept))
     return filled.select("waste_date", "wh_name", "prod_name", "category",
                          F.col("waste_kg").cast("decimal(10,4)").alias("waste_kg"),

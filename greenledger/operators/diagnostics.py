@@ -25,7 +25,7 @@ from greenledger.functions import (
 )
 from greenledger.functions.text import folded
 from greenledger.operators.parse import energy_typed, sales_typed, waste_typed
-from greenledger.operators.waste import kept_waste
+from greenledger.operators.waste import kept_waste, not_negative
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -100,7 +100,7 @@ def sales_missing_energy(sales: DataFrame, energy: DataFrame) -> DataFrame:
 
 def waste_without_sale(sales: DataFrame, waste: DataFrame) -> DataFrame:
     """Kept waste rows (not imputed) that match no sales row."""
-    w = kept_waste(waste_typed(waste))
+    w = kept_waste(waste_typed(not_negative(waste)))
     s = sales_typed(sales).select(F.col("sale_date").alias("waste_date"),
                                   F.col("warehouse_name").alias("wh_name"),
                                   F.col("product_name").alias("prod_name"))
@@ -160,7 +160,7 @@ def co2_estimate(waste: DataFrame, factors: DataFrame) -> DataFrame:
     The factor table has one row per product category (a short, fixed list),
     so it is broadcast.
     """
-    w = kept_waste(waste_typed(waste))
+    w = kept_waste(waste_typed(not_negative(waste)))
     f = F.broadcast(factors.select("category",
                                    exact_decimal(F.col("kg_co2_per_kg"), 18, 6, "kg_co2_per_kg")
                                    .alias("_factor")))

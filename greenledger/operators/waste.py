@@ -12,15 +12,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from greenledger.functions import nan_to_null
 from greenledger.operators.medians import approx_median_decimal, exact_median_decimal
 from greenledger.operators.parse import waste_typed
 from greenledger.session import materialize
 
 
 def waste_anomalies(waste: DataFrame) -> DataFrame:
-    """Raw waste rows with negative waste_kg, all columns as given."""
-    return waste.where(nan_to_null(F.col("waste_kg")) < 0)
+    """Raw waste rows with negative waste_kg, all columns as given.
+
+    NaN compares above every number in Spark, so the plain comparison already
+    leaves NaN out, and it is pushed down to the Parquet scan.
+    """
+    return waste.where(F.col("waste_kg") < 0)
+
+
+def not_negative(waste: DataFrame) -> DataFrame:
+    """Raw waste rows whose waste_kg is 0 or more (a filter the scan can apply).
+
+    NaN passes this comparison; :func:`kept_waste` drops it after typing.
+    """
+    return waste.where(F.col("waste_kg") >= 0)
 
 
 def kept_waste(typed_waste: DataFrame) -> DataFrame:
@@ -65,10 +76,10 @@ def impute_co2(kept: DataFrame, medians: DataFrame) -> DataFrame:
 
 def clean_waste(waste: DataFrame, strict: bool = True) -> DataFrame:
     """Kept waste rows with CO2 filled, typed: the waste side of reconciliation."""
-    kept = kept_waste(waste_typed(waste, strict))
+    kept = kept_waste(waste_typed(not_negative(waste), strict))
     return impute_co2(kept, category_medians(kept))
 
 
 def negative_count(waste: DataFrame) -> DataFrame:
     """One row, one column ``failed``: number of waste rows below zero."""
-    return waste.agg(F.count_if(nan_to_null(F.col("waste_kg")) < 0).alias("failed"))
+    return waste.where(F.col("waste_kg") < 0).agg(F.count(F.lit(1)).alias("failed"))

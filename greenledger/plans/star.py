@@ -1,9 +1,8 @@
 """The star of one load, built as DataFrames without publishing anything.
 
 Used for checks of what a load would publish and for rollups that do not
-need the stored tables. Location and date dimensions come straight from the
-sales feed (two cheap column scans); products and facts come from the
-reconciled rows.
+need the stored tables. The reconciled rows are computed once and stored;
+every dimension and the facts are derived from them.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 from greenledger.operators import dimensions as dims
 from greenledger.operators.analytics import star_rows
 from greenledger.operators.facts import fact_columns, with_dense_ids
-from greenledger.operators.parse import sales_typed
 from greenledger.operators.reconcile import RECONCILED_SQL, TYPED_FEEDS_SQL, reconcile
 from greenledger.schemas import ETL_LOG
 from greenledger.session import materialize
@@ -37,12 +35,13 @@ def build_star(spark: SparkSession, feeds: Feeds, run_time: dt.datetime | None =
     run_time = run_time or dt.datetime.now()
     rec = reconciled if reconciled is not None else materialize(reconcile(
         feeds.sales, feeds.waste, feeds.energy, strict=strict))
-    sales = sales_typed(feeds.sales, strict)
+    # Every sales row appears among the reconciled rows (possibly repeated),
+    # so the location and date dimensions can be taken from the stored rows.
     if locations == "listed_only":
-        dim_location = dims.dim_location_listed_only(sales, feeds.meta)
+        dim_location = dims.dim_location_listed_only(rec, feeds.meta)
     else:
-        dim_location = dims.dim_location(sales, feeds.meta)
-    dim_date = dims.dim_date(sales)
+        dim_location = dims.dim_location(rec, feeds.meta)
+    dim_date = dims.dim_date(rec)
     facts = fact_columns(rec, dim_date, run_time, strict)
     if fact_ids:
         facts = with_dense_ids(facts, "fact_id", 0)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from greenledger.operators.medians import approx_median_decimal, exact_median_decimal
 from greenledger.operators.parse import waste_typed
-from greenledger.session import materialize
+from greenledger.session import broadcast_if_small
 
 
 def waste_anomalies(waste: DataFrame) -> DataFrame:
@@ -55,16 +55,17 @@ def category_medians(kept: DataFrame, approximate: bool = False, accuracy: int =
                                        ["category"], "co2_kg", 4)
     result = groups.join(medians.select("category", F.col("median").alias("median_co2_kg")),
                          "category", "left").select("category", "median_co2_kg", "n_values")
-    # One row per category: materialize it once, so that every plan filling
-    # CO2 reads a small stored table instead of repeating the selection.
-    return materialize(result)
+    # One row per category: stored once, so every plan filling CO2 reads a
+    # small table, and broadcast (after a row-count check) so the waste rows
+    # are never shuffled by category, where one category may hold a third of them.
+    return broadcast_if_small(result)
 
 
 def impute_co2(kept: DataFrame, medians: DataFrame) -> DataFrame:
     """Fill null co2_kg with the category median; present values never change.
 
-    Adds ``co2_imputed``. The medians table has one row per category, so the
-    join is broadcast at runtime by adaptive execution.
+    Adds ``co2_imputed``. The medians table has one row per category and is
+    broadcast when :func:`category_medians` found it small.
     """
     joined = kept.join(medians.select("category", "median_co2_kg"), "category", "left")
     filled = F.coalesce(F.col("co2_kg"), F.col("median_co2_kg"))

@@ -17,7 +17,7 @@ from greenledger.operators.analytics import star_rows
 from greenledger.operators.facts import fact_columns, with_dense_ids
 from greenledger.operators.reconcile import RECONCILED_SQL, TYPED_FEEDS_SQL, reconcile
 from greenledger.schemas import ETL_LOG
-from greenledger.session import materialize
+from greenledger.session import broadcast_if_small, materialize
 from greenledger.sources.tables import Feeds
 
 
@@ -59,9 +59,13 @@ def success_log_row(spark: SparkSession, processed: DataFrame, failed: int,
 
 
 def export_rows(star: dict[str, DataFrame]) -> DataFrame:
-    """Flat rows of a star (see :func:`greenledger.operators.analytics.star_rows`)."""
-    return star_rows(star["fact_sustainability"], star["dim_date"], star["dim_location"],
-                     star["dim_product"])
+    """Flat rows of a star (see :func:`greenledger.operators.analytics.star_rows`).
+
+    The three dimensions are stored and, when their row counts are within the
+    broadcast limit, broadcast, so the facts are joined where they are.
+    """
+    return star_rows(star["fact_sustainability"], broadcast_if_small(star["dim_date"]),
+                     broadcast_if_small(star["dim_location"]), broadcast_if_small(star["dim_product"]))
 
 
 def facts_by_day(facts: DataFrame, dim_date: DataFrame) -> DataFrame:

@@ -81,16 +81,24 @@ class Warehouse:
         """The SUCCESS log rows of a run (empty when it has not succeeded)."""
         return self.log().where((F.col(RUN_COLUMN) == run_id) & (F.col("status") == "SUCCESS"))
 
-    def visible(self, table: str) -> DataFrame:
-        """What readers see of a table (see module docstring)."""
-        if table == "etl_log":
-            return self.log().drop(RUN_COLUMN)
+    def visible_runs(self, table: str) -> list[str]:
+        """Run ids whose rows of ``table`` readers see (one per load: a short list)."""
         runs = self.successful_runs()
         if table == "fact_sustainability":
             last_replace = (runs.where(F.col("mode") == "replace")
                             .agg(F.coalesce(F.max("log_id"), F.lit(0)))).scalar()
             runs = runs.where(F.col("log_id") >= last_replace)
-        return self.stored(table).join(runs.select(RUN_COLUMN), RUN_COLUMN, "left_semi").drop(RUN_COLUMN)
+        return [r[RUN_COLUMN] for r in runs.select(RUN_COLUMN).collect()]
+
+    def visible(self, table: str) -> DataFrame:
+        """What readers see of a table (see module docstring).
+
+        The visible runs are a partition filter, so only their folders are read.
+        """
+        if table == "etl_log":
+            return self.log().drop(RUN_COLUMN)
+        runs = self.visible_runs(table)
+        return self.stored(table).where(F.col(RUN_COLUMN).isin(runs)).drop(RUN_COLUMN)
 
     def visible_star(self) -> dict[str, DataFrame]:
         return {table: self.visible(table) for table in STAR_SCHEMAS}

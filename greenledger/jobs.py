@@ -474,6 +474,51 @@ def energy_allocation_by_sold_count(spark: SparkSession, tables_dir: str) -> Dat
     return diagnostics.energy_allocation_by_sold_count(f.sales, f.energy)
 
 
+SALES_LATEST_VERSION_SQL = FEEDS_PREFIX_SQL + """
+SELECT sale_date, warehouse_id, warehouse_name, product_id, product_name, units_sold,
+       CAST(revenue AS DECIMAL(12,2)) AS revenue, src_file, arrived_at, versions
+FROM (SELECT *, COUNT(*) OVER (PARTITION BY sale_date, warehouse_name, product_name) AS versions,
+             row_number() OVER (PARTITION BY sale_date, warehouse_name, product_name
+                                ORDER BY arrived_at DESC, src_file DESC, units_sold DESC,
+                                         revenue DESC NULLS LAST) AS rn
+      FROM sales_t)
+WHERE rn = 1"""
+
+
+def sales_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.sales_latest_version(read_table(spark, tables_dir, "sales_feed"))
+
+
+CATEGORY_SPELLING_VARIANTS_SQL = """
+SELECT w.category, f.category AS factor_category, COUNT(*) AS rows
+FROM waste_feed w JOIN emission_factors f ON lower(w.category) = lower(f.category)
+WHERE w.category NOT IN (SELECT category FROM emission_factors)
+GROUP BY 1, 2"""
+
+
+def category_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.category_spelling_variants(read_table(spark, tables_dir, "waste_feed"),
+                                                  read_table(spark, tables_dir, "emission_factors"))
+
+
+SOLAR_SHARE_BY_REGION_MONTH_SQL = FEEDS_PREFIX_SQL + """
+SELECT COALESCE(m.region, 'Unknown') AS region, CAST(year(e.energy_date) AS INTEGER) AS year,
+       CAST(month(e.energy_date) AS INTEGER) AS month, COUNT(*) AS readings,
+       CAST(SUM(e.energy_kwh) AS DECIMAL(22,2)) AS energy_kwh,
+       CAST(SUM(e.energy_kwh * e.solar_pct) * 0.01 AS DECIMAL(24,4)) AS solar_kwh,
+       CASE WHEN SUM(e.energy_kwh) = 0 THEN NULL
+            ELSE CAST(CAST(SUM(e.energy_kwh * e.solar_pct) * 0.01 AS DECIMAL(24,4)) AS DOUBLE)
+                 / CAST(SUM(e.energy_kwh) AS DOUBLE) END AS solar_share
+FROM energy_t e LEFT JOIN warehouse_meta m ON e.location = m.warehouse_name
+WHERE e.energy_kwh IS NOT NULL AND e.solar_pct IS NOT NULL
+GROUP BY 1, 2, 3"""
+
+
+def solar_share_by_region_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    energy = parse.energy_typed(read_table(spark, tables_dir, "energy_feed"))
+    return analytics.solar_share_by_region_month(energy, read_table(spark, tables_dir, "warehouse_meta"))
+
+
 # ---- checks of what a load would publish ---------------------------------------
 
 FACT_GRAIN_DUPLICATES_SQL = STAR_PREFIX_SQL + """

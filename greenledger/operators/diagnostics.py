@@ -289,3 +289,34 @@ def fact_grain_duplicates(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("facts"),
                  F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
             .where(F.col("facts") > 1))
+
+
+def sales_latest_version(sales: DataFrame) -> DataFrame:
+    """One row per sales key (day, warehouse name, product name): its latest version.
+
+    Later files carry corrections, so the version that landed last wins
+    (ties broken by landing file, then by units and revenue, highest first).
+    ``versions`` counts the rows the key had, repeats included.
+    """
+    s = sales_typed(sales)
+    cols = [c for c in s.columns]
+    order = F.struct("arrived_at", "src_file", "units_sold", "revenue")
+    latest = s.groupBy("sale_date", "warehouse_name", "product_name").agg(
+        F.max_by(F.struct(*cols), order).alias("_v"), F.count(F.lit(1)).alias("versions"))
+    return latest.select(*[F.col(f"_v.{c}").alias(c) for c in cols], "versions").select(
+        "sale_date", "warehouse_id", "warehouse_name", "product_id", "product_name", "units_sold",
+        F.col("revenue").cast("decimal(12,2)").alias("revenue"), "src_file", "arrived_at", "versions")
+
+
+def category_spelling_variants(waste: DataFrame, factors: DataFrame) -> DataFrame:
+    """Waste categories missing from the factor table that match one of its categories
+    when case is ignored, with their row counts.
+
+    Such rows get no emission estimate and form their own median group.
+    """
+    used = waste.where(F.col("category").isNotNull()).groupBy("category").agg(
+        F.count(F.lit(1)).alias("rows"))
+    known = factors.select(F.col("category").alias("factor_category"))
+    unknown = used.join(known, used.category == known.factor_category, "left_anti")
+    return (unknown.join(F.broadcast(known), F.lower(unknown.category) == F.lower(known.factor_category))
+            .select("category", "factor_category", "rows"))

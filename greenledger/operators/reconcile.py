@@ -26,19 +26,30 @@ RECONCILED_COLUMNS = ["sale_date", "warehouse_id", "warehouse_name", "product_id
 
 def reconcile(sales: DataFrame, waste: DataFrame, energy: DataFrame, energy_divisor: int = 5,
               carry: tuple[str, ...] = (), strict: bool = True,
-              cleaned_waste: DataFrame | None = None) -> DataFrame:
+              cleaned_waste: DataFrame | None = None, typed_energy: DataFrame | None = None,
+              only_sale_days: bool = False) -> DataFrame:
     """The merged table of one load, from the raw feeds.
 
     ``carry`` names extra sales columns to keep (such as ``src_file``).
-    ``cleaned_waste`` may supply an already cleaned waste side (for example
-    when many sales batches are reconciled against the same waste feed).
+    ``cleaned_waste`` and ``typed_energy`` may supply already prepared sides
+    (for example when many sales batches are reconciled against the same
+    feeds). With ``only_sale_days`` both sides are first filtered to the days
+    the sales carry (a list of at most one entry per calendar day); on sides
+    stored partitioned by day this is partition pruning, so a small batch of
+    sales does not read or shuffle the whole waste and energy feeds.
     Measures are exact decimals of scale 4 (revenue of scale 2) in wide types.
     """
     s = sales_typed(sales, strict)
     w = cleaned_waste if cleaned_waste is not None else clean_waste(waste, strict)
     w = w.select("waste_date", "wh_name", "prod_name", "category",
                  F.col("waste_kg").cast(f"decimal({WIDE},4)").alias("waste_kg"), "co2_kg")
-    e = energy_typed(energy, strict).select("energy_date", "location", "energy_kwh")
+    e = typed_energy if typed_energy is not None else energy_typed(energy, strict)
+    e = e.select("energy_date", "location", "energy_kwh")
+    if only_sale_days:
+        # The distinct days of the sales: at most one per calendar day.
+        days = [r[0] for r in s.select("sale_date").distinct().collect()]
+        w = w.where(F.col("waste_date").isin(days))
+        e = e.where(F.col("energy_date").isin(days))
 
     merged = s.join(w, (s.sale_date == w.waste_date) & (s.warehouse_name == w.wh_name)
                     & (s.product_name == w.prod_name), "left")

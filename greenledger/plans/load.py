@@ -88,9 +88,11 @@ def load_star(spark: SparkSession, warehouse: Warehouse, feeds: Feeds,
               on_stage: Callable[[str], None] | None = None, raise_on_failure: bool = True,
               cleaned_waste: DataFrame | None = None, failed_count: int | None = None,
               log_per: str | None = None, reconciled: DataFrame | None = None,
-              log_failure: bool = True) -> DataFrame:
+              log_failure: bool = True, typed_energy: DataFrame | None = None) -> DataFrame:
     """Run one load and return its log row(s) as stored.
 
+    ``cleaned_waste`` and ``typed_energy`` may supply prepared sides (stored
+    partitioned by day); the run then reads only the days its sales carry.
     ``on_stage`` is called with the name of each finished stage
     ("reconciled", "dimensions", "facts", "checked"); an exception it raises
     fails the run like any other error. ``log_per="src_file"`` writes one log
@@ -110,8 +112,10 @@ def load_star(spark: SparkSession, warehouse: Warehouse, feeds: Feeds,
         checkpoint_root(spark)
         if reconciled is None:
             carry = (log_per,) if log_per else ()
+            prepared = cleaned_waste is not None and typed_energy is not None
             reconciled = reconcile(feeds.sales, feeds.waste, feeds.energy, options.energy_divisor,
-                                   carry=carry, cleaned_waste=cleaned_waste).checkpoint(eager=True)
+                                   carry=carry, cleaned_waste=cleaned_waste, typed_energy=typed_energy,
+                                   only_sale_days=prepared).checkpoint(eager=True)
         failed = failed_count if failed_count is not None else negative_count(feeds.waste).first()[0]
         stage("reconciled")
 

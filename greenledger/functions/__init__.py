@@ -10,12 +10,14 @@ from greenledger.functions.dates import (
     parse_day_first_date,
     parse_iso_date,
     parse_date_strict,
+    render_date,
     weekday_name,
 )
 from greenledger.functions.numbers import (
     allocate_evenly,
     exact_decimal,
     fits_decimal,
+    line_revenue,
     nan_to_null,
     require_not_null,
     strict_decimal,

@@ -55,3 +55,12 @@ def calendar_parts(day: Column) -> list[Column]:
         F.quarter(day).cast("int").alias("quarter"),
         weekday_name(day).alias("day_of_week"),
     ]
+
+
+# How each feed writes its dates.
+FEED_DATE_FORMATS = {"sales": ISO_FORMAT, "waste": COMPACT_FORMAT, "energy": DAY_FIRST_CANONICAL}
+
+
+def render_date(day: Column, feed: str) -> Column:
+    """A date written the way the given feed writes it (the inverse of its parser)."""
+    return F.date_format(day, FEED_DATE_FORMATS[feed])

@@ -52,3 +52,9 @@ def allocate_evenly(reading: Column, divisor: int | Column = 5, scale: int = 4)
 def require_not_null(value: Column, what: str) -> Column:
     """The value itself, failing the job when it is null."""
     return F.when(value.isNull(), F.raise_error(F.lit(f"{what} is null"))).otherwise(value)
+
+
+def line_revenue(units: Column, unit_price: Column) -> Column:
+    """Units times unit price as an exact amount, rounded half away from zero to cents."""
+    price = unit_price.cast(T.DecimalType(18, 4))
+    return F.round(units.cast(T.DecimalType(18, 0)) * price, 2).cast(T.DecimalType(18, 2))

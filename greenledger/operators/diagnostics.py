@@ -127,6 +127,15 @@ def unknown_warehouses(sales: DataFrame, waste: DataFrame, energy: DataFrame,
                                                  rows("energy").alias("energy_rows"))
 
 
+def calendar_grid(members: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """Every day from ``first_day`` to ``last_day`` for every row of ``members``.
+
+    The days are generated per member row with ``sequence`` and ``explode``,
+    so the grid is built where the members are, without a cross join.
+    """
+    return members.select(F.explode(F.sequence(first_day, last_day)).alias("day"), *members.columns)
+
+
 def missing_feed_cells(sales: DataFrame, waste: DataFrame, energy: DataFrame) -> DataFrame:
     """Grid cells (day x sold warehouse-product pair) that lack a row in some feed.
 
@@ -135,9 +144,7 @@ def missing_feed_cells(sales: DataFrame, waste: DataFrame, energy: DataFrame) ->
     """
     s = sales_typed(sales).select(F.col("sale_date").alias("day"), "warehouse_name", "product_name")
     first_day, last_day = s.agg(F.min("day")).scalar(), s.agg(F.max("day")).scalar()
-    pairs = s.select("warehouse_name", "product_name").distinct()
-    grid = pairs.select(F.explode(F.sequence(first_day, last_day)).alias("day"),
-                        "warehouse_name", "product_name")
+    grid = calendar_grid(s.select("warehouse_name", "product_name").distinct(), first_day, last_day)
     keys = ["day", "warehouse_name", "product_name"]
     sold = s.distinct().withColumn("has_sale", F.lit(True))
     wasted = (waste_typed(waste).select(F.col("waste_date").alias("day"),

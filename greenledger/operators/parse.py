@@ -2,7 +2,7 @@
 
 Internally measures are kept as wide exact decimals, so that rule checks can
 see values that would overflow the stored column types; the ``*_parsed``
-functions give the feed-level contract types and fail on overflow.
+functions give the published column types and fail on overflow.
 """
 
 from __future__ import annotations

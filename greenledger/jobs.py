@@ -35,7 +35,7 @@ from greenledger.operators.waste import (
     waste_anomalies as negative_waste_rows,
 )
 from greenledger.plans import etl
-from greenledger.plans.restate import restate_late_rows
+from greenledger.plans.restate import load_then_restate
 from greenledger.plans.star import STAR_PREFIX_SQL, build_star, export_rows, facts_by_day, success_log_row
 from greenledger.plans.warehouse import Warehouse
 from greenledger.schemas import ENERGY_FEED, SALES_FEED, WASTE_FEED
@@ -852,7 +852,12 @@ def dim_date_incremental_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_restate_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return restate_late_rows(spark, _feeds(spark, tables_dir), RESTATE_CUTOFF)
+    """Load the rows landed before the cutoff, restate the touched days, return what readers see."""
+    wh = Warehouse(spark, work_dir(spark, "warehouse"))
+    wh.create()
+    load_then_restate(spark, wh, _feeds(spark, tables_dir), RESTATE_CUTOFF)
+    star = wh.visible_star()
+    return facts_by_day(star["fact_sustainability"], star["dim_date"])
 
 
 def staged_daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:

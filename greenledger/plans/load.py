@@ -23,7 +23,7 @@ from greenledger.operators.facts import fact_columns, load_time_literal, with_de
 from greenledger.operators.quality import column_rule_violations, duplicate_rows, fact_orphans
 from greenledger.operators.reconcile import reconcile
 from greenledger.operators.waste import negative_count
-from greenledger.plans.warehouse import RUN_COLUMN, Warehouse
+from greenledger.plans.warehouse import RESTATED, RUN_COLUMN, Warehouse
 from greenledger.schemas import ETL_LOG
 from greenledger.session import checkpoint_root
 from greenledger.sources.tables import Feeds
@@ -37,7 +37,8 @@ class LoadOptions:
 
     source: str = "all_sources"
     message: str = "Loaded {n} fact records"
-    mode: str = "append"            # "append" keeps earlier facts; "replace" supersedes them
+    mode: str = "append"            # "append" keeps earlier facts; "replace" supersedes them;
+                                    # "restate" supersedes earlier facts of the days it loads
     locations: str = "default"      # "default": unlisted warehouses get the label; "listed_only"
     unknown_label: str = "Unknown"
     energy_divisor: int = 5
@@ -145,6 +146,10 @@ def load_star(spark: SparkSession, warehouse: Warehouse, feeds: Feeds,
         facts = with_dense_ids(fact_columns(reconciled, all_dims["dim_date"], run_time),
                                "fact_id", start)
         warehouse.write_run("fact_sustainability", run_id, facts)
+        if options.mode == "restate":
+            restated = reconciled.select(F.col("sale_date").alias("full_date")).distinct().join(
+                F.broadcast(all_dims["dim_date"].select("full_date", "date_id")), "full_date")
+            warehouse.write_run(RESTATED, run_id, restated)
         stage("facts")
 
         written = warehouse.run_rows("fact_sustainability", run_id)

@@ -6,6 +6,10 @@ is "touched". The facts of touched days are rebuilt from all rows of those
 days (CO2 medians from the whole waste feed), and facts of other days are
 kept as first loaded. Touched days form a small set (one row per calendar
 day), so it is broadcast into the semi and anti joins.
+
+:func:`load_then_restate` does this in a warehouse with two ordinary runs
+(the second in ``restate`` mode); :func:`restate_late_rows` computes the same
+fact set without storing it.
 """
 
 from __future__ import annotations
@@ -16,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenledger.functions import parse_compact_date, parse_day_first_date, parse_iso_date
+from greenledger.plans.load import LoadOptions, load_star
 from greenledger.plans.star import build_star, facts_by_day
+from greenledger.plans.warehouse import Warehouse
 from greenledger.sources.tables import Feeds
 
 
@@ -37,6 +43,22 @@ def touched_days(feeds: Feeds, cutoff: dt.datetime) -> DataFrame:
     return days.distinct()
 
 
+def load_then_restate(spark: SparkSession, warehouse: Warehouse, feeds: Feeds,
+                      cutoff: dt.datetime) -> None:
+    """Load the rows landed before ``cutoff``, then restate the days later rows touch.
+
+    Both steps are ordinary warehouse runs: an append of the early rows and a
+    ``restate`` run over the sales of the touched days (with the whole waste
+    and energy feeds), after which readers see the restated facts for those
+    days and the first facts for all others.
+    """
+    load_star(spark, warehouse, arrived_before(feeds, cutoff))
+    touched = F.broadcast(touched_days(feeds, cutoff).select(
+        F.date_format("day", "yyyy-MM-dd").alias("date")))
+    late_sales = feeds.sales.join(touched, "date", "left_semi")
+    load_star(spark, warehouse, feeds.with_sales(late_sales), LoadOptions(mode="restate"))
+
+
 def restate_late_rows(spark: SparkSession, feeds: Feeds, cutoff: dt.datetime) -> DataFrame:
     """Facts after the first load and the restatement of touched days.
 

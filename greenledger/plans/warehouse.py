@@ -6,7 +6,8 @@ its dimension rows and facts into its own run partitions and appends its
 
 * all log rows (a failed run is logged as FAILED),
 * dimension rows of successful runs only,
-* facts of successful runs from the latest successful ``replace`` run on.
+* facts of successful runs from the latest successful ``replace`` run on,
+  except facts of days that a later successful ``restate`` run replaced.
 
 So a run that is in progress, crashed or failed is invisible, a retried run
 simply overwrites its own partitions, and a ``replace`` load empties the fact
@@ -22,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from greenledger.schemas import STAR_SCHEMAS
+from greenledger.schemas import RESTATED_DAYS, STAR_SCHEMAS
 
 RUN_COLUMN = "run_id"
+RESTATED = "restated_days"
 
 
 def _with_run(schema: T.StructType) -> T.StructType:
@@ -46,13 +48,16 @@ class Warehouse:
 
     def create(self) -> None:
         """Create the five tables if absent (an empty partitioned dataset each)."""
-        for table, schema in STAR_SCHEMAS.items():
-            empty = self.spark.createDataFrame([], _with_run(schema))
+        for table in [*STAR_SCHEMAS, RESTATED]:
+            empty = self.spark.createDataFrame([], _with_run(self._schema(table)))
             empty.write.mode("append").partitionBy(RUN_COLUMN).parquet(self.path(table))
 
+    def _schema(self, table: str) -> T.StructType:
+        return RESTATED_DAYS if table == RESTATED else STAR_SCHEMAS[table]
+
     def stored(self, table: str) -> DataFrame:
         """Every stored row of a table, of every run, with its run_id."""
-        return (self.spark.read.schema(_with_run(STAR_SCHEMAS[table]))
+        return (self.spark.read.schema(_with_run(self._schema(table)))
                 .option("basePath", self.path(table)).parquet(self.path(table)))
 
     def run_rows(self, table: str, run_id: str) -> DataFrame:
@@ -61,7 +66,7 @@ class Warehouse:
 
     def write_run(self, table: str, run_id: str, df: DataFrame) -> None:
         """Write (or overwrite) one run's rows of a data table."""
-        cols = [f.name for f in STAR_SCHEMAS[table].fields]
+        cols = [f.name for f in self._schema(table).fields]
         df.select(*cols).write.mode("overwrite").parquet(self.run_path(table, run_id))
 
     def append_log(self, run_id: str, row: DataFrame) -> None:
@@ -98,7 +103,24 @@ class Warehouse:
         if table == "etl_log":
             return self.log().drop(RUN_COLUMN)
         runs = self.visible_runs(table)
-        return self.stored(table).where(F.col(RUN_COLUMN).isin(runs)).drop(RUN_COLUMN)
+        rows = self.stored(table).where(F.col(RUN_COLUMN).isin(runs))
+        if table == "fact_sustainability":
+            rows = self._without_restated_days(rows, runs)
+        return rows.drop(RUN_COLUMN)
+
+    def _without_restated_days(self, facts: DataFrame, runs: list[str]) -> DataFrame:
+        """Drop facts of days that a later successful restating run replaced."""
+        order = self.successful_runs().select(RUN_COLUMN, "log_id", "mode")
+        restating = order.where(F.col("mode") == "restate")
+        if not restating.limit(1).count():
+            return facts
+        # One row per (restating run, day): bounded by runs x calendar days.
+        replaced = (self.stored(RESTATED).where(F.col(RUN_COLUMN).isin(runs))
+                    .join(restating.select(RUN_COLUMN, F.col("log_id").alias("_by")), RUN_COLUMN)
+                    .select(F.col("date_id").alias("_day"), "_by"))
+        tagged = facts.join(F.broadcast(order.select(RUN_COLUMN, F.col("log_id").alias("_own"))), RUN_COLUMN)
+        later = (tagged.date_id == replaced._day) & (replaced._by > tagged._own)
+        return tagged.join(F.broadcast(replaced), later, "left_anti").drop("_own")
 
     def visible_star(self) -> dict[str, DataFrame]:
         return {table: self.visible(table) for table in STAR_SCHEMAS}

@@ -125,6 +125,11 @@ STAR_SCHEMAS = {
     "etl_log": ETL_LOG,
 }
 
+# Days whose facts a restating run replaced (kept beside the star tables).
+RESTATED_DAYS = T.StructType([
+    T.StructField("date_id", T.IntegerType()),
+])
+
 # Primary key of each star table.
 STAR_KEYS = {
     "dim_location": "location_id",

@@ -113,3 +113,16 @@ def test_staged_run_retries_a_failed_stage_from_saved_output(spark, scratch, tes
                                on_stage=flaky).first()
     assert row["status"] == "SUCCESS" and row["source"] == "airflow_dag" and row["log_id"] == 1
     assert row["message"] == f"Loaded {row['records_processed']} records"
+
+
+def test_restate_run_replaces_only_its_days(spark, warehouse):
+    load_star(spark, warehouse, golden.feeds(spark))
+    # A corrected copy of the 2 October sales (made-up correction: units doubled).
+    corrected = [r[:5] + (r[5] * 2,) + r[6:] for r in golden.SALES if r[0] == "2025-10-02"]
+    load_star(spark, warehouse, golden.feeds(spark, sales=corrected), LoadOptions(mode="restate"))
+    star = warehouse.visible_star()
+    facts = star["fact_sustainability"].join(star["dim_date"], "date_id")
+    units = {(str(r["full_date"]), r["location_id"], r["product_id"]): r["units_sold"] for r in facts.collect()}
+    assert len(units) == 8 and facts.count() == 8
+    assert units[("2025-10-02", 1, 1)] == 14 and units[("2025-10-02", 9, 1)] == 6
+    assert units[("2025-10-01", 1, 1)] == 10 and units[("2025-11-13", 3, 2)] == 20

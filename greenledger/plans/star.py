@@ -61,10 +61,11 @@ def success_log_row(spark: SparkSession, processed: DataFrame, failed: int,
 def export_rows(star: dict[str, DataFrame]) -> DataFrame:
     """Flat rows of a star (see :func:`greenledger.operators.analytics.star_rows`).
 
-    The three dimensions are stored and, when their row counts are within the
-    broadcast limit, broadcast, so the facts are joined where they are.
+    All three dimensions are broadcast, so the facts are joined where they
+    are: the date dimension directly (one row per calendar day), locations and
+    products after their stored row counts are checked against the limit.
     """
-    return star_rows(star["fact_sustainability"], broadcast_if_small(star["dim_date"]),
+    return star_rows(star["fact_sustainability"], F.broadcast(star["dim_date"]),
                      broadcast_if_small(star["dim_location"]), broadcast_if_small(star["dim_product"]))
 
 

@@ -20,7 +20,6 @@ from greenledger.operators import parse
 from greenledger.operators.analytics import EXPORT_COLUMNS
 from greenledger.operators.facts import fact_columns, with_dense_ids
 from greenledger.operators.reconcile import (
-    RECONCILE_FEEDS_SQL,
     RECONCILED_SQL,
     TYPED_FEEDS_SQL,
     reconcile,

@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.format == "csv":
         write_csv(result, args.out)
     else:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

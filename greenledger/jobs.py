@@ -115,7 +115,7 @@ def waste_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Negative waste rows, written to a quarantine table and read back from it."""
     rows = negative_waste_rows(read_table(spark, tables_dir, "waste_feed"))
     path = f"{work_dir(spark, 'quarantine')}/waste_anomalies"
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
     return spark.read.schema(WASTE_FEED).parquet(path)
 
 

@@ -1,12 +1,14 @@
 """Session helpers: building a session and finding shared working folders.
 
 Jobs that cut lineage or stage intermediate tables write under the shared
-folder the cluster names in ``spark.checkpoint.dir``; they never fall back to
-a machine-local temporary folder.
+folder the cluster names in ``spark.checkpoint.dir``; a temporary
+folder is used only when the whole session runs in one local process.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     if not root:
+        if not sc.getCheckpointDir() and re.fullmatch(r"local(\[.*\])?", sc.master):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="greenledger-"))  # one machine, so every task reaches it
         current = sc.getCheckpointDir()
         if current:
             return current
@@ -71,6 +75,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and read it back.
+
+    Later plans read the stored rows, whatever executors are lost, and Spark
+    knows the table's size in bytes, so it broadcasts it only where it is small.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Largest dimension (in rows) that joins broadcast; larger ones use shuffle joins.
 BROADCAST_ROW_LIMIT = 2_000_000
 

@@ -49,8 +49,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(4 * parts, size // BLOCK_BYTES)
-    ranges = max(parts, size // RANGE_BYTES)
+    blocks = max(2 * parts, size // BLOCK_BYTES)
+    ranges = max(1 + parts // 4, size // RANGE_BYTES)
 
     dealt = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"), "doc_id", "text")

@@ -109,6 +109,17 @@ class Words:
         first = np.flatnonzero(np.arange(size, n + 1) <= last)
         return first, mix((sums[first + size] - sums[first]) * down[first])
 
+    def shingle_sets(self, size: int) -> list[np.ndarray]:
+        """Sorted distinct hashes of each text's runs of `size` words; a shorter text is one run."""
+        first, hashes = self.windows(size)
+        cuts = np.searchsorted(first, self.bounds)
+        sets = [np.unique(hashes[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+        n_words = np.diff(self.bounds)
+        for i in np.flatnonzero((n_words > 0) & (n_words < size)):
+            own = self.hashes[self.bounds[i] : self.bounds[i + 1]]
+            sets[i] = mix(np.add.reduce(own * _WORD_POWERS.upto(size)[0][: len(own)], keepdims=True) + np.uint64(len(own)))
+        return sets
+
     def joined(self, keep: np.ndarray) -> pa.Array:
         """Each text reduced to the words marked in `keep`, joined by one space."""
         kept = np.flatnonzero(keep)

@@ -18,21 +18,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     smaller ones, until each component is a star around its smallest id. Passes grow with the
     logarithm of the number of ids, and no group is gathered in one place.
     """
-    edges = _downward(links.select("a", "b"))
-    state = None
+    edges = _downward(links.select("a", "b")).distinct()
     while True:
-        edges = store(_tie_smaller(_tie_larger(edges)), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        edges = store(_tie_smaller(_tie_larger(edges)).distinct(), "links")
+        ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+            edges.select("b", F.lit(0), F.lit(1)))
+        unfinished = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1")
+        if unfinished.isEmpty():
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
                 edges.select("b", "b").distinct())
-        state = now
 
 
 def _downward(edges: DataFrame) -> DataFrame:
-    """Distinct links with the larger id first."""
-    return (edges.where("a != b")
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    """The links between different ids, with the larger id first."""
+    return edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
 
 
 def _tie_larger(edges: DataFrame) -> DataFrame:

@@ -61,13 +61,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
     texts = store(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "texts")
 
-    # One partner per document first, then one pair per two components, then whatever still lies between components.
-    best = F.max_by("a", F.struct("agreeing", "a"))
-    links = _confirmed(pairs.groupBy("b").agg(best.alias("a")).select("a", "b"), texts)
-    ends = F.max_by(F.struct("a", "b"), F.struct("agreeing", "a", "b")).alias("p")
-    between = _between(pairs, links)
-    links = store(links.union(_confirmed(between.groupBy("ca", "cb").agg(ends).select("p.*"), texts)), "links")
-    links = links.union(_confirmed(_between(pairs, links).select("a", "b"), texts))
+    # One partner per document first, then the pairs that still lie between two components.
+    partner = F.max_by("a", F.struct(F.col("agreeing"), -F.col("a")))
+    links = _confirmed(pairs.groupBy("b").agg(partner.alias("a")).select("a", "b"), texts)
+    links = links.union(_confirmed(_between(pairs, links), texts))
 
     groups = connected_components(links.union(copies))
     return (signed.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
@@ -149,12 +146,11 @@ def _matrix(values: pa.ChunkedArray) -> np.ndarray:
 
 
 def _between(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs whose ends the links do not connect, with the components of both ends (ca < cb)."""
-    groups = store(connected_components(links), "groups")
-    of = lambda end: groups.select(F.col("id").alias(end), F.col("component").alias(f"c{end}"))
-    own = (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-           .withColumns({"ca": F.coalesce("ca", "a"), "cb": F.coalesce("cb", "b")}).where("ca != cb"))
-    return own.withColumns({"ca": F.least("ca", "cb"), "cb": F.greatest("ca", "cb")})
+    """The pairs whose ends the links do not connect."""
+    groups = connected_components(links)
+    of = lambda end: groups.select(F.col("id").alias(end), F.col("component").alias(f"of_{end}"))
+    return (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+            .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ class Words:
     def __init__(self, texts: pa.Array, lower: bool = False) -> None:
         offsets, data = text_buffers(texts)
         self.data, self.offsets = data, offsets
-        space = _IS_SPACE[data]
+        self.is_space = space = _IS_SPACE[data]
         breaks = np.ones(len(data) + 1, dtype=bool)  # where a word cannot continue from the byte before
         breaks[1:-1] = space[:-1]
         breaks[offsets] = True

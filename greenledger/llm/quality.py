@@ -132,7 +132,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
                 [*batch.columns, pa.array(scores), pa.array((scores >= threshold).astype(np.int32))],
                 names=[*batch.schema.names, "score", "predicted"])
 
-    return rest.mapInArrow(scored, T.StructType(rest.schema.fields).add("score", "double").add("predicted", "int"))
+    return rest.mapInArrow(scored, T.StructType(
+        [*rest.schema.fields, T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())]))
 
 
 def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from greenledger.llm.benchmark_leaks import find_benchmark_items
+from greenledger.llm.mixing import mix_sources
+from greenledger.llm.near_duplicates import near_duplicates
 from greenledger.llm.passages import remove_repeated_passages
+from greenledger.llm.quality import QualityModel, fit_quality_model, score_quality
+from greenledger.llm.site_lines import drop_site_lines
 from greenledger.sources.tables import table_path
 
 
@@ -17,3 +22,40 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many words long repeated passages take, and a digest of what is left."""
     left = remove_repeated_passages(_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many words a mix of all sources by weight takes from it."""
+    return mix_sources(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+HELD_OUT = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> QualityModel:
+    """The quality model of `docs`, fitted on four fifths of the labels."""
+    return fit_quality_model(docs, _table(spark, tables_dir, "labels").where(~HELD_OUT))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its quality score, and whether its label was held out of the fit."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return score_quality(docs, quality_model(spark, docs, tables_dir)).select(
+        "doc_id", HELD_OUT.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the group of near duplicates that it belongs to, and whether it is the one to keep."""
+    return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def site_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents without lines that many pages of their source repeat."""
+    return drop_site_lines(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with their number and the largest share of one item held."""
+    found = find_benchmark_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.max("share").alias("share"))

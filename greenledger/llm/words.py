@@ -31,17 +31,23 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def _marked(values: np.ndarray) -> np.ndarray:
+    marks = np.zeros(256, dtype=bool)
+    marks[values] = True
+    return marks
+
+
 def _byte_codes(lower: bool) -> np.ndarray:
     codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BYTE_BASE))
     if lower:
         codes[65:91] = codes[97:123]
-    codes[SPACES] = 0
     return codes
 
 
 _CODES = {lower: _byte_codes(lower) for lower in (False, True)}
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[SPACES] = True
+_IS_SPACE = _marked(SPACES)
+#: ASCII bytes other than letters and digits; words that these part hold no punctuation.
+NOT_LETTERS = _marked(np.array([b for b in range(128) if not chr(b).isalnum()]))
 
 
 class _Powers:
@@ -69,10 +75,10 @@ class Words:
     Words bounds[i] to bounds[i + 1] belong to text i.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False) -> None:
+    def __init__(self, texts: pa.Array, lower: bool = False, separators: np.ndarray = _IS_SPACE) -> None:
         offsets, data = text_buffers(texts)
         self.data, self.offsets = data, offsets
-        self.is_space = space = _IS_SPACE[data]
+        self.is_space = space = separators[data]
         breaks = np.ones(len(data) + 1, dtype=bool)  # where a word cannot continue from the byte before
         breaks[1:-1] = space[:-1]
         breaks[offsets] = True
@@ -85,7 +91,7 @@ class Words:
         self.bounds = np.searchsorted(self.starts, offsets)
         if len(self.starts):
             up, down = _BYTE_POWERS.upto(len(data) + 1)
-            sums = np.add.reduceat(_CODES[lower][data] * up[: len(data)], self.starts)
+            sums = np.add.reduceat(np.where(separators, np.uint64(0), _CODES[lower])[data] * up[: len(data)], self.starts)
             self.hashes = mix(sums * down[self.starts])
         else:
             self.hashes = np.empty(0, dtype=np.uint64)
@@ -97,14 +103,18 @@ class Words:
         """Index of the text each word belongs to."""
         return np.repeat(np.arange(len(self)), np.diff(self.bounds))
 
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """First words and hashes of all runs of `size` words that lie within one text."""
-        n = len(self.hashes)
+    def windows(self, size: int, hashes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """First words and hashes of all runs of `size` words that lie within one text.
+
+        `hashes` may give other values for the words than their own.
+        """
+        hashes = self.hashes if hashes is None else hashes
+        n = len(hashes)
         if n < size:
             return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
         up, down = _WORD_POWERS.upto(n + 1)
         sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(self.hashes * up[:n], out=sums[1:])
+        np.cumsum(hashes * up[:n], out=sums[1:])
         last = np.repeat(self.bounds[1:], np.diff(self.bounds))[: n - size + 1]
         first = np.flatnonzero(np.arange(size, n + 1) <= last)
         return first, mix((sums[first + size] - sums[first]) * down[first])

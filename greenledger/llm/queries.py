@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from greenledger.llm.benchmark_leaks import find_benchmark_items
 from greenledger.llm.mixing import mix_sources
 from greenledger.llm.near_duplicates import near_duplicates
+from greenledger.llm.nearest import top_inner_products
+from greenledger.llm.page_text import extract_text
 from greenledger.llm.passages import remove_repeated_passages
 from greenledger.llm.quality import QualityModel, fit_quality_model, score_quality
 from greenledger.llm.site_lines import drop_site_lines
+from greenledger.llm.warc import normalize_archives, read_archives, write_archives
+from greenledger.session import work_dir
 from greenledger.sources.tables import table_path
 
 
@@ -59,3 +63,22 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with their number and the largest share of one item held."""
     found = find_benchmark_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
     return found.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.max("share").alias("share"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return extract_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html")).withColumn(
+        "n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner products."""
+    return top_inner_products(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page as it is read back from normalised web archives."""
+    folder = work_dir(spark, "warc")
+    archives = write_archives(_table(spark, tables_dir, "pages"), f"{folder}/streams")
+    return read_archives(normalize_archives(archives, f"{folder}/records")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")

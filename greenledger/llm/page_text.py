@@ -46,13 +46,13 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[int, str, int, int]] = []
-        self._open: list[tuple[str, bool, int]] = []  # tag, dropped, region
+        self._open: list[tuple[str, bool, int, bool, bool]] = []  # tag, dropped, region, in an article, in a link
         self._regions = 0
         self._parts: list[str] = []
         self._plain = self._tags = 0
 
-    def _state(self) -> tuple[bool, int]:
-        return self._open[-1][1:] if self._open else (False, 0)
+    def _state(self) -> tuple[bool, int, bool, bool]:
+        return self._open[-1][1:] if self._open else (False, 0, False, False)
 
     def end_line(self) -> None:
         text = " ".join("".join(self._parts).split())
@@ -63,24 +63,23 @@ class _Lines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
-            if any(t == "p" for t, *_ in self._open):  # a paragraph ends where the next block begins
-                self._close("p")
+            self._close("p")  # a paragraph ends where the next block begins
         self._tags += 1
         if tag == "br":
             self._parts.append(" ")
         if tag in VOID:
             return
-        dropped, region = self._state()
-        in_article = any(t in ARTICLES for t, *_ in self._open)
+        dropped, region, in_article, in_link = self._state()
         values = dict(attrs)
-        names = set(re.split(r"[^a-z]+", " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower()))
+        named = " ".join(values.get(k) or "" for k in ("class", "id", "role")) if attrs else ""
+        names = set(re.split(r"[^a-z]+", named.lower()))
         dropped = (dropped or tag in DROPPED or "hidden" in values
                    or tag not in ARTICLES | {"body", "html"} and bool(names & DROPPED_NAMES)
                    or not in_article and bool((names | {tag}) & PAGE_HEADS))
         if tag in BOXES and not in_article:
             self._regions += 1
             region = self._regions
-        self._open.append((tag, dropped, region))
+        self._open.append((tag, dropped, region, in_article or tag in ARTICLES, in_link or tag == "a"))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -97,10 +96,10 @@ class _Lines(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self._state()[0]:
+        dropped, _, _, in_link = self._state()
+        if not dropped:
             self._parts.append(data)
-            if not any(t == "a" for t, *_ in self._open):
-                self._plain += len(data)
+            self._plain += 0 if in_link else len(data)
 
 
 def main_text(html: str | None) -> str:

@@ -3,7 +3,7 @@
     python -m greenledger <job> <tables_dir> [--out PATH] [--format parquet|csv|show]
 
 With ``spark-submit``, pass this package as ``--py-files`` and run the module
-the same way. ``--format show`` prints the first rows instead of writing.
+the same way. ``--format show`` prints every row instead of writing.
 """
 
 from __future__ import annotations
@@ -34,7 +34,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     result = getattr(jobs, args.job)(spark, args.tables_dir)
     if args.format == "show":
-        result.show(50, truncate=False)
+        print(*result.columns, sep="\t")
+        for row in result.toLocalIterator():
+            print(*row, sep="\t")
     elif args.format == "csv":
         write_csv(result, args.out)
     else:

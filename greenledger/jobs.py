@@ -661,31 +661,12 @@ def region_month_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.region_month_scorecard(_rows(spark, tables_dir))
 
 
-# Example of an ad hoc question over the star tables.
-REGION_YEAR_SUMMARY_SQL = """
-SELECT l.region, d.year,
-       COUNT(*) AS facts,
-       SUM(f.revenue) AS revenue,
-       SUM(f.co2_kg) AS co2_kg,
-       SUM(f.co2_kg) / NULLIF(SUM(f.units_sold), 0) AS co2_per_unit
-FROM fact_sustainability f
-JOIN dim_date d ON f.date_id = d.date_id
-JOIN dim_location l ON f.location_id = l.location_id
-GROUP BY l.region, d.year
-"""
-
-
-def run_sql(spark: SparkSession, tables: dict[str, DataFrame], query: str) -> DataFrame:
-    """Run a user's SQL over the given tables, registered as temporary views."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query)
-
-
 def warehouse_sql_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = work_dir(spark, "sql")
+    """A report over a freshly loaded star: facts, revenue and emissions per region and year."""
+    root = work_dir(spark, "report")
     etl.etl_from_files(spark, tables_dir, root)
-    return run_sql(spark, Warehouse(spark, root).visible_star(), REGION_YEAR_SUMMARY_SQL)
+    rows = export_rows(Warehouse(spark, root).visible_star())
+    return analytics.star_report(rows, by=["region", "year"], totals=["revenue", "co2_kg", "units_sold"])
 
 
 # ---- loads -----------------------------------------------------------------------

@@ -192,8 +192,8 @@ def co2_report_deviation(waste: DataFrame, factors: DataFrame, low: float = 0.8,
 
 def round_ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator of two longs, rounded half away from zero, as a long."""
-    n, d = F.abs(numerator), F.abs(denominator)
-    q = F.floor((n * 2 + d) / (d * 2)).cast("long")
+    n, d = (F.abs(x.cast("decimal(20,0)")) for x in (numerator, denominator))
+    q = ((n * 2 + d - (n * 2 + d) % (d * 2)) / (d * 2)).cast("long")
     negative = (numerator < 0) != (denominator < 0)
     return F.when(negative, -q).otherwise(q)
 
@@ -302,12 +302,12 @@ def sales_latest_version(sales: DataFrame) -> DataFrame:
     """One row per sales key (day, warehouse name, product name): its latest version.
 
     Later files carry corrections, so the version that landed last wins
-    (ties broken by landing file, then by units and revenue, highest first).
+    (ties broken by landing file, units, revenue, warehouse and product id, highest first).
     ``versions`` counts the rows the key had, repeats included.
     """
     s = sales_typed(sales)
     cols = [c for c in s.columns]
-    order = F.struct("arrived_at", "src_file", "units_sold", "revenue")
+    order = F.struct("arrived_at", "src_file", "units_sold", "revenue", "warehouse_id", "product_id")
     latest = s.groupBy("sale_date", "warehouse_name", "product_name").agg(
         F.max_by(F.struct(*cols), order).alias("_v"), F.count(F.lit(1)).alias("versions"))
     return latest.select(*[F.col(f"_v.{c}").alias(c) for c in cols], "versions").select(

@@ -14,59 +14,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from greenledger.session import materialize
+from greenledger.session import store
 
 DIGIT_BITS = 16
 DIGIT_MASK = (1 << DIGIT_BITS) - 1
-# Largest number of distinct values per group that one window partition may
-# hold; beyond it the radix select is used.
-DIRECT_LIMIT = 1 << 20
 
-
-def _direct_middle_values(counts: DataFrame, stats: DataFrame, keys: list[str],
-                          value: str) -> DataFrame:
-    """Middle values by one running sum over each group's distinct values.
-
-    Only used when no group has more than ``DIRECT_LIMIT`` distinct values,
-    which bounds the size of every window partition.
-    """
-    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn("_cum", F.sum("_c").over(running)).join(
-        stats.select(*keys, "_n"), keys)
-    before = F.col("_cum") - F.col("_c")
-    lower_rank = F.floor((F.col("_n") + 1) / 2)
-    upper_rank = F.floor(F.col("_n") / 2) + 1
-
-    def holds(rank: F.Column) -> F.Column:
-        return (before < rank) & (rank <= F.col("_cum"))
-    return ranked.groupBy(*keys).agg(
-        F.first("_n").alias("n"),
-        F.max(F.when(holds(lower_rank), F.col(value))).alias("lower"),
-        F.max(F.when(holds(upper_rank), F.col(value))).alias("upper"))
-
-
-def exact_middle_values(df: DataFrame, keys: list[str], value: str,
-                        direct_limit: int = DIRECT_LIMIT) -> DataFrame:
+def exact_middle_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Per group: n (non-null values) and the lower and upper middle values.
 
     ``value`` must be a long column. Groups without any non-null value are
     not returned. For odd n both middle values are the same element. The
-    number of distinct values and the widest value range per group are
-    measured first (one small aggregate over the stored counts): when every
-    group has at most ``DIRECT_LIMIT`` distinct values a single running sum
-    per group finds the middle; otherwise the radix select visits only the
-    digits that can be non-zero.
+    widest value range of a group is measured first, so that only digits that
+    can be non-zero are visited.
     """
     # Distinct values with their multiplicity: bounded by the value domain,
     # not by the row count. Stored once; every round below reads it.
-    counts = materialize(df.where(F.col(value).isNotNull())
-                         .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
+    counts = store(df.where(F.col(value).isNotNull())
+                   .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")), "value-counts")
     stats = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"), F.min(value).alias("_vmin"),
-                                      F.max(value).alias("_vmax"), F.count(F.lit(1)).alias("_d"))
-    widest, most_distinct = stats.agg(F.max(F.col("_vmax") - F.col("_vmin")), F.max("_d")).first()
-    if (most_distinct or 0) <= direct_limit:
-        return _direct_middle_values(counts, stats, keys, value)
+                                      F.max(value).alias("_vmax"))
+    widest = stats.agg(F.max(F.col("_vmax") - F.col("_vmin"))).first()[0]
     levels = max(1, -(-int(widest or 0).bit_length() // DIGIT_BITS))
     offsets = (counts.join(stats.select(*keys, "_vmin"), keys)
                .select(*keys, (F.col(value) - F.col("_vmin")).alias("_u"), "_c"))
@@ -103,8 +70,7 @@ def exact_middle_values(df: DataFrame, keys: list[str], value: str,
                     (F.col("_vmin") + F.col("_hi")).alias("upper")))
 
 
-def exact_median_decimal(df: DataFrame, keys: list[str], value: str, scale: int,
-                         direct_limit: int = DIRECT_LIMIT) -> DataFrame:
+def exact_median_decimal(df: DataFrame, keys: list[str], value: str, scale: int) -> DataFrame:
     """Exact median of a decimal column per group, rounded half away from zero.
 
     The median is the middle value, or the mean of the two middle values,
@@ -113,7 +79,7 @@ def exact_median_decimal(df: DataFrame, keys: list[str], value: str, scale: int,
     """
     factor = 10 ** scale
     units = (F.col(value) * F.lit(factor)).cast("long")
-    middle = exact_middle_values(df.select(*keys, units.alias("_units")), keys, "_units", direct_limit)
+    middle = exact_middle_values(df.select(*keys, units.alias("_units")), keys, "_units")
     total = (F.col("lower") + F.col("upper")).cast("decimal(20,0)")
     median = F.round(total / F.lit(2 * factor), scale).cast(f"decimal(18,{scale})")
     return middle.select(*keys, median.alias("median"), "n")

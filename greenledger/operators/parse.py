@@ -59,8 +59,13 @@ def _date(fmt: str):
     return lambda raw: F.try_to_date(raw, fmt)
 
 
-def _decimal(precision: int, scale: int):
-    return lambda raw: raw.try_cast(T.DecimalType(precision, scale))
+def _decimal(precision: int, scale: int, strict: bool = True):
+    """Parse to a decimal; unless strict, a value too large becomes the largest one, not null."""
+    if strict:
+        return lambda raw: raw.try_cast(T.DecimalType(precision, scale))
+    largest = F.lit("9" * (precision - scale)).cast(T.DecimalType(precision, scale))
+    return lambda raw: F.coalesce(raw.try_cast(T.DecimalType(precision, scale)),
+                                  F.when(raw > 0, largest).when(raw < 0, -largest))
 
 
 def sales_typed(sales: DataFrame, strict: bool = True) -> DataFrame:
@@ -68,7 +73,7 @@ def sales_typed(sales: DataFrame, strict: bool = True) -> DataFrame:
     return _parsed(sales, [
         ("sale_date", F.col("date"), _date(ISO_FORMAT), f"unparseable sales date (expected {ISO_FORMAT})"),
         "warehouse_id", "warehouse_name", "product_id", "product_name", "units_sold",
-        ("revenue", nan_to_null(F.col("revenue")), _decimal(WIDE, 2), "revenue does not fit"),
+        ("revenue", nan_to_null(F.col("revenue")), _decimal(WIDE, 2, strict), "revenue does not fit"),
         "src_file", "arrived_at",
     ], strict)
 
@@ -79,8 +84,8 @@ def waste_typed(waste: DataFrame, strict: bool = True) -> DataFrame:
         ("waste_date", F.col("trans_date").cast("string"), _date(COMPACT_FORMAT),
          f"unparseable waste date (expected {COMPACT_FORMAT})"),
         "wh_name", "prod_name", "category",
-        ("waste_kg", nan_to_null(F.col("waste_kg")), _decimal(WIDE, 2), "waste_kg does not fit"),
-        ("co2_kg", nan_to_null(F.col("co2_kg")), _decimal(WIDE, 4), "co2_kg does not fit"),
+        ("waste_kg", nan_to_null(F.col("waste_kg")), _decimal(WIDE, 2, strict), "waste_kg does not fit"),
+        ("co2_kg", nan_to_null(F.col("co2_kg")), _decimal(WIDE, 4, strict), "co2_kg does not fit"),
         "src_file", "arrived_at",
     ], strict)
 
@@ -91,8 +96,8 @@ def energy_typed(energy: DataFrame, strict: bool = True) -> DataFrame:
         ("energy_date", F.col("report_date"), _date(DAY_FIRST_FORMAT),
          f"unparseable energy date (expected {DAY_FIRST_FORMAT})"),
         "location", "city",
-        ("energy_kwh", nan_to_null(F.col("energy_kwh")), _decimal(WIDE, 2), "energy_kwh does not fit"),
-        ("solar_pct", nan_to_null(F.col("solar_pct")), _decimal(WIDE, 1), "solar_pct does not fit"),
+        ("energy_kwh", nan_to_null(F.col("energy_kwh")), _decimal(WIDE, 2, strict), "energy_kwh does not fit"),
+        ("solar_pct", nan_to_null(F.col("solar_pct")), _decimal(WIDE, 1, strict), "solar_pct does not fit"),
         "notes", "src_file", "arrived_at",
     ], strict)
 

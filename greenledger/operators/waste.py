@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from greenledger.operators.medians import approx_median_decimal, exact_median_decimal
 from greenledger.operators.parse import waste_typed
-from greenledger.session import broadcast_if_small
+from greenledger.session import store
 
 
 def waste_anomalies(waste: DataFrame) -> DataFrame:
@@ -55,17 +55,15 @@ def category_medians(kept: DataFrame, approximate: bool = False, accuracy: int =
                                        ["category"], "co2_kg", 4)
     result = groups.join(medians.select("category", F.col("median").alias("median_co2_kg")),
                          "category", "left").select("category", "median_co2_kg", "n_values")
-    # One row per category: stored once, so every plan filling CO2 reads a
-    # small table, and broadcast (after a row-count check) so the waste rows
-    # are never shuffled by category, where one category may hold a third of them.
-    return broadcast_if_small(result)
+    # Stored once: every plan filling CO2 reads a table whose size Spark knows, and
+    # broadcasts it while it is small, so that no category gathers its waste rows.
+    return store(result, "category-medians")
 
 
 def impute_co2(kept: DataFrame, medians: DataFrame) -> DataFrame:
     """Fill null co2_kg with the category median; present values never change.
 
-    Adds ``co2_imputed``. The medians table has one row per category and is
-    broadcast when :func:`category_medians` found it small.
+    Adds ``co2_imputed``.
     """
     joined = kept.join(medians.select("category", "median_co2_kg"), "category", "left")
     filled = F.coalesce(F.col("co2_kg"), F.col("median_co2_kg"))
@@ -82,5 +80,11 @@ def clean_waste(waste: DataFrame, strict: bool = True) -> DataFrame:
 
 
 def negative_count(waste: DataFrame) -> DataFrame:
-    """One row, one column ``failed``: number of waste rows below zero."""
-    return waste.where(F.col("waste_kg") < 0).agg(F.count(F.lit(1)).alias("failed"))
+    """One row: ``failed``, the number of waste rows below zero, and ``last_unused``.
+
+    The latter is the last day of a row without usable waste. No later step
+    reads those rows, so their dates are parsed here: a bad one fails the job.
+    """
+    unused = waste.where(F.col("waste_kg").isNull() | F.isnan("waste_kg") | (F.col("waste_kg") < 0))
+    dated = waste_typed(unused.withColumn("waste_kg", F.when(F.col("waste_kg") < 0, -1.0)))
+    return dated.agg(F.count("waste_kg").alias("failed"), F.max("waste_date").alias("last_unused"))

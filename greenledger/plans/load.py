@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from greenledger.operators import dimensions as dims
 from greenledger.operators.facts import fact_columns, load_time_literal, with_dense_ids
-from greenledger.operators.quality import column_rule_violations, duplicate_rows, fact_orphans
+from greenledger.operators.quality import fact_orphans, integrity_checks
 from greenledger.operators.reconcile import reconcile
 from greenledger.operators.waste import negative_count
 from greenledger.plans.warehouse import RESTATED, RUN_COLUMN, Warehouse
@@ -28,8 +28,6 @@ from greenledger.schemas import ETL_LOG
 from greenledger.session import checkpoint_root
 from greenledger.sources.tables import Feeds
 
-MAX_MESSAGE = 2000
-
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -55,7 +53,7 @@ def new_run_id() -> str:
 def _log_row(spark: SparkSession, log_id: int, run_time: dt.datetime, options: LoadOptions,
              processed: int, failed: int, status: str, message: str) -> DataFrame:
     return spark.createDataFrame(
-        [(log_id, run_time, options.source, processed, failed, status, message[:MAX_MESSAGE],
+        [(log_id, run_time, options.source, processed, failed, status, message,
           options.mode)], ETL_LOG)
 
 
@@ -153,12 +151,14 @@ def load_star(spark: SparkSession, warehouse: Warehouse, feeds: Feeds,
         stage("facts")
 
         written = warehouse.run_rows("fact_sustainability", run_id)
-        _check_run(spark, written, all_dims, {t: warehouse.run_rows(t, run_id) for t in all_dims})
+        _check_run(spark, {**all_dims, "fact_sustainability": written, "etl_log": warehouse.visible("etl_log")})
         stage("checked")
 
         if log_per:
             per_file = facts.groupBy(log_per).agg(F.count(F.lit(1)).alias("_n"))
-            order = Window.orderBy(log_per)  # one row per landing file of the run
+            landed = feeds.sales.groupBy(log_per).agg(F.min("arrived_at").alias("_landed"))
+            per_file = per_file.join(landed, log_per)
+            order = Window.orderBy("_landed", log_per)  # one row per landing file of the run
             rows = per_file.select(
                 (F.lit(_next_log_id(warehouse)) - 1 + F.row_number().over(order)).cast("long").alias("log_id"),
                 load_time_literal(run_time).alias("run_time"),
@@ -193,24 +193,15 @@ def record_failure(spark: SparkSession, warehouse: Warehouse, run_id: str, optio
         (F.col(RUN_COLUMN) == run_id) & (F.col("status") == "FAILED")).drop(RUN_COLUMN)
 
 
-def _check_run(spark: SparkSession, facts: DataFrame, all_dims: dict[str, DataFrame],
-               new_dims: dict[str, DataFrame]) -> None:
-    """Refuse to publish a run whose rows break a key, reference or column rule.
+def _check_run(spark: SparkSession, star: dict[str, DataFrame]) -> None:
+    """Refuse to publish a run unless every integrity check of the star finds nothing.
 
-    All checks are one union, evaluated by a single job.
+    The error names each failed check, with an example of missing keys.
     """
-    orphans = (fact_orphans(facts, all_dims).groupBy("dimension")
-               .agg(F.sum("facts").alias("rows"), F.min("key_value").alias("example"))
-               .select(F.concat(F.col("dimension"), F.lit(" key "), F.col("example").cast("string"),
-                                F.lit(" and others missing for facts")).alias("problem"), "rows"))
-    checks = [("location_id", "dim_location", "location_id"), ("product_id", "dim_product", "product_id"),
-              ("date_id", "dim_date", "date_id"), ("full_date", "dim_date", "full_date")]
-    dups = [duplicate_rows(all_dims[t], key).select(F.lit(f"duplicate {name}").alias("problem"),
-                                                    F.col("violations").alias("rows"))
-            for name, t, key in checks]
-    rules = column_rule_violations(spark, new_dims).select(
-        F.concat_ws(" ", "table_name", "column_name", "rule").alias("problem"), "rows")
-    found = _union(orphans, *dups, rules).where(F.col("rows") > 0).collect()
-    if found:
-        detail = "; ".join(f"{r['problem']} ({r['rows']} rows)" for r in found)
-        raise StarIntegrityError("star integrity check failed: " + detail)
+    failed = integrity_checks(spark, star).where(F.col("violations") > 0).collect()
+    if failed:
+        missing = (fact_orphans(star["fact_sustainability"], star).groupBy("dimension")
+                   .agg(F.min("key_value").alias("example")).collect())
+        detail = [f"{r['check_name']} ({r['violations']} rows)" for r in failed]
+        detail += [f"{r['dimension']} key {r['example']} and others missing for facts" for r in missing]
+        raise StarIntegrityError("star integrity check failed: " + "; ".join(detail))

@@ -8,8 +8,7 @@ kept as first loaded. Touched days form a small set (one row per calendar
 day), so it is broadcast into the semi and anti joins.
 
 :func:`load_then_restate` does this in a warehouse with two ordinary runs
-(the second in ``restate`` mode); :func:`restate_late_rows` computes the same
-fact set without storing it.
+(the second in ``restate`` mode).
 """
 
 from __future__ import annotations
@@ -57,19 +56,3 @@ def load_then_restate(spark: SparkSession, warehouse: Warehouse, feeds: Feeds,
         F.date_format("day", "yyyy-MM-dd").alias("date")))
     late_sales = feeds.sales.join(touched, "date", "left_semi")
     load_star(spark, warehouse, feeds.with_sales(late_sales), LoadOptions(mode="restate"))
-
-
-def restate_late_rows(spark: SparkSession, feeds: Feeds, cutoff: dt.datetime) -> DataFrame:
-    """Facts after the first load and the restatement of touched days.
-
-    Columns: full_date, location_id, product_id and the five measures.
-    """
-    first = build_star(spark, arrived_before(feeds, cutoff))
-    first_facts = facts_by_day(first["fact_sustainability"], first["dim_date"])
-    touched = F.broadcast(touched_days(feeds, cutoff).withColumnRenamed("day", "full_date"))
-    kept = first_facts.join(touched, "full_date", "left_anti")
-    touched_sales = feeds.sales.join(
-        touched.select(F.date_format("full_date", "yyyy-MM-dd").alias("date")), "date", "left_semi")
-    again = build_star(spark, feeds.with_sales(touched_sales))
-    restated = facts_by_day(again["fact_sustainability"], again["dim_date"])
-    return kept.unionByName(restated)

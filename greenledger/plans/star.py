@@ -17,7 +17,7 @@ from greenledger.operators.analytics import star_rows
 from greenledger.operators.facts import fact_columns, with_dense_ids
 from greenledger.operators.reconcile import RECONCILED_SQL, TYPED_FEEDS_SQL, reconcile
 from greenledger.schemas import ETL_LOG
-from greenledger.session import broadcast_if_small, materialize
+from greenledger.session import materialize, store
 from greenledger.sources.tables import Feeds
 
 
@@ -61,12 +61,12 @@ def success_log_row(spark: SparkSession, processed: DataFrame, failed: int,
 def export_rows(star: dict[str, DataFrame]) -> DataFrame:
     """Flat rows of a star (see :func:`greenledger.operators.analytics.star_rows`).
 
-    All three dimensions are broadcast, so the facts are joined where they
-    are: the date dimension directly (one row per calendar day), locations and
-    products after their stored row counts are checked against the limit.
+    The facts are joined where they are while the dimensions are small: the date
+    dimension is broadcast (one row per calendar day); locations and products are
+    stored first, so Spark knows their size in bytes and decides by it.
     """
     return star_rows(star["fact_sustainability"], F.broadcast(star["dim_date"]),
-                     broadcast_if_small(star["dim_location"]), broadcast_if_small(star["dim_product"]))
+                     store(star["dim_location"], "dim-location"), store(star["dim_product"], "dim-product"))
 
 
 def facts_by_day(facts: DataFrame, dim_date: DataFrame) -> DataFrame:

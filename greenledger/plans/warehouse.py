@@ -23,10 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from greenledger.schemas import RESTATED_DAYS, STAR_SCHEMAS
+from greenledger.schemas import LOADED_PARTS, RESTATED_DAYS, STAR_SCHEMAS
 
 RUN_COLUMN = "run_id"
 RESTATED = "restated_days"
+LOADED = "loaded_parts"
+
+# Tables beside the star that describe its runs.
+RUN_TABLES = {RESTATED: RESTATED_DAYS, LOADED: LOADED_PARTS}
 
 
 def _with_run(schema: T.StructType) -> T.StructType:
@@ -48,12 +52,12 @@ class Warehouse:
 
     def create(self) -> None:
         """Create the five tables if absent (an empty partitioned dataset each)."""
-        for table in [*STAR_SCHEMAS, RESTATED]:
+        for table in [*STAR_SCHEMAS, *RUN_TABLES]:
             empty = self.spark.createDataFrame([], _with_run(self._schema(table)))
             empty.write.mode("append").partitionBy(RUN_COLUMN).parquet(self.path(table))
 
     def _schema(self, table: str) -> T.StructType:
-        return RESTATED_DAYS if table == RESTATED else STAR_SCHEMAS[table]
+        return RUN_TABLES.get(table) or STAR_SCHEMAS[table]
 
     def stored(self, table: str) -> DataFrame:
         """Every stored row of a table, of every run, with its run_id."""

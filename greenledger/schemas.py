@@ -126,6 +126,12 @@ STAR_SCHEMAS = {
 }
 
 # Days whose facts a restating run replaced (kept beside the star tables).
+# Landed parts of sales files that runs have loaded, known by their content.
+LOADED_PARTS = T.StructType([
+    T.StructField("src_file", T.StringType()),
+    T.StructField("content", T.StringType()),
+])
+
 RESTATED_DAYS = T.StructType([
     T.StructField("date_id", T.IntegerType()),
 ])

@@ -12,7 +12,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings the jobs are tuned for: adaptive execution (runtime broadcast choice,
 # partition coalescing and skew-join splitting), UTC session time, and
@@ -84,22 +83,3 @@ def store(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-# Largest dimension (in rows) that joins broadcast; larger ones use shuffle joins.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialize a table that is expected to be small and broadcast it if it is.
-
-    The row count of the stored table is checked; above ``max_rows`` the
-    table is returned without a hint and joins fall back to shuffle joins.
-    Spark cannot know the size of a table derived from large inputs (its
-    estimate is the input size), so this check is what lets the large side
-    of a star join stay where it is instead of being shuffled per dimension.
-    """
-    stored = materialize(df)
-    if stored.count() <= max_rows:
-        return F.broadcast(stored)
-    return stored

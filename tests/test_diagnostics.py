@@ -30,17 +30,17 @@ def duck(folder: str, overrides: dict[str, str] | None = None) -> duckdb.DuckDBP
 def test_near_miss_names_against_brute_force(spark):
     # Made-up names: trailing space, upper case, decomposed accent, and one true miss.
     sales = spark.createDataFrame([
-        ("2025-01-01", 1, "Seattle Hub", 1, "Shirt", 1, 1.0, "f", None),
+        ("2025-01-01", 1, "Quarry Dock", 1, "Shirt", 1, 1.0, "f", None),
         ("2025-01-01", 2, "Café Depot", 2, "Straße Mug", 1, 1.0, "f", None)], SALES_FEED)
-    waste_names = [("Seattle Hub ", "shirt"), ("SEATTLE HUB", "Shirt"), ("Café Depot", "STRASSE MUG"),
-                   ("Nowhere", "Shirt"), ("Seattle Hub", "Shirt")]
+    waste_names = [("Quarry Dock ", "shirt"), ("SEATTLE HUB", "Shirt"), ("Café Depot", "STRASSE MUG"),
+                   ("Nowhere", "Shirt"), ("Quarry Dock", "Shirt")]
     waste = spark.createDataFrame([("20250101", w, p, "Apparel", 1.0, 1.0, "f", None) for w, p in waste_names],
                                   WASTE_FEED)
     energy = spark.createDataFrame([("1/1/2025", "seattle hub", None, 1.0, 1.0, None, "f", None)], ENERGY_FEED)
     got = {(r["feed"], r["column_name"], r["raw_name"]): (r["sales_name"], r["rows"])
            for r in diagnostics.near_miss_names(sales, waste, energy).collect()}
 
-    sales_names = {"warehouse": ["Seattle Hub", "Café Depot"], "product": ["Shirt", "Straße Mug"]}
+    sales_names = {"warehouse": ["Quarry Dock", "Café Depot"], "product": ["Shirt", "Straße Mug"]}
     candidates = Counter([("waste", "wh_name", w) for w, _ in waste_names]
                          + [("waste", "prod_name", p) for _, p in waste_names]
                          + [("energy", "location", "seattle hub")])

@@ -50,17 +50,17 @@ def test_dimensions(spark):
     assert products == {1: ("Shirt", "Apparel"), 2: ("Bottle", "Beverage"), 4: ("Charger", None)}
     locations = {r["location_id"]: (r["warehouse_name"], r["city"], r["country"], r["region"])
                  for r in star["dim_location"].collect()}
-    assert locations[9] == ("Denver Depot", "Unknown", "US", "Unknown")
-    assert locations[1] == ("Seattle Hub", "Seattle", "US", "West")
+    assert locations[9] == ("Mill Barn", "Unknown", "US", "Unknown")
+    assert locations[1] == ("Quarry Dock", "Umea", "US", "Upland")
 
 
 def test_rollups(spark):
     rows = export_rows(build_star(spark, golden.feeds(spark)))
     trend = {(r["region"], r["month"]): r["co2_kg"] for r in analytics.co2_trend_by_region(rows).collect()}
-    assert trend == {("Midwest", 10): D("3.5001"), ("Midwest", 11): D("0.0000"),
-                     ("West", 10): D("32.5001"), ("Unknown", 10): D("0.0000")}
+    assert trend == {("Coast", 10): D("3.5001"), ("Coast", 11): D("0.0000"),
+                     ("Upland", 10): D("32.5001"), ("Unknown", 10): D("0.0000")}
     revenue = {r[0]: r[1] for r in analytics.revenue_by_warehouse(rows).collect()}
-    assert revenue == {"Seattle Hub": D("620.50"), "Chicago Center": D("139.25"), "Denver Depot": D("33.00")}
+    assert revenue == {"Quarry Dock": D("620.50"), "Lakeside Yard": D("139.25"), "Mill Barn": D("33.00")}
     by_category = [tuple(r) for r in analytics.co2_by_category(rows).collect()]
     assert by_category == [("Electronics", D("25.5000")), ("Apparel", D("10.5002")), ("Beverage", D("0.0000"))]
 
@@ -80,15 +80,15 @@ def test_nan_waste_is_missing(spark):
 
 
 def test_invalid_day_first_date_fails(spark):
-    energy = golden.ENERGY + [("31/02/2025", "Seattle Hub", "Seattle", 1.0, 0.0, None)]
+    energy = golden.ENERGY + [("31/02/2025", "Quarry Dock", "Umea", 1.0, 0.0, None)]
     f = golden.feeds(spark, energy=energy)
     with pytest.raises(Exception, match="31/02/2025"):
         reconcile(f.sales, f.waste, f.energy).collect()
 
 
 def test_day_first_never_read_month_first(spark):
-    energy = [("04/01/2025", "Seattle Hub", "Seattle", 1.0, 0.0, None),
-              ("4/1/2025", "Seattle Hub", "Seattle", 2.0, 0.0, None)]
+    energy = [("04/01/2025", "Quarry Dock", "Umea", 1.0, 0.0, None),
+              ("4/1/2025", "Quarry Dock", "Umea", 2.0, 0.0, None)]
     from greenledger.operators.parse import energy_typed
     f = golden.feeds(spark, energy=energy)
     days = {r[0] for r in energy_typed(f.energy).select("energy_date").collect()}

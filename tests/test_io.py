@@ -10,7 +10,7 @@ from greenledger.sources import csv_files, raw_zone
 
 # Made-up notes with the characters that usually break text files.
 AWKWARD = [
-    ("01/10/2025", "Seattle Hub ", "Seattle", 1.25, 20.0, 'He said "fine", then left', "f1", dt.datetime(2025, 10, 2, 1, 2, 3)),
+    ("01/10/2025", "Quarry Dock ", "Umea", 1.25, 20.0, 'He said "fine", then left', "f1", dt.datetime(2025, 10, 2, 1, 2, 3)),
     ("1/10/2025", "SEATTLE HUB", None, float("nan"), None, "line one\nline two\r\nthree", "f1", dt.datetime(2025, 10, 2, 1, 2, 3, 456789)),
     ("02/10/2025", "Café Depot", "Zürich", None, 1.5, "\ttabbed, with commas , and emoji \U0001F600 ", "f2", dt.datetime(2025, 10, 3)),
     ("02/10/2025", " Lead", "x", 0.0, 0.0, None, "f2", dt.datetime(2025, 10, 3)),

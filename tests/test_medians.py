@@ -30,19 +30,16 @@ def test_middle_values_match_brute_force(spark, rows):
     for g, v in rows:
         if v is not None:
             expected.setdefault(g, []).append(v)
-    for limit in (0, 1 << 20):  # 0 forces the radix select
-        got = {r["g"]: (r["n"], r["lower"], r["upper"])
-               for r in exact_middle_values(df, ["g"], "v", direct_limit=limit).collect()}
-        assert got == {g: (len(v), *brute_median(v)) for g, v in expected.items()}
+    got = {r["g"]: (r["n"], r["lower"], r["upper"]) for r in exact_middle_values(df, ["g"], "v").collect()}
+    assert got == {g: (len(v), *brute_median(v)) for g, v in expected.items()}
 
 
 def test_decimal_median_rounds_half_away_from_zero(spark):
     rows = [("x", Decimal("1.0001")), ("x", Decimal("1.0002")),
             ("y", Decimal("-1.0001")), ("y", Decimal("-1.0002")), ("z", Decimal("5.5000"))]
     df = spark.createDataFrame(rows, "g string, v decimal(18,4)")
-    for limit in (0, 1 << 20):
-        got = {r["g"]: r["median"] for r in exact_median_decimal(df, ["g"], "v", 4, limit).collect()}
-        assert got == {"x": Decimal("1.0002"), "y": Decimal("-1.0002"), "z": Decimal("5.5000")}
+    got = {r["g"]: r["median"] for r in exact_median_decimal(df, ["g"], "v", 4).collect()}
+    assert got == {"x": Decimal("1.0002"), "y": Decimal("-1.0002"), "z": Decimal("5.5000")}
 
 
 def test_approximate_median_rank_within_one_percent(spark):

@@ -40,15 +40,6 @@ def test_filters_reach_the_scan(spark, test_data_dir):
     assert "PushedFilters: [IsNotNull(waste_kg), LessThan(waste_kg,0.0)]" in plan
 
 
-def test_broadcast_only_within_the_row_limit(spark):
-    from greenledger.session import broadcast_if_small
-    small = spark.range(10)
-    hinted = broadcast_if_small(small, max_rows=10)._jdf.queryExecution().analyzed().toString()
-    plain = broadcast_if_small(small, max_rows=9)._jdf.queryExecution().analyzed().toString()
-    assert "ResolvedHint" in hinted and "broadcast" in hinted.lower()
-    assert "ResolvedHint" not in plain
-
-
 def test_star_rows_keep_facts_in_place(spark, test_data_dir):
     plan = physical_plan(jobs.co2_trend_by_region(spark, f"{test_data_dir}/sf0.001"))
     assert "SortMergeJoin" not in plan

@@ -48,6 +48,28 @@ def test_incremental_load_resumes_without_loss_or_repeats(spark, scratch):
     assert wh.visible("dim_date").count() == 3
 
 
+def test_landing_files_load_once_whatever_their_path_or_checkpoint(spark, scratch):
+    landing, target = f"{scratch}/landing", f"{scratch}/star"
+    f = golden.feeds(spark)
+    no_waste = f.waste.limit(0)
+    load = lambda n: incremental_sales_load(spark, f"{landing}/*", no_waste, f.energy, f.meta, target, f"{scratch}/ckpt-{n}")
+    facts = lambda: Warehouse(spark, target).visible("fact_sustainability").count()
+
+    def part(name, rows):  # several folders may hold rows of one landing file
+        stamped = [tuple(r) + ("sales-1", dt.datetime(2025, 11, 20, 6, 1)) for r in rows]
+        spark.createDataFrame(stamped, SALES_FEED).coalesce(1).write.parquet(f"{landing}/{name}")
+
+    part("a", golden.SALES[:3])
+    load(1)
+    assert facts() == 3
+    part("copy-of-a", golden.SALES[:3])
+    load(1)
+    assert facts() == 3
+    part("b", golden.SALES[3:5])
+    load(2)  # a new checkpoint sees every file again
+    assert facts() == 5
+
+
 def test_waste_monitor_counts_each_file_once(spark, scratch):
     landing = f"{scratch}/waste"
     land(spark, golden.WASTE[:4], WASTE_FEED, landing, "waste-1", 1)

@@ -50,10 +50,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts. Rows without a doc_id are linked with nothing and kept. Other columns are ignored.
     """
     signed = store(docs.select("doc_id", "text").mapInArrow(
-        _signatures, "doc_id long, n_shingles long, key binary, signature binary"), "signatures")
+        _signatures, "doc_id long, n_shingles long, key binary, signature binary, sketch binary"), "signatures")
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     sets = store(usable.groupBy("key").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")), "sets")
+        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch")), "sets")
     copies = usable.select("key", "doc_id").join(sets.select("key", "id"), "key").where("doc_id != id").select(
         F.col("doc_id").alias("a"), F.col("id").alias("b"))
 
@@ -73,15 +73,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The number of shingles, a 128-bit fingerprint of their set, and its MinHash signature."""
+    """The number of shingles, a 128-bit fingerprint of their set, its MinHash signature, and the last byte of
+    each signature value, which is enough to tell how many agree."""
     for batch in batches:
         for at, texts in text_slices(batch["text"]):
             sets = Words(texts, lower=True).shingle_sets(SHINGLE_WORDS)
+            signatures = [_signature(s) for s in sets]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"].slice(at, len(texts)),
                 "n_shingles": pa.array([len(s) for s in sets], type=pa.int64()),
                 "key": pa.array([_fingerprint(s) for s in sets], type=pa.binary()),
-                "signature": pa.array([_signature(s) for s in sets], type=pa.binary()),
+                "signature": pa.array([s.tobytes() for s in signatures], type=pa.binary()),
+                "sketch": pa.array([s.astype(np.uint8).tobytes() for s in signatures], type=pa.binary()),
             })
 
 
@@ -90,13 +93,13 @@ def _fingerprint(shingles: np.ndarray) -> bytes:
     return np.array(halves, dtype=np.uint64).tobytes()
 
 
-def _signature(shingles: np.ndarray) -> bytes:
+def _signature(shingles: np.ndarray) -> np.ndarray:
     """For each hash function, the least value over the set; big-endian, so bytes sort like numbers."""
     least = np.full(SIGNATURE, 0xFFFFFFFF, dtype=np.uint32)
     for at in range(0, len(shingles), 4096):
         part = (shingles[at : at + 4096] >> np.uint64(32)).astype(np.uint32)
         least = np.minimum(least, ((part ^ _SEEDS[0]) * (_SEEDS[1] | np.uint32(1))).min(axis=1))
-    return least.astype(">u4").tobytes()
+    return least.astype(">u4")
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
@@ -106,7 +109,7 @@ def _candidates(sets: DataFrame) -> DataFrame:
     order = ["tree", "path", "id"]
     trees = (sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
              .select("tree", F.expr(f"substring(concat(signature, signature), 1 + {step} * tree, {4 * DEPTH})").alias("path"),
-                     "id", "n", "signature"))
+                     "id", "n", "sketch"))
     near = trees.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(
         _neighbours, "a long, b long, agreeing int")
     return near.groupBy("a", "b").agg(F.max("agreeing").alias("agreeing"))
@@ -124,15 +127,15 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         old = len(last) if last else 0
         last = table.slice(max(0, len(table) - REACH))
         tree, ids, n = (table[c].to_numpy() for c in ("tree", "id", "n"))
-        path = _matrix(table["path"])[:, 0]
-        signature = _matrix(table["signature"])
+        path = _matrix(table["path"], np.uint32)[:, 0]
+        sketch = _matrix(table["sketch"], np.uint8)
         for apart in range(1, REACH + 1):
             left = np.arange(max(0, old - apart), len(table) - apart)
             right = left + apart
             left, right = (x[(tree[left] == tree[right]) & (path[left] == path[right]) & (ids[left] != ids[right])
                              & (100 * np.minimum(n[left], n[right]) >= MIN_PERCENT * np.maximum(n[left], n[right]))]
                            for x in (left, right))
-            agreeing = (signature[left] == signature[right]).sum(axis=1)
+            agreeing = (sketch[left] == sketch[right]).sum(axis=1)
             alike = agreeing >= MIN_AGREEING
             ends = np.stack([ids[left[alike]], ids[right[alike]]])
             yield pa.RecordBatch.from_pydict({
@@ -140,9 +143,9 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "agreeing": pa.array(agreeing[alike].astype(np.int32))})
 
 
-def _matrix(values: pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long binary values as rows of 32-bit numbers."""
-    return np.frombuffer(b"".join(x.as_buffer() for x in values), dtype=np.uint32).reshape(len(values), -1)
+def _matrix(values: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """A column of equally long binary values as rows of numbers."""
+    return np.frombuffer(b"".join(x.as_buffer() for x in values), dtype=dtype).reshape(len(values), -1)
 
 
 def _between(pairs: DataFrame, links: DataFrame) -> DataFrame:

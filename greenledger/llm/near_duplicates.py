@@ -59,7 +59,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     pairs = store(_candidates(sets), "pairs")
     wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    texts = store(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "texts")
+    # The wanted ids grow with the documents, so they are never broadcast.
+    texts = store(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi"), "texts")
 
     # One partner per document first, then the pairs that still lie between two components.
     partner = F.max_by("a", F.struct(F.col("agreeing"), -F.col("a")))

@@ -34,19 +34,20 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", "taken", "copies")
 
 
-HELD_OUT = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+#: Rows whose labels the quality model never learns from.
+HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> QualityModel:
     """The quality model of `docs`, fitted on four fifths of the labels."""
-    return fit_quality_model(docs, _table(spark, tables_dir, "labels").where(~HELD_OUT))
+    return fit_quality_model(docs, _table(spark, tables_dir, "labels").where(f"not ({HELD_OUT})"))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its quality score, and whether its label was held out of the fit."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return score_quality(docs, quality_model(spark, docs, tables_dir)).select(
-        "doc_id", HELD_OUT.alias("held_out"), "score", "predicted")
+        "doc_id", F.expr(HELD_OUT).alias("held_out"), "score", "predicted")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenledger.llm.words import NOT_LETTERS, Words, text_slices
@@ -24,8 +24,6 @@ from greenledger.session import store
 WINDOW = 8
 #: Share of an item's windows that a document must hold.
 MIN_SHARE = 0.3
-#: Windows that more items share are common wording, which tells nothing about one item.
-COMMON_ITEMS = 20
 BLOCK_HASHES = 1 << 20
 
 UNITS = """
@@ -45,38 +43,46 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     """Which documents of `docs` (doc_id, text) hold which items of `benchmark` (item_id, text).
 
     Returns doc_id, item_id and share, the share of the item's windows that the document holds, for shares of
-    at least `min_share`. Case and punctuation do not matter. Items of fewer than eight words, null texts and
-    texts without words match nothing. Of items with the same text the smallest item_id stands for all. Rows
-    with the same doc_id count as one document. Other columns are ignored.
+    at least `min_share`. A window weighs the less, the more items have it, so a preamble that all items of a
+    benchmark begin with does not tell for any of them. Case and punctuation do not matter. Items of fewer than
+    eight words, null texts and texts without words match nothing. Of items with the same text the smallest
+    item_id stands for all. Rows with the same doc_id count as one document. Other columns are ignored.
     """
     schema = "id long, place int, key long, slots array<long>"
     items = benchmark.where("item_id is not null").groupBy("text").agg(F.min("item_id").alias("id"))
     windows = items.select("id", "text").mapInArrow(lambda b: _windows(b, None), schema)
-    windows = windows.where(F.size("slots") <= WINDOW // 2)
-    rare = windows.groupBy("key").agg(F.count_distinct("id").alias("n")).where(F.col("n") <= COMMON_ITEMS)
-    windows = store(windows.join(rare.select("key"), "key"), "item-windows")
-    sizes = windows.groupBy("id").agg(F.count("*").alias("n"))
+    windows = store(windows.where(F.size("slots") <= WINDOW // 2), "item-windows")
+    weights = windows.groupBy("key").agg((1 / F.count_distinct("id")).alias("weight"))
+    item = store(windows.join(weights, "key").select(
+        F.col("id").alias("item_id"), F.col("place").alias("item_place"), "key", F.col("slots").alias("item_slots"),
+        (F.col("weight") / F.sum("weight").over(Window.partitionBy("id"))).alias("weight")), "items")
 
-    blocks = -(-windows.count() // BLOCK_HASHES) or 1
+    blocks = -(-item.count() // BLOCK_HASHES) or 1
     texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text")
     found = None
     for block in range(blocks):
-        rows = windows.where(F.pmod("key", F.lit(blocks)) == block).select("key").distinct().toPandas()
+        rows = item.where(F.pmod("key", F.lit(blocks)) == block).select("key").distinct().toPandas()
         keys = np.sort(rows["key"].to_numpy(dtype=np.int64).view(np.uint64))
         part = texts.mapInArrow(lambda b, keys=keys: _windows(b, keys), schema)
         found = part if found is None else found.union(part)
-
-    item = windows.select("key", F.col("id").alias("item_id"), "place", F.col("slots").alias("item_slots"))
-    values = F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))
-    met = (found.drop("place").join(item, "key").groupBy("id", "item_id").agg(
-        F.array_distinct(values).alias("values"), F.size(F.collect_set("place")).alias("places"),
-        F.size(F.collect_set(F.when(F.col("item_slots") == F.col("slots"), F.col("place")))).alias("verbatim")))
+    found = store(found, "found-windows")
+
+    # The commonest windows of an item cannot reach the share alone, so every match also holds another one.
+    reached = F.sum("weight").over(Window.partitionBy("item_id").orderBy("weight", "item_place"))
+    telling = item.withColumn("reached", reached).where(F.col("reached") > min_share - 1e-6).select("key", "item_id")
+    likely = found.select("id", "key").distinct().join(telling, "key").select("id", "item_id").distinct()
+
+    # An occurrence is what lies at one distance from the item's own places.
+    met = likely.join(item, "item_id").join(found, ["id", "key"]).withColumn("apart", F.col("place") - F.col("item_place"))
+    occurrences = met.groupBy("id", "item_id", "apart").agg(
+        F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots")))).alias("values"),
+        F.collect_list(F.struct("item_place", "weight", (F.col("item_slots") == F.col("slots")).alias("same"))).alias("windows"))
     one_to_one = ((F.size("values") == F.size(F.array_distinct("values.item_slots")))
                   & (F.size("values") == F.size(F.array_distinct("values.slots"))))
-    held = met.withColumn("held", F.when(one_to_one, F.col("places")).otherwise(F.col("verbatim")))
-    return (held.join(sizes.withColumnRenamed("id", "item_id"), "item_id")
-            .select(F.col("id").alias("doc_id"), "item_id", (F.col("held") / F.col("n")).alias("share"))
-            .where(F.col("share") >= min_share))
+    held = (occurrences.select("id", "item_id", one_to_one.alias("one_to_one"), F.explode("windows").alias("w"))
+            .where("one_to_one or w.same").select("id", "item_id", "w.item_place", "w.weight").distinct())
+    return (held.groupBy(F.col("id").alias("doc_id"), "item_id").agg(F.sum("weight").alias("share"))
+            .where(F.col("share") > min_share - 1e-9))
 
 
 def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:

@@ -30,3 +30,12 @@ def test_copies_and_new_parameters(spark):
 def test_empty_tables(spark):
     assert found(spark, [], [(1, QUESTION)]) == {}
     assert found(spark, [(1, QUESTION, "", 0)], []) == {}
+
+
+def test_wording_shared_by_many_items(spark):
+    asked = lambda a, b: f"a train leaves the old station with {a} people and at every stop {b} more of them get on"
+    preamble = "read the short story below with care and then choose the one answer that fits it best "
+    own = [" ".join(f"n{i}o{j}x" for j in range(16)) for i in range(40)]
+    items = [(i, asked(100 + i, 300 + i)) for i in range(40)] + [(100 + i, preamble + text) for i, text in enumerate(own)]
+    docs = [(1, f"so {asked(777, 888)} and {asked(555, 444)}", "a", 1), (2, preamble + "nothing else here", "a", 1), (3, own[7], "a", 1)]
+    assert set(found(spark, docs, items)) == {(1, i) for i in range(40)} | {(3, 107)}

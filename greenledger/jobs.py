@@ -18,6 +18,8 @@ from greenledger.operators import analytics, diagnostics, quality
 from greenledger.operators import dimensions as dims
 from greenledger.operators import parse
 from greenledger.operators.analytics import EXPORT_COLUMNS
+from greenledger.operators.bridge import co2_total_bridge as bridge_co2_total
+from greenledger.operators import completion
 from greenledger.operators.facts import fact_columns, with_dense_ids
 from greenledger.operators.reconcile import (
     RECONCILED_SQL,
@@ -25,6 +27,7 @@ from greenledger.operators.reconcile import (
     reconcile,
     reconcile_feeds_result,
 )
+from greenledger.operators.versions import on_time_rows
 from greenledger.operators.waste import (
     category_medians,
     impute_co2,
@@ -35,13 +38,14 @@ from greenledger.operators.waste import (
 )
 from greenledger.plans import etl
 from greenledger.plans.restate import load_then_restate
-from greenledger.plans.star import STAR_PREFIX_SQL, build_star, export_rows, facts_by_day, success_log_row
+from greenledger.plans.star import STAR_PREFIX_SQL, build_star, export_rows, facts_by_day, rows_by_location, success_log_row
 from greenledger.plans.warehouse import Warehouse
 from greenledger.schemas import ENERGY_FEED, SALES_FEED, WASTE_FEED
 from greenledger.session import checkpoint_root, work_dir
 from greenledger.sources import csv_files, raw_zone
 from greenledger.sources.tables import Feeds, read_feeds, read_table, table_stream_path
 from greenledger.streaming.incremental import incremental_sales_load as run_incremental_load
+from greenledger.streaming.live import FEEDS, current_facts, take_new_files
 from greenledger.streaming.monitor import monitor_waste_files, rejected_waste_report
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names)
@@ -518,6 +522,62 @@ def solar_share_by_region_month(spark: SparkSession, tables_dir: str) -> DataFra
     return analytics.solar_share_by_region_month(energy, read_table(spark, tables_dir, "warehouse_meta"))
 
 
+COMPLETED_SALES_REVENUE_SQL = FEEDS_PREFIX_SQL + f""",
+prices AS ({IMPLIED_UNIT_PRICE_SQL})
+SELECT s.sale_date, s.warehouse_id, s.warehouse_name, s.product_id, s.product_name, s.units_sold,
+       CAST(COALESCE(s.revenue, round(s.units_sold * p.avg_price, 2)) AS DECIMAL(12,2)) AS revenue,
+       s.revenue IS NULL AND p.avg_price IS NOT NULL AS revenue_estimated
+FROM sales_t s LEFT JOIN prices p ON s.product_id = p.product_id"""
+
+
+def completed_sales_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return completion.completed_sales_revenue(read_table(spark, tables_dir, "sales_feed"))
+
+
+COMPLETED_ENERGY_SERIES_SQL = """
+WITH readings AS (
+  SELECT location, strptime(report_date, '%d/%m/%Y')::DATE AS day, energy_kwh, arrived_at FROM energy_feed
+  WHERE energy_kwh IS NOT NULL AND NOT isnan(energy_kwh)
+    AND location IN (SELECT warehouse_name FROM sales_feed)),
+daily AS (
+  SELECT location, day, energy_kwh FROM readings
+  QUALIFY row_number() OVER (PARTITION BY location, day ORDER BY arrived_at DESC, energy_kwh DESC) = 1),
+grid AS (
+  SELECT location, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM daily GROUP BY location)
+SELECT g.location, g.day,
+       CASE WHEN a.day = g.day THEN a.energy_kwh
+            ELSE a.energy_kwh + (b.energy_kwh - a.energy_kwh) * (g.day - a.day) / (b.day - a.day) END AS energy_kwh,
+       a.day < g.day AS estimated
+FROM grid g ASOF JOIN daily a ON g.location = a.location AND g.day >= a.day
+ASOF JOIN daily b ON g.location = b.location AND g.day <= b.day"""
+
+
+def completed_energy_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = _feeds(spark, tables_dir)
+    return completion.completed_energy_series(f.sales, f.energy)
+
+
+CO2_TOTAL_BRIDGE_SQL = FEEDS_PREFIX_SQL + """,
+sold AS (SELECT k.*, EXISTS (SELECT 1 FROM sales_t s WHERE s.sale_date = k.waste_date AND s.warehouse_name = k.wh_name
+                             AND s.product_name = k.prod_name) AS is_sold FROM cleaned k),
+steps AS (
+  SELECT 'reported' AS step, COUNT(*) AS waste_rows, SUM(co2_kg) AS co2_kg FROM waste_t
+  UNION ALL SELECT 'negative_waste', -COUNT(*), -SUM(co2_kg) FROM waste_t WHERE waste_kg < 0
+  UNION ALL SELECT 'missing_waste', -COUNT(*), -SUM(co2_kg) FROM waste_t WHERE waste_kg IS NULL
+  UNION ALL SELECT 'imputed', 0, SUM(co2_kg) FROM cleaned WHERE co2_imputed
+  UNION ALL SELECT 'no_sale', -COUNT(*), -SUM(co2_kg) FROM sold WHERE NOT is_sold
+  UNION ALL SELECT 'repeated', (SELECT COUNT(*) FROM reconciled WHERE waste_kg IS NOT NULL) - COUNT(*),
+                   COALESCE((SELECT SUM(co2_kg) FROM reconciled), 0) - COALESCE(SUM(co2_kg), 0) FROM sold WHERE is_sold
+  UNION ALL SELECT 'loaded', COUNT(*), SUM(co2_kg) FROM reconciled WHERE waste_kg IS NOT NULL)
+SELECT step, CAST(waste_rows AS BIGINT) AS waste_rows, CAST(COALESCE(co2_kg, 0) AS DECIMAL(20,4)) AS co2_kg FROM steps"""
+
+
+def co2_total_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = _feeds(spark, tables_dir)
+    return bridge_co2_total(f.sales, f.waste, f.energy)
+
+
 # ---- checks of what a load would publish ---------------------------------------
 
 FACT_GRAIN_DUPLICATES_SQL = STAR_PREFIX_SQL + """
@@ -595,7 +655,41 @@ SELECT region, year, month, CAST(SUM(co2_kg) AS DECIMAL(20,4)) AS co2_kg FROM ex
 
 
 def co2_trend_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.co2_trend_by_region(_rows(spark, tables_dir))
+    return analytics.co2_trend_by_region(rows_by_location(_feeds(spark, tables_dir)))
+
+
+CO2_SLOPE_BY_REGION_SQL = f"""
+SELECT region, COUNT(*) AS months,
+       CASE WHEN COUNT(*) > 1 THEN regr_slope(CAST(co2_kg AS DOUBLE), year * 12 + month) END AS kg_per_month
+FROM ({CO2_TREND_BY_REGION_SQL}) GROUP BY region"""
+
+
+def co2_slope_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.co2_slope_by_region(co2_trend_by_region(spark, tables_dir))
+
+
+# The same trend over the feed rows that landed before the 2nd of the month after their day.
+PUBLISHED_CO2_TREND_SQL = """
+WITH sales_on_time AS (
+  SELECT * FROM sales_feed WHERE arrived_at < last_day(strptime(date, '%Y-%m-%d')::DATE) + INTERVAL 2 DAY),
+waste_on_time AS (
+  SELECT * FROM waste_feed WHERE arrived_at < last_day(strptime(trans_date, '%Y%m%d')::DATE) + INTERVAL 2 DAY),
+energy_on_time AS (
+  SELECT * FROM energy_feed WHERE arrived_at < last_day(strptime(report_date, '%d/%m/%Y')::DATE) + INTERVAL 2 DAY),
+""" + CO2_TREND_BY_REGION_SQL.removeprefix("WITH ").replace("_feed)", "_on_time)")
+
+PUBLISHED_VS_FINAL_CO2_SQL = f"""
+SELECT region, year, month, CAST(COALESCE(p.co2_kg, 0) AS DECIMAL(20,4)) AS published_co2_kg,
+       CAST(COALESCE(f.co2_kg, 0) AS DECIMAL(20,4)) AS final_co2_kg,
+       CAST(COALESCE(f.co2_kg, 0) - COALESCE(p.co2_kg, 0) AS DECIMAL(20,4)) AS change_kg
+FROM ({PUBLISHED_CO2_TREND_SQL}) p FULL JOIN ({CO2_TREND_BY_REGION_SQL}) f USING (region, year, month)"""
+
+
+def published_vs_final_co2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly CO2 per region as first shown, and after late and corrected rows landed."""
+    feeds = _feeds(spark, tables_dir)
+    trend = lambda f: analytics.co2_trend_by_region(rows_by_location(f))
+    return analytics.co2_restatement(trend(on_time_rows(feeds)), trend(feeds))
 
 
 REVENUE_BY_WAREHOUSE_SQL = STAR_PREFIX_SQL + """
@@ -603,7 +697,7 @@ SELECT warehouse_name, CAST(SUM(revenue) AS DECIMAL(22,2)) AS revenue FROM expor
 
 
 def revenue_by_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.revenue_by_warehouse(_rows(spark, tables_dir))
+    return analytics.revenue_by_warehouse(rows_by_location(_feeds(spark, tables_dir)))
 
 
 CO2_BY_CATEGORY_SQL = STAR_PREFIX_SQL + """
@@ -624,7 +718,7 @@ FROM export_rows GROUP BY 1, 2, 3"""
 
 
 def carbon_intensity_by_warehouse_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.carbon_intensity_by_warehouse_month(_rows(spark, tables_dir))
+    return analytics.carbon_intensity_by_warehouse_month(rows_by_location(_feeds(spark, tables_dir)))
 
 
 ENERGY_PER_UNIT_BY_WAREHOUSE_SQL = STAR_PREFIX_SQL + """
@@ -635,7 +729,7 @@ FROM export_rows GROUP BY 1"""
 
 
 def energy_per_unit_by_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.energy_per_unit_by_warehouse(_rows(spark, tables_dir))
+    return analytics.energy_per_unit_by_warehouse(rows_by_location(_feeds(spark, tables_dir)))
 
 
 WASTE_RATE_BY_CATEGORY_SQL = STAR_PREFIX_SQL + """
@@ -658,7 +752,7 @@ FROM export_rows GROUP BY 1, 2, 3"""
 
 
 def region_month_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.region_month_scorecard(_rows(spark, tables_dir))
+    return analytics.region_month_scorecard(rows_by_location(_feeds(spark, tables_dir)))
 
 
 def warehouse_sql_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -856,6 +950,35 @@ def incremental_sales_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts_by_day(star["fact_sustainability"], star["dim_date"])
 
 
+LIVE_CORRECTED_LOAD_SQL = """
+WITH sales_latest AS (
+  SELECT * FROM sales_feed QUALIFY row_number() OVER (
+    PARTITION BY date, warehouse_name, product_name
+    ORDER BY arrived_at DESC, units_sold DESC, CASE WHEN NOT isnan(revenue) THEN revenue END DESC NULLS LAST,
+             warehouse_id DESC, product_id DESC) = 1),
+waste_latest AS (
+  SELECT * FROM waste_feed QUALIFY row_number() OVER (
+    PARTITION BY trans_date, wh_name, prod_name
+    ORDER BY arrived_at DESC, CASE WHEN NOT isnan(waste_kg) THEN waste_kg END DESC NULLS LAST,
+             CASE WHEN NOT isnan(co2_kg) THEN co2_kg END DESC NULLS LAST, category DESC NULLS LAST) = 1),
+energy_latest AS (
+  SELECT * FROM energy_feed QUALIFY row_number() OVER (
+    PARTITION BY strptime(report_date, '%d/%m/%Y'), location
+    ORDER BY arrived_at DESC, CASE WHEN NOT isnan(energy_kwh) THEN energy_kwh END DESC NULLS LAST) = 1),
+""" + FEEDS_PREFIX_SQL.removeprefix("WITH ").replace("_feed)", "_latest)") + """
+SELECT sale_date AS full_date, warehouse_name, product_name, warehouse_id AS location_id, product_id, units_sold,
+       CAST(revenue AS DECIMAL(12,2)) AS revenue, CAST(COALESCE(co2_kg, 0) AS DECIMAL(10,4)) AS co2_kg,
+       CAST(COALESCE(energy_kwh, 0) AS DECIMAL(10,4)) AS energy_kwh,
+       CAST(COALESCE(waste_kg, 0) AS DECIMAL(10,4)) AS waste_kg
+FROM reconciled"""
+
+
+def live_corrected_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take the landing files of all three feeds as streams; return the facts as they stand after the last."""
+    landing = {feed: table_stream_path(tables_dir, feed) for feed in FEEDS}
+    return current_facts(take_new_files(spark, landing, work_dir(spark, "live")))
+
+
 def rejected_waste_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "waste-monitor")
     monitor_waste_files(spark, table_stream_path(tables_dir, "waste_feed"), f"{root}/sink",

@@ -19,18 +19,19 @@ from greenledger.session import store
 DIGIT_BITS = 16
 DIGIT_MASK = (1 << DIGIT_BITS) - 1
 
-def exact_middle_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+
+def exact_middle_values(df: DataFrame, keys: list[str], value: str, times: str | None = None) -> DataFrame:
     """Per group: n (non-null values) and the lower and upper middle values.
 
     ``value`` must be a long column. Groups without any non-null value are
-    not returned. For odd n both middle values are the same element. The
+    not returned. ``times`` names a column saying how often a row counts. For odd n both middle values are the same element. The
     widest value range of a group is measured first, so that only digits that
     can be non-zero are visited.
     """
     # Distinct values with their multiplicity: bounded by the value domain,
     # not by the row count. Stored once; every round below reads it.
     counts = store(df.where(F.col(value).isNotNull())
-                   .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")), "value-counts")
+                   .groupBy(*keys, value).agg((F.sum(times) if times else F.count(F.lit(1))).alias("_c")), "value-counts")
     stats = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"), F.min(value).alias("_vmin"),
                                       F.max(value).alias("_vmax"))
     widest = stats.agg(F.max(F.col("_vmax") - F.col("_vmin"))).first()[0]
@@ -70,7 +71,8 @@ def exact_middle_values(df: DataFrame, keys: list[str], value: str) -> DataFrame
                     (F.col("_vmin") + F.col("_hi")).alias("upper")))
 
 
-def exact_median_decimal(df: DataFrame, keys: list[str], value: str, scale: int) -> DataFrame:
+def exact_median_decimal(df: DataFrame, keys: list[str], value: str, scale: int,
+                         times: str | None = None) -> DataFrame:
     """Exact median of a decimal column per group, rounded half away from zero.
 
     The median is the middle value, or the mean of the two middle values,
@@ -79,7 +81,8 @@ def exact_median_decimal(df: DataFrame, keys: list[str], value: str, scale: int)
     """
     factor = 10 ** scale
     units = (F.col(value) * F.lit(factor)).cast("long")
-    middle = exact_middle_values(df.select(*keys, units.alias("_units")), keys, "_units")
+    rows = df.select(*keys, units.alias("_units"), *([times] if times else []))
+    middle = exact_middle_values(rows, keys, "_units", times)
     total = (F.col("lower") + F.col("upper")).cast("decimal(20,0)")
     median = F.round(total / F.lit(2 * factor), scale).cast(f"decimal(18,{scale})")
     return middle.select(*keys, median.alias("median"), "n")
@@ -91,12 +94,12 @@ def approx_median_decimal(df: DataFrame, keys: list[str], value: str, scale: int
 
     The returned value is a value of the group whose rank is within
     n / ``accuracy`` of the middle rank. Memory per group is bounded by the
-    sketch size, not by the group size.
+    sketch size, not by the group size. A group without values has a null median.
     """
     factor = 10 ** scale
     units = (F.col(value) * F.lit(factor)).cast("long")
-    agg = (df.select(*keys, units.alias("_units")).where(F.col("_units").isNotNull())
+    agg = (df.select(*keys, units.alias("_units"))
            .groupBy(*keys).agg(F.percentile_approx("_units", 0.5, accuracy).alias("_m"),
-                               F.count(F.lit(1)).alias("n")))
+                               F.count("_units").alias("n")))
     median = (F.col("_m").cast("decimal(20,0)") / F.lit(factor)).cast(f"decimal(18,{scale})")
     return agg.select(*keys, median.alias("median"), "n")

@@ -45,16 +45,18 @@ def category_medians(kept: DataFrame, approximate: bool = False, accuracy: int =
     n_values counts non-null co2_kg values (repeats included); the median is
     null when it is 0.
     """
-    groups = (kept.where(F.col("category").isNotNull()).groupBy("category")
-              .agg(F.count("co2_kg").alias("n_values")))
+    known = kept.where(F.col("category").isNotNull())
     if approximate:
-        medians = approx_median_decimal(kept.where(F.col("category").isNotNull()),
-                                        ["category"], "co2_kg", 4, accuracy)
+        result = approx_median_decimal(known, ["category"], "co2_kg", 4, accuracy).select(
+            "category", F.col("median").alias("median_co2_kg"), F.col("n").alias("n_values"))
     else:
-        medians = exact_median_decimal(kept.where(F.col("category").isNotNull()),
-                                       ["category"], "co2_kg", 4)
-    result = groups.join(medians.select("category", F.col("median").alias("median_co2_kg")),
-                         "category", "left").select("category", "median_co2_kg", "n_values")
+        # The one pass over the waste rows; what follows reads distinct values.
+        values = store(known.groupBy("category", "co2_kg").agg(F.count(F.lit(1)).alias("rows")), "co2-values")
+        groups = values.groupBy("category").agg(
+            F.sum(F.when(F.col("co2_kg").isNotNull(), F.col("rows")).otherwise(0)).alias("n_values"))
+        medians = exact_median_decimal(values, ["category"], "co2_kg", 4, times="rows")
+        result = groups.join(medians.select("category", F.col("median").alias("median_co2_kg")),
+                             "category", "left").select("category", "median_co2_kg", "n_values")
     # Stored once: every plan filling CO2 reads a table whose size Spark knows, and
     # broadcasts it while it is small, so that no category gathers its waste rows.
     return store(result, "category-medians")

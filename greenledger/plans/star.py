@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from greenledger.operators import dimensions as dims
 from greenledger.operators.analytics import star_rows
 from greenledger.operators.facts import fact_columns, with_dense_ids
+from greenledger.operators.parse import sales_typed
 from greenledger.operators.reconcile import RECONCILED_SQL, TYPED_FEEDS_SQL, reconcile
 from greenledger.schemas import ETL_LOG
 from greenledger.session import materialize, store
@@ -69,6 +70,18 @@ def export_rows(star: dict[str, DataFrame]) -> DataFrame:
                      store(star["dim_location"], "dim-location"), store(star["dim_product"], "dim-product"))
 
 
+def rows_by_location(feeds: Feeds) -> DataFrame:
+    """Facts of a fresh load with their date and location attributes, without products.
+
+    The feeds are reconciled and passed on in one go; only the locations are stored.
+    """
+    sales = sales_typed(feeds.sales)
+    dates = dims.dim_date(sales)
+    facts = fact_columns(reconcile(feeds.sales, feeds.waste, feeds.energy), dates, dt.datetime.now())
+    locations = store(dims.dim_location(sales, feeds.meta), "dim-location")
+    return facts.join(F.broadcast(dates), "date_id").join(locations, "location_id")
+
+
 def facts_by_day(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Facts as full_date, location_id, product_id and the five measures."""
     d = F.broadcast(dim_date.select("date_id", "full_date"))  # one row per calendar day

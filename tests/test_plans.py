@@ -41,6 +41,13 @@ def test_filters_reach_the_scan(spark, test_data_dir):
 
 
 def test_star_rows_keep_facts_in_place(spark, test_data_dir):
-    plan = physical_plan(jobs.co2_trend_by_region(spark, f"{test_data_dir}/sf0.001"))
+    plan = physical_plan(jobs.waste_rate_by_category(spark, f"{test_data_dir}/sf0.001"))
     assert "SortMergeJoin" not in plan
     assert plan.count("BroadcastHashJoin") >= 3
+
+
+def test_region_rollup_shuffles_facts_only_to_reconcile(spark, test_data_dir):
+    plan = physical_plan(jobs.co2_trend_by_region(spark, f"{test_data_dir}/sf0.001"))
+    joins = re.findall(r"SortMergeJoin \[(\w+)#", plan)
+    assert set(joins) <= {"sale_date"}  # the waste and energy feeds, never a dimension
+    assert "subcategory" not in plan and "Scan ExistingRDD" not in plan

@@ -8,6 +8,10 @@ pairs whose full shingle sets meet the threshold become links.
 
 Documents with equal shingle sets stand in for each other, so thousands of copies cost one
 signature. Pairs inside a component that is already linked cannot change it and are not compared.
+
+Where many documents are almost similar enough, the few true partners of a document may stand far from it in
+every tree. A document that is left outside a component next to it is therefore also compared with the members
+of that component that have the most links.
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ TREES = 12
 DEPTH = 8
 #: How far apart in a tree's order candidates may stand.
 REACH = 4
+#: Well-linked members of a component that documents left outside are compared with.
+CENTRES = 32
 
 _SEEDS = mix(np.arange(1, 2 * SIGNATURE + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, SIGNATURE, 1)
 
@@ -65,7 +71,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # One partner per document first, then the pairs that still lie between two components.
     partner = F.max_by("a", F.struct(F.col("agreeing"), -F.col("a")))
     links = _confirmed(pairs.groupBy("b").agg(partner.alias("a")).select("a", "b"), texts)
-    links = links.union(_confirmed(_between(pairs, links), texts))
+    links = links.union(_confirmed(_between(pairs, connected_components(links)).select("a", "b"), texts))
+    links = links.union(_confirmed(_with_centres(pairs, links, connected_components(links)), texts))
 
     groups = connected_components(links.union(copies))
     return (signed.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
@@ -149,12 +156,22 @@ def _matrix(values: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(x.as_buffer() for x in values), dtype=dtype).reshape(len(values), -1)
 
 
-def _between(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """The pairs whose ends the links do not connect."""
-    groups = connected_components(links)
+def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose ends lie in different components, with both components, null for a document without links."""
     of = lambda end: groups.select(F.col("id").alias(end), F.col("component").alias(f"of_{end}"))
     return (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-            .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
+            .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b", "of_a", "of_b"))
+
+
+def _with_centres(pairs: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
+    """Documents with a candidate in another component, each with the best-linked members of that component."""
+    apart = store(_between(pairs, groups), "apart")
+    outside = apart.select("a", F.col("of_b").alias("component")).union(apart.select("b", "of_a")).where("component is not null").distinct()
+    degrees = links.select(F.col("a").alias("id")).union(links.select("b")).groupBy("id").agg(F.count("*").alias("degree"))
+    centres = (degrees.join(groups, "id")
+               .groupBy("component", F.pmod(F.xxhash64("id"), F.lit(CENTRES)))
+               .agg(F.max_by("id", F.struct("degree", -F.col("id"))).alias("b")))
+    return outside.join(centres, "component").select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:

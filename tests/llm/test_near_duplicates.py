@@ -41,6 +41,20 @@ def test_matches_all_pairs(spark):
     assert [got[i] for i in range(len(texts))] == by_hand(texts)
 
 
+def test_crowd_that_is_almost_similar_enough(spark):
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(400)]
+    texts = []
+    for _ in range(300):
+        copy = list(base)
+        for at in rng.sample(range(400), rng.randrange(8, 22)):
+            copy[at] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == [group for _, group, _ in by_hand(texts)]
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b c"), (4, "a b c"), (7, "A b  c"), (7, "A b  c"), (9, None)]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()

@@ -164,14 +164,16 @@ def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _with_centres(pairs: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
-    """Documents with a candidate in another component, each with the best-linked members of that component."""
+    """Documents with a candidate in another component, each with the best-linked members of that component,
+    unless they are candidates already."""
     apart = store(_between(pairs, groups), "apart")
     outside = apart.select("a", F.col("of_b").alias("component")).union(apart.select("b", "of_a")).where("component is not null").distinct()
     degrees = links.select(F.col("a").alias("id")).union(links.select("b")).groupBy("id").agg(F.count("*").alias("degree"))
     centres = (degrees.join(groups, "id")
                .groupBy("component", F.pmod(F.xxhash64("id"), F.lit(CENTRES)))
                .agg(F.max_by("id", F.struct("degree", -F.col("id"))).alias("b")))
-    return outside.join(centres, "component").select("a", "b")
+    return (outside.join(centres, "component").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            .join(pairs, ["a", "b"], "left_anti"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:

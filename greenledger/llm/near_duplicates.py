@@ -55,8 +55,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     that document), one row per input row. Rows with the same doc_id count as one document with several
     texts. Rows without a doc_id are linked with nothing and kept. Other columns are ignored.
     """
-    signed = store(docs.select("doc_id", "text").mapInArrow(
+    signed = _signed(docs)
+    groups = _groups(signed, docs)
+    return (signed.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+            .withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True))))
+
+
+def linked_texts(texts: DataFrame) -> DataFrame:
+    """The groups of `near_duplicates` as (id, component), one row per doc_id that is linked with another one.
+
+    For tables that repeat rows many times: a doc_id must have the same text wherever it occurs.
+    """
+    return _groups(_signed(texts), texts.dropDuplicates(["doc_id"]))
+
+
+def _signed(docs: DataFrame) -> DataFrame:
+    return store(docs.select("doc_id", "text").mapInArrow(
         _signatures, "doc_id long, n_shingles long, key binary, signature binary, sketch binary"), "signatures")
+
+
+def _groups(signed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The component of every doc_id that has links."""
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     sets = store(usable.groupBy("key").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch")), "sets")
@@ -74,10 +94,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = links.union(_confirmed(_between(pairs, connected_components(links)).select("a", "b"), texts))
     links = links.union(_confirmed(_with_centres(pairs, links, connected_components(links)), texts))
 
-    groups = connected_components(links.union(copies))
-    return (signed.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True))))
+    return connected_components(links.union(copies))
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

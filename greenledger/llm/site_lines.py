@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from greenledger.llm.near_duplicates import linked_texts
 from greenledger.session import store
 
 #: A line goes if more than this share of its site's pages carry it, and at least MIN_PAGES do.
@@ -16,17 +17,26 @@ def drop_site_lines(docs: DataFrame, site: str = "source", max_ratio: float = MA
                     min_pages: int = MIN_PAGES) -> DataFrame:
     """`docs` with the lines removed from `text` that are boilerplate on their site.
 
-    A line counts once per page, with the white space around it ignored; blank lines stay. All other
-    columns pass through, but `n_chars`, where there is one, follows the new text, and `lines_removed` is
+    A line counts once per page, with the white space around it ignored; blank lines stay. Copies and near copies
+    of a text (`near_duplicates`) count as one page, so an article that a site holds many times is no boilerplate.
+    So do pages that differ in less than a quarter of their text: what they share goes only if enough other
+    pages of the site carry it too.
+
+    All other columns pass through, but `n_chars`, where there is one, follows the new text, and `lines_removed` is
     added. A null text stays null; a text that loses every line becomes empty. Pages with a null site form one
-    site. Rows with the same id count as pages of their own.
+    site.
 
     A line can only be boilerplate if many pages carry it, so each site keeps few of them: their hashes are
     joined to the pages as one short list per site.
     """
-    lines = docs.select(F.col(site).alias("site"), F.explode(F.array_distinct(_hashes(F.col("text")))).alias("line"))
-    pages = docs.groupBy(F.col(site).alias("site")).agg(F.count("*").alias("pages"))
-    often = store(lines.where("line is not null").groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages), "lines")
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    copies = linked_texts(texts.where("text is not null")).withColumnRenamed("id", "page")
+    held = store(docs.select(F.col(site).alias("site"), F.xxhash64("text").alias("page"), F.array_distinct(_hashes(F.col("text"))).alias("lines"))
+                 .dropDuplicates(["site", "page"]).join(copies, "page", "left")
+                 .select("site", F.coalesce("component", "page").alias("page"), "lines"), "pages")
+    pages = held.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))
+    lines = held.select("site", "page", F.explode("lines").alias("line")).where("line is not null").distinct()
+    often = store(lines.groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages), "lines")
     common = store(often.join(pages, often["site"].eqNullSafe(pages["site"])).where(F.col("n") > max_ratio * F.col("pages"))
                    .groupBy(often["site"]).agg(F.collect_list("line").alias("_boilerplate")), "boilerplate")
     common = common.withColumnRenamed("site", "_site")

@@ -12,6 +12,7 @@ def test_matches_counting_by_hand(spark):
     rows = []
     for i in range(400):
         lines = [rng.choice(shared + [f"own {i}", ""] * 4) for _ in range(rng.randrange(7))]
+        lines.append(" ".join(f"word{i}x{j}" for j in range(60)))  # so that no page is a near copy of another one
         rows.append((i, rng.choice(["a", "b", None, "tiny"] if i < 8 else ["a", "b", None]), "\n".join(lines), "k"))
     rows.append((400, "a", None, None))
     pages, carry = Counter(r[1] for r in rows), Counter()
@@ -27,5 +28,18 @@ def test_matches_counting_by_hand(spark):
     assert any(r.lines_removed for r in got)
 
 
+def test_copies_of_an_article_are_no_boilerplate(spark):
+    rng = random.Random(3)
+    article = [" ".join(f"told{i}x{j}" for j in range(20)) for i in range(20)]
+    texts = ["\n".join(["Menu", *(" ".join(f"own{i}x{k}x{j}" for j in range(20)) for k in range(5))]) for i in range(60)]
+    texts += ["\n".join(["Menu", *article])] * 15
+    for i in range(15):
+        near = list(article)
+        near[rng.randrange(20)] += f" edit{i}"
+        texts.append("\n".join(["Menu", *near]))
+    docs = spark.createDataFrame([(i if i % 7 else None, "a", t) for i, t in enumerate(texts)], "doc_id long, source string, text string")
+    assert sorted(r.text for r in drop_site_lines(docs).collect()) == sorted(t.removeprefix("Menu\n") for t in texts)
+
+
 def test_empty_table(spark):
     assert drop_site_lines(spark.createDataFrame([], "doc_id long, source string, text string")).count() == 0

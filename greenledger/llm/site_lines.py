@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from greenledger.llm.near_duplicates import linked_texts
 from greenledger.session import store
 
-#: A line goes if more than this share of its site's pages carry it, and at least MIN_PAGES do.
+#: A line goes if more than this share of its site's pages carry it. MIN_PAGES only tells a repeated line from
+#: one that two pages happen to share, so that small sites lose their boilerplate too.
 MAX_RATIO = 0.03
-MIN_PAGES = 10
+MIN_PAGES = 3
 
 
 def drop_site_lines(docs: DataFrame, site: str = "source", max_ratio: float = MAX_RATIO,

@@ -18,7 +18,7 @@ def test_matches_counting_by_hand(spark):
     pages, carry = Counter(r[1] for r in rows), Counter()
     for _, site, text, _ in rows:
         carry.update({(site, x.strip()) for x in (text or "").split("\n") if x.strip()})
-    gone = lambda site, x: carry[site, x.strip()] >= 10 and carry[site, x.strip()] > 0.2 * pages[site]
+    gone = lambda site, x: carry[site, x.strip()] >= 3 and carry[site, x.strip()] > 0.2 * pages[site]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, line string").selectExpr("*", "length(text) n_chars")
     got = drop_site_lines(docs, max_ratio=0.2).collect()
     assert got[0].asDict().keys() == {"doc_id", "source", "text", "line", "n_chars", "lines_removed"} and len(got) == len(rows)
@@ -41,5 +41,11 @@ def test_copies_of_an_article_are_no_boilerplate(spark):
     assert sorted(r.text for r in drop_site_lines(docs).collect()) == sorted(t.removeprefix("Menu\n") for t in texts)
 
 
+def test_small_site_loses_its_menu(spark):
+    own = [" ".join(f"own{i}x{j}" for j in range(30)) for i in range(9)]
+    docs = spark.createDataFrame([(i, "a", f"Menu\n{t}") for i, t in enumerate(own)], "doc_id long, source string, text string")
+    assert sorted(r.text for r in drop_site_lines(docs).collect()) == own
+
+
 def test_empty_table(spark):
     assert drop_site_lines(spark.createDataFrame([], "doc_id long, source string, text string")).count() == 0

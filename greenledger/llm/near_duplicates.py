@@ -10,8 +10,8 @@ Documents with equal shingle sets stand in for each other, so thousands of copie
 signature. Pairs inside a component that is already linked cannot change it and are not compared.
 
 Where many documents are almost similar enough, the few true partners of a document may stand far from it in
-every tree. A document that is left outside a component next to it is therefore also compared with the members
-of that component that have the most links.
+every tree. Components that candidates tie together form a crowd. In each crowd, every document outside the largest
+component is therefore compared with all others on full shingle sets, in blocks that are spread over the tasks.
 """
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ TREES = 12
 DEPTH = 8
 #: How far apart in a tree's order candidates may stand.
 REACH = 4
-#: Well-linked members of a component that documents left outside are compared with.
-CENTRES = 32
+#: Text bytes of a crowd that one task compares with as many others.
+BLOCK_BYTES = 1 << 21
 
 _SEEDS = mix(np.arange(1, 2 * SIGNATURE + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, SIGNATURE, 1)
 
@@ -92,7 +92,7 @@ def _groups(signed: DataFrame, docs: DataFrame) -> DataFrame:
     partner = F.max_by("a", F.struct(F.col("agreeing"), -F.col("a")))
     links = _confirmed(pairs.groupBy("b").agg(partner.alias("a")).select("a", "b"), texts)
     links = links.union(_confirmed(_between(pairs, connected_components(links)).select("a", "b"), texts))
-    links = links.union(_confirmed(_with_centres(pairs, links, connected_components(links)), texts))
+    links = links.union(_within_crowds(pairs, connected_components(links), texts))
 
     return connected_components(links.union(copies))
 
@@ -180,17 +180,55 @@ def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
             .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b", "of_a", "of_b"))
 
 
-def _with_centres(pairs: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
-    """Documents with a candidate in another component, each with the best-linked members of that component,
-    unless they are candidates already."""
-    apart = store(_between(pairs, groups), "apart")
-    outside = apart.select("a", F.col("of_b").alias("component")).union(apart.select("b", "of_a")).where("component is not null").distinct()
-    degrees = links.select(F.col("a").alias("id")).union(links.select("b")).groupBy("id").agg(F.count("*").alias("degree"))
-    centres = (degrees.join(groups, "id")
-               .groupBy("component", F.pmod(F.xxhash64("id"), F.lit(CENTRES)))
-               .agg(F.max_by("id", F.struct("degree", -F.col("id"))).alias("b")))
-    return (outside.join(centres, "component").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
+def _within_crowds(pairs: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between the components of each crowd: all documents outside its largest component against all others."""
+    apart = store(_between(pairs, groups).select(
+        "a", "b", F.coalesce("of_a", "a").alias("of_a"), F.coalesce("of_b", "b").alias("of_b")), "apart")
+    crowds = connected_components(apart.select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))).select(
+        F.col("id").alias("component"), F.col("component").alias("crowd"))
+    alone = apart.select(F.col("a").alias("id"), F.col("of_a").alias("component")).union(apart.select("b", "of_b")).where("id = component")
+    members = store(groups.select("id", "component").union(alone).distinct().join(crowds, "component"), "members")
+    parts = members.groupBy("crowd", "component").agg(F.count("*").alias("n"))
+    # The one pair of a crowd of two has been compared already.
+    largest = (parts.groupBy("crowd").agg(F.max_by("component", F.struct("n", -F.col("component"))).alias("largest"), F.sum("n").alias("n"))
+               .where("n > 2").select("crowd", "largest"))
+    rows = store(members.join(largest, "crowd").select("crowd", "component", F.col("id").alias("doc_id"), (F.col("component") != F.col("largest")).alias("outside"))
+                 .join(texts, "doc_id"), "crowds")
+
+    size = F.octet_length("text")
+    blocks = lambda of: F.ceil(F.sum(of) / BLOCK_BYTES).cast("int")
+    dealt = rows.join(rows.groupBy("crowd").agg(blocks(size).alias("all"), blocks(F.when(F.col("outside"), size)).alias("out")), "crowd")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    left = dealt.where("outside").select("crowd", own("out").alias("left"), every("all").alias("right"), F.lit(True).alias("asks"), "doc_id", "component", "text")
+    right = dealt.select("crowd", every("out").alias("left"), own("all").alias("right"), F.lit(False).alias("asks"), "doc_id", "component", "text")
+    return store(left.union(right).groupBy("crowd", "left", "right").applyInArrow(_block_links, "a long, b long"), "crowd-links")
+
+
+def _block_links(block: pa.Table) -> pa.Table:
+    """For each document that asks, one similar document of every other component among those that do not."""
+    asks = block["asks"].to_numpy()
+    ids, components, sets = [], [], []
+    for part in (block.filter(pa.array(asks)), block.filter(pa.array(~asks))):
+        ids.append(part["doc_id"].to_numpy())
+        components.append(part["component"].to_numpy())
+        sets.append([s for _, texts in text_slices(part["text"]) for s in Words(texts, lower=True).shingle_sets(SHINGLE_WORDS)])
+    found = []
+    if sets[0] and sets[1]:
+        known, numbers = np.unique(np.concatenate(sets[1]), return_inverse=True)
+        sizes = np.array([len(s) for s in sets[1]])
+        starts = np.cumsum(sizes) - sizes
+        held = np.zeros(len(known), dtype=bool)
+        for doc, component, shingles in zip(ids[0], components[0], sets[0]):
+            at = np.searchsorted(known, shingles)
+            at = at[known[np.minimum(at, len(known) - 1)] == shingles]
+            held[at] = True
+            both = np.add.reduceat(held[numbers], starts, dtype=np.int64)
+            held[at] = False
+            alike = np.flatnonzero((100 * both >= MIN_PERCENT * (len(shingles) + sizes - both)) & (components[1] != component))
+            _, first = np.unique(components[1][alike], return_index=True)
+            found += [(doc, other) for other in ids[1][alike[first]]]
+    return pa.table({"a": pa.array([a for a, _ in found], type=pa.int64()), "b": pa.array([b for _, b in found], type=pa.int64())})
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:

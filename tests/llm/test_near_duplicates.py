@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 from greenledger.llm.components import connected_components
 from greenledger.llm.near_duplicates import near_duplicates
 
@@ -55,6 +57,25 @@ def test_crowd_that_is_almost_similar_enough(spark):
     assert [got[i] for i in range(len(texts))] == [group for _, group, _ in by_hand(texts)]
 
 
+def test_large_crowd(spark):
+    rng = np.random.default_rng(4)
+    n, texts, kept = 2500, [], np.ones((2500, 396), dtype=np.float32)  # kept: shingles left of the common text
+    for i in range(n):
+        words = [f"w{j}" for j in range(400)]
+        for at in rng.choice(400, rng.binomial(400, 0.02), replace=False):
+            words[at] = f"x{i}y{at}"
+            kept[i, max(0, at - 4) : at + 1] = 0
+        texts.append(" ".join(words))
+    both = kept @ kept.T
+    alike = (100 * both >= 75 * (2 * 396 - both)) | np.eye(n, dtype=bool)
+    group = np.arange(n)
+    while (least := np.where(alike, group, n).min(axis=1)).tolist() != group.tolist():
+        group = least
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert [got[i] for i in range(n)] == group.tolist()
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b c"), (4, "a b c"), (7, "A b  c"), (7, "A b  c"), (9, None)]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()

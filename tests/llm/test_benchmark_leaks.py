@@ -27,6 +27,15 @@ def test_copies_and_new_parameters(spark):
     assert got.get((8, 1), 0) < 1
 
 
+def test_short_items_and_items_full_of_values(spark):
+    names = "On May 3 1999 Ann Lee met Bob Ray in Rome and Kim Poe in Oslo"
+    items = [(1, "What is the capital of France?"), (2, names)]
+    docs = [(1, "He asked: what is the capital of France? Nobody knew.", "", 0), (2, f"It is said. {names}.", "", 0),
+            (3, "The capital of France is large.", "", 0), (4, "On Jun 4 2001 Joe Fox met Tim Orr in Bonn and Pia Koh in Kyiv", "", 0)]
+    got = found(spark, docs, items)
+    assert got[1, 1] == got[2, 2] == 1.0 and {d for d, _ in got} == {1, 2}
+
+
 def test_empty_tables(spark):
     assert found(spark, [], [(1, QUESTION)]) == {}
     assert found(spark, [(1, QUESTION, "", 0)], []) == {}

@@ -36,6 +36,11 @@ def test_short_items_and_items_full_of_values(spark):
     assert got[1, 1] == got[2, 2] == 1.0 and {d for d, _ in got} == {1, 2}
 
 
+def test_verbatim_copies_in_any_case(spark):
+    docs = [(i, text, "", 0) for i, text in enumerate([QUESTION.upper(), QUESTION.title(), QUESTION.lower()])]
+    assert found(spark, docs, [(1, QUESTION)]) == {(i, 1): 1.0 for i in range(3)}
+
+
 def test_empty_tables(spark):
     assert found(spark, [], [(1, QUESTION)]) == {}
     assert found(spark, [(1, QUESTION, "", 0)], []) == {}

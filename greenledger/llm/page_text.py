@@ -27,6 +27,8 @@ BLOCKS = set("""
 DROPPED = set("""
     head title script style noscript template nav footer aside form button select textarea svg iframe object dialog menu
 """.split())
+#: Elements that can stand in a page's head; any other one ends it, as its end tag may be left out.
+HEAD_PARTS = set("base basefont bgsound link meta noscript script style template title".split())
 #: Words of a class, id or role that mark what is not main text.
 DROPPED_NAMES = set("""
     ad ads advert adverts advertisement advertising sponsor sponsored promo banner menu nav navbar navigation
@@ -64,6 +66,8 @@ class _Lines(HTMLParser):
         if tag in BLOCKS:
             self.end_line()
             self._close("p")  # a paragraph ends where the next block begins
+        if tag == "body" or self._open and self._open[-1][0] == "head" and tag not in HEAD_PARTS:
+            self._close("head")
         self._tags += 1
         if tag == "br":
             self._parts.append(" ")
@@ -96,6 +100,8 @@ class _Lines(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self._open and self._open[-1][0] == "head" and data.strip():
+            self._close("head")
         dropped, _, _, in_link = self._state()
         if not dropped:
             self._parts.append(data)

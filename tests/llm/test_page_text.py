@@ -20,6 +20,13 @@ def test_picks_text_regions_without_an_article():
     assert main_text(page) == f"{LONG}\n{LONG} Yes.\nEnd."
 
 
+def test_head_without_an_end_tag():
+    head = "<html><head><meta charset=utf-8><title>T</title><noscript><img src=x></noscript><style>p{}</style>"
+    for start in ("<body>", "", "<body><article>"):
+        assert main_text(f"{head}{start}<p>{LONG}</p>") == LONG
+    assert main_text(f"{head}{LONG}") == LONG
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain words"), (3, "plain words"), (None, "<p>x</b></i><"), (4, "<p>" + "word " * 50000)]
     got = extract_text(spark.createDataFrame(rows, "page_id long, html string")).collect()

@@ -4,7 +4,8 @@ The parser's events cut a page into lines, one per block element. Lines inside e
 tag, role or class no content are dropped. Each other line has a ratio of its text outside links to its
 tags; the ratios are smoothed with a Gaussian over neighbouring lines. Lines are then judged by region, the
 article or the box that holds them: a region whose best smoothed ratio reaches the page's threshold is
-content and keeps all its lines, the short ones too, unless most of its text is links.
+content and keeps all its lines, the short ones too, unless most of its text is links. On a page without an
+article, the smallest box around all content is one region, of which only boxes full of links are left out.
 """
 
 from __future__ import annotations
@@ -49,7 +50,8 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[int, str, int, int]] = []
         self._open: list[tuple[str, bool, int, bool, bool]] = []  # tag, dropped, region, in an article, in a link
-        self._regions = 0
+        self.parents = [0]  # the region around each region; regions are numbered in page order
+        self.has_article = False
         self._parts: list[str] = []
         self._plain = self._tags = 0
 
@@ -81,8 +83,9 @@ class _Lines(HTMLParser):
                    or tag not in ARTICLES | {"body", "html"} and bool(names & DROPPED_NAMES)
                    or not in_article and bool((names | {tag}) & PAGE_HEADS))
         if tag in BOXES and not in_article:
-            self._regions += 1
-            region = self._regions
+            self.parents.append(region)
+            region = len(self.parents) - 1
+            self.has_article |= tag in ARTICLES and not dropped
         self._open.append((tag, dropped, region, in_article or tag in ARTICLES, in_link or tag == "a"))
 
     def handle_endtag(self, tag: str) -> None:
@@ -125,9 +128,24 @@ def main_text(html: str | None) -> str:
     for region, text, outside, _ in parser.lines:
         prose[region] += 2 * outside - len(text)
     content = {r for r, s in zip(regions, smooth) if s >= threshold and prose[r] >= 0}
+    if content and not parser.has_article:
+        content = {r for r in _around(content, parser.parents) if prose.get(r, -1) >= 0}
     return "\n".join(t for r, t in zip(regions, texts) if r in content)
 
 
+def _around(content: set[int], parents: list[int]) -> set[int]:
+    """The smallest region that holds all of `content`, with all regions inside it."""
+    held = [int(r in content) for r in range(len(parents))]
+    for region in range(len(parents) - 1, 0, -1):
+        held[parents[region]] += held[region]
+    whole = max(r for r, n in enumerate(held) if n == len(content))
+    inside = {whole}
+    for region in range(whole + 1, len(parents)):
+        if parents[region] in inside:
+            inside.add(region)
+    return inside
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """`pages` (with an `html`) with `text`, the main text, instead of html; a null page gives an empty text.
 

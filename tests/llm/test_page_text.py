@@ -20,6 +20,15 @@ def test_picks_text_regions_without_an_article():
     assert main_text(page) == f"{LONG}\n{LONG} Yes.\nEnd."
 
 
+def test_keeps_short_boxes_beside_long_ones():
+    texts = [f"{i} {LONG * 7}" for i in range(10)] + ["A short closing remark.", "Written by the river.", "The end of the story."]
+    links = "".join(f"<div><a href='/{i}'>Link {i}</a></div>" for i in range(8))
+    boxes = "".join(f"<div><p>{t}</p></div>" for t in texts)
+    assert main_text(f"<body><div>{links}</div><div>{boxes}</div><div>{links}</div></body>") == "\n".join(texts)
+    cells = "<table><tr><td>Year</td><td>Level</td></tr><tr><td>1990</td><td>3 m</td></tr></table>"
+    assert main_text(f"<body><div>{links}</div><div>{boxes}{cells}</div></body>") == "\n".join([*texts, "Year", "Level", "1990", "3 m"])
+
+
 def test_head_without_an_end_tag():
     head = "<html><head><meta charset=utf-8><title>T</title><noscript><img src=x></noscript><style>p{}</style>"
     for start in ("<body>", "", "<body><article>"):

@@ -8,6 +8,7 @@ a lost executor costs at most the stage that runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from greenledger.llm.benchmark_leaks import find_benchmark_items
 from greenledger.llm.mixing import mix_sources
@@ -43,7 +44,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that the mix takes, with the number of copies of each."""
-    return docs.join(mix_sources(docs).where("copies > 0").select("doc_id", "copies"), "doc_id")
+    # Rows may repeat a doc_id or have none, so each gets a key of its own, stored so that it stays the same.
+    keyed = store(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
+    taken = mix_sources(keyed, carry=("_row",)).where("copies > 0").select("_row", "copies")
+    return keyed.join(taken, "_row").select("doc_id", *(c for c in docs.columns if c != "doc_id"), "copies")
 
 
 STAGES = [

@@ -25,7 +25,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES,
-                seed: int = 0) -> DataFrame:
+                seed: int = 0, carry: tuple[str, ...] = ()) -> DataFrame:
     """Choose copies of the documents of `docs` (doc_id, source, text) so that sources reach their targets.
 
     Sources in code point order, a null source last, weigh `weights` in turn and share the words of all
@@ -34,19 +34,20 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies:
 
     Returns doc_id, size (words; 0 for a null or empty text, which is never taken), source_size, target (both
     of the source), copies and taken (copies x size), one row per input row. The same input and seed give the
-    same copies. Rows with the same doc_id are documents of their own. Other columns are ignored.
+    same copies. Rows with the same doc_id are documents of their own. The columns named in `carry` pass through,
+    for example a key of the rows; others are ignored.
     """
     sized = store(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0))
-                              .cast("long").alias("size")), "sizes")
+                              .cast("long").alias("size"), *carry), "sizes")
     targets = store(source_targets(sized, weights, max_copies), "targets")
     rate = F.least(F.lit(float(max_copies)), F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
     planned = (sized.join(targets, sized["source"].eqNullSafe(targets["source"]), "left")
-               .select("doc_id", "size", "source_size", "target", "rank", F.floor(rate).alias("whole"),
+               .select("doc_id", "size", "source_size", "target", "rank", *carry, F.floor(rate).alias("whole"),
                        (rate - F.floor(rate)).alias("part"), "n_docs"))
-    decided = "doc_id", "size", "source_size", "target", "whole"
+    decided = "doc_id", "size", "source_size", "target", "whole", *carry
     surely = planned.where("part = 0 or size = 0").select(*decided, F.lit(0).alias("more"))
     return (surely.union(_rounded(planned.where("part > 0 and size > 0"), decided, seed))
-            .select("doc_id", "size", "source_size", "target", (F.col("whole") + F.col("more")).alias("copies"))
+            .select("doc_id", "size", "source_size", "target", (F.col("whole") + F.col("more")).alias("copies"), *carry)
             .withColumn("taken", F.col("copies") * F.col("size")))
 
 

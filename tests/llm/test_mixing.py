@@ -2,6 +2,7 @@
 
 import random
 
+from corpus_pipeline import mix_by_source
 from greenledger.llm.mixing import mix_sources
 
 
@@ -57,3 +58,11 @@ def test_empty_table_and_repeated_rows(spark):
     assert mix_sources(spark.createDataFrame([], schema)).count() == 0
     got = mix_sources(spark.createDataFrame([(1, "a", "x y"), (1, "a", "x y"), (None, None, None)], schema)).collect()
     assert sorted((r.doc_id or 0, r.size, r.taken) for r in got) == [(0, 0, 0), (1, 2, 2), (1, 2, 2)]
+
+
+def test_mixed_documents_without_or_with_repeated_ids(spark):
+    rows = [(None, "a", f"x y {i}") for i in range(5)] + [(1, "a", f"u v {i}") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = mix_by_source(spark, docs, "")
+    assert got.columns == ["doc_id", "source", "text", "copies"]
+    assert sorted((r.text, r.copies) for r in got.collect()) == sorted((text, 1) for _, _, text in rows)

@@ -34,8 +34,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies:
 
     Returns doc_id, size (words; 0 for a null or empty text, which is never taken), source_size, target (both
     of the source), copies and taken (copies x size), one row per input row. The same input and seed give the
-    same copies. Rows with the same doc_id are documents of their own. The columns named in `carry` pass through,
-    for example a key of the rows; others are ignored.
+    same copies. Rows with the same doc_id are documents of their own. The columns named in `carry` pass through;
+    where many rows share a doc_id or have none, a key of the rows among them spreads the work. Others are ignored.
     """
     sized = store(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0))
                               .cast("long").alias("size"), *carry), "sizes")
@@ -76,8 +76,9 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...], max_copies: int)
 def _rounded(parts: DataFrame, decided: tuple[str, ...], seed: int) -> DataFrame:
     """Round the fraction `part` of every row to 0 or 1 more copies."""
     chance = lambda *key: F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(1 << 53)) / float(1 << 53)
+    carry = [c for c in parts.columns if c in decided[5:]]  # tells rows apart that share a doc_id or have none
     most = parts.agg(F.max("n_docs")).first()[0] or 0
-    rows = parts.select("rank", F.floor(chance(F.lit("group"), "doc_id") * F.ceil(F.col("n_docs") / GROUP)).alias("group"),
+    rows = parts.select("rank", F.floor(chance(F.lit("group"), "doc_id", *carry) * F.ceil(F.col("n_docs") / GROUP)).alias("group"),
                         F.struct(*decided, (F.col("part") * F.col("size")).alias("mass")).alias("doc"))
     groups, out = -(-most // GROUP), []
     for level in range(64):

@@ -3,15 +3,14 @@
 Every document has one signature of its distinct word shingles. Each tree of the forest sorts all
 signatures from another position on. Similar documents share long signature prefixes and so stand
 next to each other, and where many documents share a prefix the order looks deeper by itself: no
-depth or bucket size is set. Neighbours whose signatures agree well enough are candidates, and only
-pairs whose full shingle sets meet the threshold become links.
+depth or bucket size is set. Neighbours whose signatures agree well enough are candidates.
 
-Documents with equal shingle sets stand in for each other, so thousands of copies cost one
-signature. Pairs inside a component that is already linked cannot change it and are not compared.
+Documents that candidates tie together, directly or over others, form a crowd. Inside its crowd every document is
+compared with every other one on full shingle sets, so a partner that stands far away in every tree is found too.
+Sets are sent as their difference from the set of the crowd's first document, which is small where many documents
+are almost the same, and crowds of any size are dealt out in blocks of bounded size.
 
-Where many documents are almost similar enough, the few true partners of a document may stand far from it in
-every tree. Components that candidates tie together form a crowd. In each crowd, every document outside the largest
-component is therefore compared with all others on full shingle sets, in blocks that are spread over the tasks.
+Documents with equal shingle sets stand in for each other, so thousands of copies cost one signature.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from greenledger.llm.components import connected_components
+from greenledger.llm.components import connected_components, stars
 from greenledger.llm.words import Words, mix, text_slices
 from greenledger.session import store
 
@@ -37,10 +36,13 @@ MIN_AGREEING = 34
 #: Trees, and signature values by which each tree sorts.
 TREES = 12
 DEPTH = 8
-#: How far apart in a tree's order candidates may stand.
+#: How far apart in a tree's order candidates may stand. They only have to tie crowds together.
 REACH = 4
-#: Text bytes of a crowd that one task compares with as many others.
-BLOCK_BYTES = 1 << 21
+#: What a part of a crowd may hold: bytes of text, where each document counts for ROW_BYTES more. Two parts meet in a task.
+PART_BYTES = 8 << 20
+ROW_BYTES = 8 << 10
+#: Shingles that more documents of a task share are counted by a matrix product, others one by one.
+OFTEN = 32
 
 _SEEDS = mix(np.arange(1, 2 * SIGNATURE + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, SIGNATURE, 1)
 
@@ -52,22 +54,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     and is linked with nothing. Groups are connected components: a chain of links makes one group.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id of the group) and kept (whether this is
-    that document), one row per input row. Rows with the same doc_id count as one document with several
-    texts. Rows without a doc_id are linked with nothing and kept. Other columns are ignored.
+    that document), one row per input row. A doc_id should name one row: different texts that share one count as
+    versions of one document and may end in one group. Rows without a doc_id are linked with nothing and kept. Other
+    columns are ignored.
     """
-    signed = _signed(docs)
-    groups = _groups(signed, docs)
-    return (signed.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True))))
+    return _grouped(_signed(docs), docs).withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)))
 
 
 def linked_texts(texts: DataFrame) -> DataFrame:
-    """The groups of `near_duplicates` as (id, component), one row per doc_id that is linked with another one.
+    """The groups of `near_duplicates` as (id, component), one row per doc_id that is not the first of its group.
 
     For tables that repeat rows many times: a doc_id must have the same text wherever it occurs.
     """
-    return _groups(_signed(texts), texts.dropDuplicates(["doc_id"]))
+    return (_grouped(_signed(texts), texts.dropDuplicates(["doc_id"])).where("component_id != doc_id")
+            .groupBy(F.col("doc_id").alias("id")).agg(F.min("component_id").alias("component")))
 
 
 def _signed(docs: DataFrame) -> DataFrame:
@@ -75,26 +75,15 @@ def _signed(docs: DataFrame) -> DataFrame:
         _signatures, "doc_id long, n_shingles long, key binary, signature binary, sketch binary"), "signatures")
 
 
-def _groups(signed: DataFrame, docs: DataFrame) -> DataFrame:
-    """The component of every doc_id that has links."""
-    usable = signed.where("n_shingles > 0 and doc_id is not null")
-    sets = store(usable.groupBy("key").agg(
+def _grouped(signed: DataFrame, docs: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id of every signed row; `docs` holds the text of every doc_id."""
+    has_set = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    sets = store(signed.where(has_set).groupBy("key").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch")), "sets")
-    copies = usable.select("key", "doc_id").join(sets.select("key", "id"), "key").where("doc_id != id").select(
-        F.col("doc_id").alias("a"), F.col("id").alias("b"))
-
-    pairs = store(_candidates(sets), "pairs")
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    # The wanted ids grow with the documents, so they are never broadcast.
-    texts = store(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi"), "texts")
-
-    # One partner per document first, then the pairs that still lie between two components.
-    partner = F.max_by("a", F.struct(F.col("agreeing"), -F.col("a")))
-    links = _confirmed(pairs.groupBy("b").agg(partner.alias("a")).select("a", "b"), texts)
-    links = links.union(_confirmed(_between(pairs, connected_components(links)).select("a", "b"), texts))
-    links = links.union(_within_crowds(pairs, connected_components(links), texts))
-
-    return connected_components(links.union(copies))
+    components = connected_components(_links(connected_components(_candidates(sets)), docs))
+    groups = sets.join(components, "id", "left").select("key", F.coalesce("component", "id").alias("component"))
+    return (signed.select("doc_id", "n_shingles", F.when(has_set, F.col("key")).alias("key")).join(groups, "key", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,20 +117,18 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
-    """Pairs (a < b) that stand close in some tree, with the number of agreeing signature values."""
+    """Pairs (a, b) that tie together all documents that stand close in some tree and look similar."""
     step = SIGNATURE // TREES * 4
     parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["tree", "path", "id"]
     trees = (sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
              .select("tree", F.expr(f"substring(concat(signature, signature), 1 + {step} * tree, {4 * DEPTH})").alias("path"),
                      "id", "n", "sketch"))
-    near = trees.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(
-        _neighbours, "a long, b long, agreeing int")
-    return near.groupBy("a", "b").agg(F.max("agreeing").alias("agreeing"))
+    return trees.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(_neighbours, "a long, b long")
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Close rows of a sorted tree that share the first value of their path and look similar.
+    """Links between close rows of a sorted tree that share the first value of their path and look similar.
 
     The end of a partition also ends the search, which hides a pair only if it happens in every tree.
     """
@@ -154,18 +141,16 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, ids, n = (table[c].to_numpy() for c in ("tree", "id", "n"))
         path = _matrix(table["path"], np.uint32)[:, 0]
         sketch = _matrix(table["sketch"], np.uint8)
+        found = []
         for apart in range(1, REACH + 1):
             left = np.arange(max(0, old - apart), len(table) - apart)
             right = left + apart
-            left, right = (x[(tree[left] == tree[right]) & (path[left] == path[right]) & (ids[left] != ids[right])
-                             & (100 * np.minimum(n[left], n[right]) >= MIN_PERCENT * np.maximum(n[left], n[right]))]
-                           for x in (left, right))
-            agreeing = (sketch[left] == sketch[right]).sum(axis=1)
-            alike = agreeing >= MIN_AGREEING
-            ends = np.stack([ids[left[alike]], ids[right[alike]]])
-            yield pa.RecordBatch.from_pydict({
-                "a": pa.array(ends.min(axis=0)), "b": pa.array(ends.max(axis=0)),
-                "agreeing": pa.array(agreeing[alike].astype(np.int32))})
+            close = ((tree[left] == tree[right]) & (path[left] == path[right])
+                     & (100 * np.minimum(n[left], n[right]) >= MIN_PERCENT * np.maximum(n[left], n[right])))
+            left, right = left[close], right[close]
+            alike = (sketch[left] == sketch[right]).sum(axis=1) >= MIN_AGREEING
+            found.append(np.stack([ids[left[alike]], ids[right[alike]]]))
+        yield stars(*np.concatenate(found, axis=1))
 
 
 def _matrix(values: pa.ChunkedArray, dtype: type) -> np.ndarray:
@@ -173,76 +158,71 @@ def _matrix(values: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(x.as_buffer() for x in values), dtype=dtype).reshape(len(values), -1)
 
 
-def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose ends lie in different components, with both components, null for a document without links."""
-    of = lambda end: groups.select(F.col("id").alias(end), F.col("component").alias(f"of_{end}"))
-    return (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-            .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b", "of_a", "of_b"))
-
-
-def _within_crowds(pairs: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links between the components of each crowd: all documents outside its largest component against all others."""
-    apart = store(_between(pairs, groups).select(
-        "a", "b", F.coalesce("of_a", "a").alias("of_a"), F.coalesce("of_b", "b").alias("of_b")), "apart")
-    crowds = connected_components(apart.select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))).select(
-        F.col("id").alias("component"), F.col("component").alias("crowd"))
-    alone = apart.select(F.col("a").alias("id"), F.col("of_a").alias("component")).union(apart.select("b", "of_b")).where("id = component")
-    members = store(groups.select("id", "component").union(alone).distinct().join(crowds, "component"), "members")
-    parts = members.groupBy("crowd", "component").agg(F.count("*").alias("n"))
-    # The one pair of a crowd of two has been compared already.
-    largest = (parts.groupBy("crowd").agg(F.max_by("component", F.struct("n", -F.col("component"))).alias("largest"), F.sum("n").alias("n"))
-               .where("n > 2").select("crowd", "largest"))
-    rows = store(members.join(largest, "crowd").select("crowd", "component", F.col("id").alias("doc_id"), (F.col("component") != F.col("largest")).alias("outside"))
-                 .join(texts, "doc_id"), "crowds")
-
-    size = F.octet_length("text")
-    blocks = lambda of: F.ceil(F.sum(of) / BLOCK_BYTES).cast("int")
-    dealt = rows.join(rows.groupBy("crowd").agg(blocks(size).alias("all"), blocks(F.when(F.col("outside"), size)).alias("out")), "crowd")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
-    left = dealt.where("outside").select("crowd", own("out").alias("left"), every("all").alias("right"), F.lit(True).alias("asks"), "doc_id", "component", "text")
-    right = dealt.select("crowd", every("out").alias("left"), own("all").alias("right"), F.lit(False).alias("asks"), "doc_id", "component", "text")
-    return store(left.union(right).groupBy("crowd", "left", "right").applyInArrow(_block_links, "a long, b long"), "crowd-links")
-
-
-def _block_links(block: pa.Table) -> pa.Table:
-    """For each document that asks, one similar document of every other component among those that do not."""
-    asks = block["asks"].to_numpy()
-    ids, components, sets = [], [], []
-    for part in (block.filter(pa.array(asks)), block.filter(pa.array(~asks))):
-        ids.append(part["doc_id"].to_numpy())
-        components.append(part["component"].to_numpy())
-        sets.append([s for _, texts in text_slices(part["text"]) for s in Words(texts, lower=True).shingle_sets(SHINGLE_WORDS)])
-    found = []
-    if sets[0] and sets[1]:
-        known, numbers = np.unique(np.concatenate(sets[1]), return_inverse=True)
-        sizes = np.array([len(s) for s in sets[1]])
-        starts = np.cumsum(sizes) - sizes
-        held = np.zeros(len(known), dtype=bool)
-        for doc, component, shingles in zip(ids[0], components[0], sets[0]):
-            at = np.searchsorted(known, shingles)
-            at = at[known[np.minimum(at, len(known) - 1)] == shingles]
-            held[at] = True
-            both = np.add.reduceat(held[numbers], starts, dtype=np.int64)
-            held[at] = False
-            alike = np.flatnonzero((100 * both >= MIN_PERCENT * (len(shingles) + sizes - both)) & (components[1] != component))
-            _, first = np.unique(components[1][alike], return_index=True)
-            found += [(doc, other) for other in ids[1][alike[first]]]
-    return pa.table({"a": pa.array([a for a, _ in found], type=pa.int64()), "b": pa.array([b for _, b in found], type=pa.int64())})
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    of = lambda end: texts.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}"))
-    found = pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(_similar, "a long, b long")
-    return store(found, "confirmed")
-
-
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _links(crowds: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) that tie together the documents of each crowd (id, component) that are similar enough."""
+    # Crowds grow with the documents, so they are never broadcast.
+    texts = store(docs.select("doc_id", "text").join(
+        crowds.select(F.col("id").alias("doc_id"), F.col("component").alias("crowd")).hint("merge"), "doc_id"), "texts")
+    size = F.sum(F.octet_length("text") + ROW_BYTES)
+    first = F.max(F.when(F.col("doc_id") == F.col("crowd"), F.col("text")))
+    # Stored, so Spark knows its size and sends it to the texts while it is small.
+    heads = store(texts.groupBy("crowd").agg(F.ceil(size / PART_BYTES).cast("int").alias("parts"), first.alias("first")), "crowds")
+    sets = texts.join(heads, "crowd").mapInArrow(
+        _differences, "crowd long, id long, parts int, n long, shared long, n_first long, difference binary")
+    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: (F.col("parts") == 1) | (part != F.col("own")))
+    met = sets.withColumn("own", own).withColumn("other", F.explode(others))
+    return (met.withColumns({"left": F.least("own", "other"), "right": F.greatest("own", "other")}).drop("parts", "own", "other")
+            .groupBy("crowd", "left", "right").applyInArrow(_similar, "a long, b long"))
+
+
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shingle set as its size, what it shares with the crowd's first set, and the shingles only one of them has."""
     for batch in batches:
-        for at in range(0, len(batch), 256):
-            part = batch.slice(at, 256)
-            left, right = (Words(part[c], lower=True).shingle_sets(SHINGLE_WORDS) for c in ("text_a", "text_b"))
-            both = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right)]
-            keep = [100 * n >= MIN_PERCENT * (len(x) + len(y) - n) > 0 for n, x, y in zip(both, left, right)]
-            yield part.select(["a", "b"]).filter(pa.array(keep, type=pa.bool_()))
+        for at, texts in text_slices(batch["text"]):
+            part = batch.slice(at, len(texts))
+            firsts = part["first"].dictionary_encode()
+            of = [s for _, t in text_slices(firsts.dictionary) for s in Words(t, lower=True).shingle_sets(SHINGLE_WORDS)]
+            sets = Words(texts, lower=True).shingle_sets(SHINGLE_WORDS)
+            first = [of[i] for i in firsts.indices.to_numpy()]
+            only = [np.setxor1d(s, f, assume_unique=True) for s, f in zip(sets, first)]
+            n, n_first, apart = (np.array([len(s) for s in each], dtype=np.int64) for each in (sets, first, only))
+            yield pa.RecordBatch.from_arrays(
+                [part["crowd"], part["doc_id"], part["parts"], pa.array(n), pa.array((n + n_first - apart) // 2), pa.array(n_first),
+                 pa.array([x.tobytes() for x in only], type=pa.binary())],
+                names=["crowd", "id", "parts", "n", "shared", "n_first", "difference"])
+
+
+def _similar(rows: pa.Table) -> pa.Table:
+    """Links that tie together the similar documents of one or two parts of a crowd."""
+    n, shared, n_first, ids = (rows[c].to_numpy() for c in ("n", "shared", "n_first", "id"))
+    both = shared[:, None] + shared - n_first + _in_common([np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in rows["difference"]])
+    a, b = np.nonzero(100 * both >= MIN_PERCENT * (n[:, None] + n - both))
+    return pa.Table.from_batches([stars(ids[a], ids[b])])
+
+
+def _in_common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the sets have in common, as a square matrix; its diagonal means nothing."""
+    size = len(sets)
+    owner = np.repeat(np.arange(size), [len(s) for s in sets])
+    _, value, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.argsort(value, kind="stable")
+    owner, value = owner[order], value[order]
+    often = times[value] > OFTEN
+    rare_owner, rare = owner[~often], value[~often]
+    both = np.zeros(size * size, dtype=np.int64)
+    for apart in range(1, OFTEN):
+        same = rare[apart:] == rare[:-apart]
+        if not same.any():
+            break
+        both += np.bincount(rare_owner[:-apart][same] * size + rare_owner[apart:][same], minlength=size * size)
+    both = both.reshape(size, size)
+    both += both.T.copy()
+    column = np.cumsum(times > OFTEN) - 1
+    owner, column = owner[often], column[value[often]]
+    for at in range(0, column.max(initial=-1) + 1, 4096):
+        part = slice(*np.searchsorted(column, [at, at + 4096]))
+        held = np.zeros((size, 4096), dtype=np.float32)
+        held[owner[part], column[part] - at] = 1
+        both += (held @ held.T).astype(np.int64)
+    return both

@@ -35,7 +35,7 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 #: Rows whose labels the quality model never learns from.
-HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
+HELD_OUT = "coalesce(crc32(cast(doc_id as string)) % 5 = 0, false)"
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> QualityModel:

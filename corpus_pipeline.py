@@ -32,24 +32,32 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The first row of each group of near duplicates, and all rows that have no near duplicate."""
+    keyed = _keyed(docs)
+    more = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text")).where("not kept")
+    return keyed.join(more.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_benchmark_items(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    # Only the text decides, so its hash stands for a document, also for one without a doc_id.
+    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    leaks = find_benchmark_items(keyed.select(F.col("_text").alias("doc_id"), "text"), spark.read.parquet(table_path(tables_dir, "benchmark")))
+    return keyed.join(leaks.select(F.col("doc_id").alias("_text")).distinct(), "_text", "left_anti").select(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that the mix takes, with the number of copies of each."""
-    # Rows may repeat a doc_id or have none, so each gets a key of its own, stored so that it stays the same.
-    keyed = store(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
+    keyed = _keyed(docs)
     taken = mix_sources(keyed, carry=("_row",)).where("copies > 0").select("_row", "copies")
     return keyed.join(taken, "_row").select("doc_id", *(c for c in docs.columns if c != "doc_id"), "copies")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """`docs` with a key for each row, as rows may repeat a doc_id or have none. Stored, so that keys stay the same."""
+    return store(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
+
+
 STAGES = [
     ("quality classifier", drop_low_quality),
     ("line dedup", drop_boilerplate_lines),

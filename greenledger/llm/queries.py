@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from greenledger.llm.page_text import extract_text
 from greenledger.llm.passages import remove_repeated_passages
 from greenledger.llm.quality import QualityModel, fit_quality_model, score_quality
 from greenledger.llm.site_lines import drop_site_lines
+from greenledger.llm.token_pairs import align_tokens
 from greenledger.llm.warc import normalize_archives, read_archives, write_archives
 from greenledger.session import work_dir
 from greenledger.sources.tables import table_path
@@ -83,3 +86,12 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     archives = write_archives(_table(spark, tables_dir, "pages"), f"{folder}/streams")
     return read_archives(normalize_archives(archives, f"{folder}/records")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document, how its tokens under two vocabularies overlap and how common those pairs are in the corpus.
+
+    `tokenizers` is the folder of both vocabularies, by default the one that TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return align_tokens(_table(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenledger.llm.benchmark_leaks import find_benchmark_items
+from greenledger.llm.licences import find_licences
 from greenledger.llm.mixing import mix_sources
 from greenledger.llm.near_duplicates import near_duplicates
 from greenledger.llm.nearest import top_inner_products
@@ -95,3 +96,19 @@ def token_alignment(spark: SparkSession, tables_dir: str, tokenizers: str | None
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     return align_tokens(_table(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+
+
+#: The licence names that are reported place by place.
+MAIN_LICENCES = "mit license", "apache license", "general public license"
+
+
+def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, where the names of the main licences stand, the labels of all licences found, and the largest share of one of them."""
+    found = find_licences(_table(spark, tables_dir, "documents"))
+    main = F.filter("matches", lambda m: m["template"].isin(*MAIN_LICENCES))
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+    starts = F.transform(main, lambda m: m["start"])
+    return found.select(
+        "doc_id", "n_words", F.size(main).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(main).alias("base_labels"), labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["share"])), F.lit(0.0)).alias("score"))

@@ -45,7 +45,7 @@ from greenledger.session import checkpoint_root, work_dir
 from greenledger.sources import csv_files, raw_zone
 from greenledger.sources.tables import Feeds, read_feeds, read_table, table_stream_path
 from greenledger.streaming.incremental import incremental_sales_load as run_incremental_load
-from greenledger.streaming.live import FEEDS, current_facts, take_new_files
+from greenledger.streaming.live import FEEDS, LiveFacts
 from greenledger.streaming.monitor import monitor_waste_files, rejected_waste_report
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names)
@@ -156,7 +156,10 @@ def cleaned_waste(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reconcile_feeds_result(_reconciled(spark, tables_dir))
+    """The reconciled rows; a date that cannot be read fails the job, also on a waste row that is left out."""
+    feeds = _feeds(spark, tables_dir)
+    negative_count(feeds.waste).collect()
+    return reconcile_feeds_result(reconcile(feeds.sales, feeds.waste, feeds.energy))
 
 
 # ---- dimensions and facts ----------------------------------------------------
@@ -814,9 +817,17 @@ def feed_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def etl_from_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log of three runs: a reload from the raw zone, a load from files, and the same reload again.
+
+    The first reload fails if a sale's warehouse has no listed location; the load from files stores a location for
+    every warehouse, so the second reload can replace the facts.
+    """
     f, lake = _landed(spark, tables_dir)
-    return etl.etl_from_raw_zone(spark, lake, f.meta, work_dir(spark, "warehouse"),
-                                 raise_on_failure=False)
+    root = work_dir(spark, "warehouse")
+    etl.etl_from_raw_zone(spark, lake, f.meta, root, raise_on_failure=False)
+    etl.etl_from_files(spark, tables_dir, root)
+    etl.etl_from_raw_zone(spark, lake, f.meta, root, raise_on_failure=False)
+    return Warehouse(spark, root).visible("etl_log")
 
 
 LOAD_STAR_TABLES_SQL = STAR_PREFIX_SQL + """
@@ -935,9 +946,13 @@ def fact_restate_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staged_daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log of three runs: a staged run, a load from files that stores a location for every warehouse, and a staged run."""
     root = work_dir(spark, "staged")
-    return etl.staged_daily_run(spark, tables_dir, f"{root}/warehouse", f"{root}/run",
-                                raise_on_failure=False)
+    staged = lambda: etl.staged_daily_run(spark, tables_dir, f"{root}/warehouse", f"{root}/run", raise_on_failure=False)
+    staged()
+    etl.etl_from_files(spark, tables_dir, f"{root}/warehouse")
+    staged()
+    return Warehouse(spark, f"{root}/warehouse").visible("etl_log")
 
 
 def incremental_sales_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -975,8 +990,9 @@ FROM reconciled"""
 
 def live_corrected_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Take the landing files of all three feeds as streams; return the facts as they stand after the last."""
-    landing = {feed: table_stream_path(tables_dir, feed) for feed in FEEDS}
-    return current_facts(take_new_files(spark, landing, work_dir(spark, "live")))
+    live = LiveFacts(spark, work_dir(spark, "live"))
+    live.update({feed: table_stream_path(tables_dir, feed) for feed in FEEDS})
+    return live.facts()
 
 
 def rejected_waste_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:

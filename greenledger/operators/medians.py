@@ -24,14 +24,18 @@ def exact_middle_values(df: DataFrame, keys: list[str], value: str, times: str |
     """Per group: n (non-null values) and the lower and upper middle values.
 
     ``value`` must be a long column. Groups without any non-null value are
-    not returned. ``times`` names a column saying how often a row counts. For odd n both middle values are the same element. The
-    widest value range of a group is measured first, so that only digits that
-    can be non-zero are visited.
+    not returned. ``times`` names a column saying how often a row counts; such a
+    table is read as it is in every round, so it should be stored. For odd n both
+    middle values are the same element. The widest value range of a group is measured
+    first, so that only digits that can be non-zero are visited.
     """
-    # Distinct values with their multiplicity: bounded by the value domain,
-    # not by the row count. Stored once; every round below reads it.
-    counts = store(df.where(F.col(value).isNotNull())
-                   .groupBy(*keys, value).agg((F.sum(times) if times else F.count(F.lit(1))).alias("_c")), "value-counts")
+    known = df.where(F.col(value).isNotNull())
+    if times:
+        counts = known.select(*keys, value, F.col(times).alias("_c"))
+    else:
+        # Distinct values with their multiplicity: bounded by the value domain,
+        # not by the row count. Stored once; every round below reads it.
+        counts = store(known.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")), "value-counts")
     stats = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"), F.min(value).alias("_vmin"),
                                       F.max(value).alias("_vmax"))
     widest = stats.agg(F.max(F.col("_vmax") - F.col("_vmin"))).first()[0]

@@ -45,21 +45,32 @@ def category_medians(kept: DataFrame, approximate: bool = False, accuracy: int =
     n_values counts non-null co2_kg values (repeats included); the median is
     null when it is 0.
     """
-    known = kept.where(F.col("category").isNotNull())
     if approximate:
+        known = kept.where(F.col("category").isNotNull())
         result = approx_median_decimal(known, ["category"], "co2_kg", 4, accuracy).select(
             "category", F.col("median").alias("median_co2_kg"), F.col("n").alias("n_values"))
-    else:
-        # The one pass over the waste rows; what follows reads distinct values.
-        values = store(known.groupBy("category", "co2_kg").agg(F.count(F.lit(1)).alias("rows")), "co2-values")
-        groups = values.groupBy("category").agg(
-            F.sum(F.when(F.col("co2_kg").isNotNull(), F.col("rows")).otherwise(0)).alias("n_values"))
-        medians = exact_median_decimal(values, ["category"], "co2_kg", 4, times="rows")
-        result = groups.join(medians.select("category", F.col("median").alias("median_co2_kg")),
-                             "category", "left").select("category", "median_co2_kg", "n_values")
+        return store(result, "category-medians")
+    # The one pass over the waste rows; what follows reads distinct values.
+    return medians_of_counts(store(co2_counts(kept), "co2-values"))
+
+
+def co2_counts(kept: DataFrame) -> DataFrame:
+    """How many kept rows report each co2_kg (or none) in each known category: category, co2_kg and rows.
+
+    Counts of several sets of rows may be added up.
+    """
+    return kept.where(F.col("category").isNotNull()).groupBy("category", "co2_kg").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def medians_of_counts(counts: DataFrame) -> DataFrame:
+    """The medians of :func:`category_medians` from a stored table of :func:`co2_counts`."""
+    groups = counts.groupBy("category").agg(
+        F.sum(F.when(F.col("co2_kg").isNotNull(), F.col("rows")).otherwise(0)).alias("n_values"))
+    medians = exact_median_decimal(counts, ["category"], "co2_kg", 4, times="rows")
+    result = groups.join(medians.select("category", F.col("median").alias("median_co2_kg")), "category", "left")
     # Stored once: every plan filling CO2 reads a table whose size Spark knows, and
     # broadcasts it while it is small, so that no category gathers its waste rows.
-    return store(result, "category-medians")
+    return store(result.select("category", "median_co2_kg", "n_values"), "category-medians")
 
 
 def impute_co2(kept: DataFrame, medians: DataFrame) -> DataFrame:

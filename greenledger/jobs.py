@@ -758,12 +758,23 @@ def region_month_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.region_month_scorecard(rows_by_location(_feeds(spark, tables_dir)))
 
 
-def warehouse_sql_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A report over a freshly loaded star: facts, revenue and emissions per region and year."""
+#: Which products cause most CO2 per unit sold in each region.
+TOP_EMITTERS_SQL = """
+WITH totals AS (
+  SELECT l.region, p.product_name, SUM(f.units_sold) AS units, SUM(f.co2_kg) AS co2_kg
+  FROM fact_sustainability f JOIN dim_location l ON f.location_id = l.location_id
+  JOIN dim_product p ON f.product_id = p.product_id
+  GROUP BY l.region, p.product_name)
+SELECT region, product_name, units, co2_kg, co2_kg / units AS co2_per_unit
+FROM (SELECT *, row_number() OVER (PARTITION BY region ORDER BY co2_kg / units DESC, product_name) AS place FROM totals)
+WHERE place <= 10 ORDER BY region, place"""
+
+
+def warehouse_sql_query(spark: SparkSession, tables_dir: str, statement: str = TOP_EMITTERS_SQL) -> DataFrame:
+    """Load a star from the feeds and run a user's SQL query over its five tables."""
     root = work_dir(spark, "report")
     etl.etl_from_files(spark, tables_dir, root)
-    rows = export_rows(Warehouse(spark, root).visible_star())
-    return analytics.star_report(rows, by=["region", "year"], totals=["revenue", "co2_kg", "units_sold"])
+    return Warehouse(spark, root).query(statement)
 
 
 # ---- loads -----------------------------------------------------------------------

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from greenledger.plans.user_sql import check_query
 from greenledger.schemas import LOADED_PARTS, RESTATED_DAYS, STAR_SCHEMAS
 
 RUN_COLUMN = "run_id"
@@ -129,6 +130,20 @@ class Warehouse:
     def visible_star(self) -> dict[str, DataFrame]:
         return {table: self.visible(table) for table in STAR_SCHEMAS}
 
+    def query(self, statement: str) -> DataFrame:
+        """The result of a user's ``SELECT`` over the five star tables, as readers see them.
+
+        The statement is checked first (:func:`greenledger.plans.user_sql.check_query`) and runs in a session of its own, which
+        knows no other temporary tables or functions.
+        """
+        session = self.spark.newSession()
+        for key in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions"):
+            session.conf.set(key, self.spark.conf.get(key))
+        check_query(session, statement, {*STAR_SCHEMAS})
+        for table, rows in Warehouse(session, self.root).visible_star().items():
+            rows.createOrReplaceTempView(table)
+        return session.sql(statement)
+
     def row_counts(self) -> DataFrame:
         """table_name, rows that readers see, for the five tables."""
         parts = [self.visible(t).agg(F.count(F.lit(1)).alias("rows"))

@@ -37,14 +37,15 @@ from greenledger.operators.waste import (
     waste_anomalies as negative_waste_rows,
 )
 from greenledger.plans import etl
+from greenledger.plans.load import load_star
 from greenledger.plans.restate import load_then_restate
 from greenledger.plans.star import STAR_PREFIX_SQL, build_star, export_rows, facts_by_day, rows_by_location, success_log_row
 from greenledger.plans.warehouse import Warehouse
 from greenledger.schemas import ENERGY_FEED, SALES_FEED, WASTE_FEED
-from greenledger.session import checkpoint_root, work_dir
+from greenledger.session import checkpoint_root, store, work_dir
 from greenledger.sources import csv_files, raw_zone
 from greenledger.sources.tables import Feeds, read_feeds, read_table, table_stream_path
-from greenledger.streaming.incremental import incremental_sales_load as run_incremental_load
+from greenledger.streaming.incremental import incremental_sales_load as run_incremental_load, prepare_sides
 from greenledger.streaming.live import FEEDS, LiveFacts
 from greenledger.streaming.monitor import monitor_waste_files, rejected_waste_report
 
@@ -1006,6 +1007,22 @@ def live_corrected_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.facts()
 
 
+def star_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load each month of sales as a run of its own, then let one run stand in for all: runs that readers use, before and after."""
+    f = _feeds(spark, tables_dir)
+    root = work_dir(spark, "compaction")
+    warehouse = Warehouse(spark, f"{root}/warehouse")
+    warehouse.create()
+    waste, energy = prepare_sides(spark, f.waste, f.energy, f"{root}/sides")
+    month = F.substring("date", 1, 7)
+    for (name,) in f.sales.select(month).distinct().sort(month).collect():
+        load_star(spark, warehouse, f.with_sales(f.sales.where(month == name)), cleaned_waste=waste, typed_energy=energy, failed_count=0)
+    before = store(warehouse.runs_read(), "runs-before").select("table_name", F.col("runs").alias("runs_before"))
+    warehouse.compact("compacted")
+    after = warehouse.runs_read().withColumnRenamed("runs", "runs_after")
+    return after.join(before, "table_name").select("table_name", "rows", "runs_before", "runs_after")
+
+
 def rejected_waste_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "waste-monitor")
     monitor_waste_files(spark, table_stream_path(tables_dir, "waste_feed"), f"{root}/sink",

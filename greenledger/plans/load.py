@@ -137,13 +137,10 @@ def load_star(spark: SparkSession, warehouse: Warehouse, feeds: Feeds,
         stage("dimensions")
 
         # Facts, numbered after the visible facts (or from 1 for a replace).
-        start = 0
-        if options.mode != "replace":
-            start = warehouse.visible("fact_sustainability").agg(
-                F.coalesce(F.max("fact_id"), F.lit(0))).first()[0]
+        start = 0 if options.mode == "replace" else warehouse.highest_fact_id()
         facts = with_dense_ids(fact_columns(reconciled, all_dims["dim_date"], run_time),
                                "fact_id", start)
-        warehouse.write_run("fact_sustainability", run_id, facts)
+        processed = warehouse.write_facts(run_id, facts)
         if options.mode == "restate":
             restated = reconciled.select(F.col("sale_date").alias("full_date")).distinct().join(
                 F.broadcast(all_dims["dim_date"].select("full_date", "date_id")), "full_date")
@@ -168,7 +165,6 @@ def load_star(spark: SparkSession, warehouse: Warehouse, feeds: Feeds,
                 F.lit(options.mode).alias("mode"))
             warehouse.append_log(run_id, rows)
         else:
-            processed = written.count()
             warehouse.append_log(run_id, _log_row(
                 spark, _next_log_id(warehouse), run_time, options, processed, failed, "SUCCESS",
                 options.message.format(n=processed)))

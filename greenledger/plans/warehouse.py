@@ -9,6 +9,9 @@ its dimension rows and facts into its own run partitions and appends its
 * facts of successful runs from the latest successful ``replace`` run on,
   except facts of days that a later successful ``restate`` run replaced.
 
+Many small runs make reading slow, so :meth:`Warehouse.compact` writes what readers see as one run that
+stands in for all before it. Nothing is deleted, and readers change over when its one-row record is there.
+
 So a run that is in progress, crashed or failed is invisible, a retried run
 simply overwrites its own partitions, and a ``replace`` load empties the fact
 table for readers without deleting anything before it has succeeded. This
@@ -19,19 +22,22 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from greenledger.plans.user_sql import check_query
-from greenledger.schemas import LOADED_PARTS, RESTATED_DAYS, STAR_SCHEMAS
+from greenledger.schemas import COMPACTED_RUNS, LOADED_PARTS, RESTATED_DAYS, RUN_FIGURES, STAR_SCHEMAS
 
 RUN_COLUMN = "run_id"
 RESTATED = "restated_days"
 LOADED = "loaded_parts"
+FIGURES = "run_figures"
+COMPACTED = "compacted_runs"
 
 # Tables beside the star that describe its runs.
-RUN_TABLES = {RESTATED: RESTATED_DAYS, LOADED: LOADED_PARTS}
+RUN_TABLES = {RESTATED: RESTATED_DAYS, LOADED: LOADED_PARTS, FIGURES: RUN_FIGURES, COMPACTED: COMPACTED_RUNS}
+DATA_TABLES = [table for table in STAR_SCHEMAS if table != "etl_log"]
 
 
 def _with_run(schema: T.StructType) -> T.StructType:
@@ -91,14 +97,26 @@ class Warehouse:
         """The SUCCESS log rows of a run (empty when it has not succeeded)."""
         return self.log().where((F.col(RUN_COLUMN) == run_id) & (F.col("status") == "SUCCESS"))
 
-    def visible_runs(self, table: str) -> list[str]:
-        """Run ids whose rows of ``table`` readers see (one per load: a short list)."""
+    def _readable_runs(self, table: str) -> DataFrame:
+        """run_id, log_id and mode of the runs whose rows of ``table`` readers see, one row each.
+
+        A compacted run stands in the place of the last run that it holds. There is one row per load since then.
+        """
         runs = self.successful_runs()
+        compacted = self.stored(COMPACTED).select(RUN_COLUMN, F.col("through_log_id").alias("log_id"), F.lit("append").alias("mode"))
+        last = compacted.agg(F.max("log_id")).first()[0] or 0
+        first = 0
         if table == "fact_sustainability":
-            last_replace = (runs.where(F.col("mode") == "replace")
-                            .agg(F.coalesce(F.max("log_id"), F.lit(0)))).scalar()
-            runs = runs.where(F.col("log_id") >= last_replace)
-        return [r[RUN_COLUMN] for r in runs.select(RUN_COLUMN).collect()]
+            first = runs.where(F.col("mode") == "replace").agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
+        if first > last:  # a later reload hides the compacted facts as well
+            return runs.where(F.col("log_id") >= first)
+        # Of two compactions of the same runs, one is read.
+        kept = compacted.where(F.col("log_id") == last).groupBy("log_id", "mode").agg(F.min(RUN_COLUMN).alias(RUN_COLUMN))
+        return runs.where((F.col("log_id") > last) & (F.col("log_id") >= first)).unionByName(kept)
+
+    def visible_runs(self, table: str) -> list[str]:
+        """Run ids whose rows of ``table`` readers see (one per load since the last compaction: a short list)."""
+        return [r[RUN_COLUMN] for r in self._readable_runs(table).select(RUN_COLUMN).collect()]
 
     def visible(self, table: str) -> DataFrame:
         """What readers see of a table (see module docstring).
@@ -107,26 +125,69 @@ class Warehouse:
         """
         if table == "etl_log":
             return self.log().drop(RUN_COLUMN)
+        return self._visible_by_run(table).drop(RUN_COLUMN)
+
+    def _visible_by_run(self, table: str) -> DataFrame:
         runs = self.visible_runs(table)
         rows = self.stored(table).where(F.col(RUN_COLUMN).isin(runs))
-        if table == "fact_sustainability":
-            rows = self._without_restated_days(rows, runs)
-        return rows.drop(RUN_COLUMN)
+        return self._without_restated_days(rows, runs) if table == "fact_sustainability" else rows
 
     def _without_restated_days(self, facts: DataFrame, runs: list[str]) -> DataFrame:
         """Drop facts of days that a later successful restating run replaced."""
-        order = self.successful_runs().select(RUN_COLUMN, "log_id", "mode")
+        order = self._readable_runs("fact_sustainability")
         restating = order.where(F.col("mode") == "restate")
-        if not restating.limit(1).count():
+        if restating.isEmpty():
             return facts
-        # One row per (restating run, day): bounded by runs x calendar days.
-        replaced = (self.stored(RESTATED).where(F.col(RUN_COLUMN).isin(runs))
-                    .join(restating.select(RUN_COLUMN, F.col("log_id").alias("_by")), RUN_COLUMN)
-                    .select(F.col("date_id").alias("_day"), "_by"))
+        # The last restating run per day: at most one row per calendar day.
+        replaced = (self.stored(RESTATED).where(F.col(RUN_COLUMN).isin(runs)).join(restating, RUN_COLUMN)
+                    .groupBy(F.col("date_id").alias("_day")).agg(F.max("log_id").alias("_by")))
         tagged = facts.join(F.broadcast(order.select(RUN_COLUMN, F.col("log_id").alias("_own"))), RUN_COLUMN)
         later = (tagged.date_id == replaced._day) & (replaced._by > tagged._own)
         return tagged.join(F.broadcast(replaced), later, "left_anti").drop("_own")
 
+    def highest_fact_id(self) -> int:
+        """The highest fact id that readers see, from the figures of the runs: no facts are read."""
+        figures = self.stored(FIGURES).where(F.col(RUN_COLUMN).isin(self.visible_runs("fact_sustainability")))
+        return figures.agg(F.coalesce(F.max("highest_fact_id"), F.lit(0))).first()[0]
+
+    def write_facts(self, run_id: str, facts: DataFrame) -> int:
+        """Write one run's facts and, counted on the way, its figures; returns the number of facts."""
+        seen = Observation()
+        self.write_run("fact_sustainability", run_id, facts.observe(
+            seen, F.count(F.lit(1)).alias("facts"), F.coalesce(F.max("fact_id"), F.lit(0)).alias("highest_fact_id")))
+        figures = self.spark.createDataFrame([(seen.get["facts"], seen.get["highest_fact_id"])], RUN_FIGURES)
+        self.write_run(FIGURES, run_id, figures.coalesce(1))
+        return seen.get["facts"]
+
+    def compact(self, run_id: str) -> bool:
+        """Store what readers see as the one run ``run_id`` that they read instead from then on.
+
+        Readers see the same rows before, during and after. Returns False, and writes nothing, if they read one run already.
+        """
+        last = self.successful_runs().agg(F.max("log_id")).first()[0]
+        if all(len(self.visible_runs(table)) <= 1 for table in DATA_TABLES):
+            return False
+        for table in DATA_TABLES:
+            rows = self.visible(table).hint("rebalance")  # few large files in place of many small ones
+            if table == "fact_sustainability":
+                self.write_facts(run_id, rows)
+            else:
+                self.write_run(table, run_id, rows)
+        self.write_run(COMPACTED, run_id, self.spark.createDataFrame([(last,)], COMPACTED_RUNS).coalesce(1))
+        return True
+
+    def runs_read(self) -> DataFrame:
+        """table_name, rows and runs: what readers see of each data table, and the number of runs that hold these rows."""
+        return reduce(DataFrame.unionByName, [
+            self._visible_by_run(t).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(RUN_COLUMN).alias("runs"))
+            .select(F.lit(t).alias("table_name"), "rows", "runs") for t in DATA_TABLES])
+
+    def unread_runs(self) -> DataFrame:
+        """table_name and run_id of stored runs that no reader uses: failed, replaced or compacted ones."""
+        return reduce(DataFrame.unionByName, [
+            self.stored(t).where(~F.col(RUN_COLUMN).isin(self.visible_runs(t))).select(F.lit(t).alias("table_name"), RUN_COLUMN).distinct()
+            for t in DATA_TABLES])
+
     def visible_star(self) -> dict[str, DataFrame]:
         return {table: self.visible(table) for table in STAR_SCHEMAS}
 

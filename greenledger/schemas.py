@@ -125,17 +125,29 @@ STAR_SCHEMAS = {
     "etl_log": ETL_LOG,
 }
 
-# Days whose facts a restating run replaced (kept beside the star tables).
+# Tables beside the star that describe its runs.
 # Landed parts of sales files that runs have loaded, known by their content.
 LOADED_PARTS = T.StructType([
     T.StructField("src_file", T.StringType()),
     T.StructField("content", T.StringType()),
 ])
 
+# Days whose facts a restating run replaced.
 RESTATED_DAYS = T.StructType([
     T.StructField("date_id", T.IntegerType()),
 ])
 
+# What a run wrote into the fact table.
+RUN_FIGURES = T.StructType([
+    T.StructField("facts", T.LongType()),
+    T.StructField("highest_fact_id", T.LongType()),
+])
+
+# Runs that stand in for all successful runs up to a log row.
+COMPACTED_RUNS = T.StructType([
+    T.StructField("through_log_id", T.LongType()),
+])
+
 # Primary key of each star table.
 STAR_KEYS = {
     "dim_location": "location_id",

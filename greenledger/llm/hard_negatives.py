@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from greenledger.llm.vectors import exact, group_by_direction, most_in_group, usable_vectors, whole_numbers
+from greenledger.llm.vectors import exact, first_of_each, group_by_direction, most_in_group, usable_vectors, whole_numbers
 from greenledger.session import store
 
 #: Anchors that the driver and every task hold at once.
@@ -104,7 +104,7 @@ def _walked(batches: Iterator[pa.RecordBatch], anchors: AnchorGroups, wanted: Wa
                     if not len(wants):
                         break
                     new = _matching(anchors, wanted, wants, ids, labels, vectors, listed[start : start + STEP], least, k)
-                    best[group] = _first(np.concatenate([best[group], new]), k, least)
+                    best[group] = first_of_each(np.concatenate([best[group], new]), k, least)
     want, vec, score = np.concatenate([*best, np.empty((0, 3), dtype=np.int64)]).T
     most = np.where(np.isfinite(wanted.most), wanted.most, 0).astype(np.int64)
     columns = want.astype(np.int32), anchors.ids[wanted.anchor[want]], wanted.positive[want], most[want], vec, score
@@ -124,12 +124,3 @@ def _matching(anchors: AnchorGroups, wanted: Wanted, wants: np.ndarray, ids: np.
         fits &= held >= np.partition(held, -k, axis=1)[:, -k, None]
     row, column = np.nonzero(fits)
     return np.stack([wants[row], ids[listed[column]], scores[row, column].astype(np.int64)], axis=1)
-
-
-def _first(found: np.ndarray, k: int, least: np.ndarray) -> np.ndarray:
-    """The first `k` rows of everything wanted; where there are so many, the last one's score is the least that counts from now on."""
-    found = found[np.lexsort((found[:, 1], -found[:, 2], found[:, 0]))]
-    place = np.arange(len(found)) - np.searchsorted(found[:, 0], found[:, 0])
-    full = found[place == k - 1]
-    least[full[:, 0]] = full[:, 2]
-    return found[place < k]

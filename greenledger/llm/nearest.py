@@ -1,8 +1,10 @@
 """Exact search for the vectors with the highest inner products, by branch and bound over columns.
 
-Vectors become whole numbers and are laid out by dimension. Products with a block of queries are summed up
+Vectors become whole numbers and are laid out by dimension. Products with a group of similar queries are summed up
 a few dimensions at a time. After each step, what the rest can add at most is known from the lengths of the
-remaining parts, and vectors that cannot reach any query's current top are left out of the next steps.
+remaining parts, and vectors that cannot reach the current top of any query of the group are left out of its next steps.
+
+Queries are taken in blocks of a fixed size, and the vectors are read once for each block.
 """
 
 from __future__ import annotations
@@ -14,12 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SCALE = 256
-#: Queries that go to all tasks at once; with more, the vectors are read once for each such block.
+from greenledger.llm.vectors import exact, first_of_each, group_by_direction, usable_vectors, whole_numbers
+from greenledger.session import store
+
+#: Queries that the driver and every task hold at once.
 QUERY_BLOCK = 8192
 VECTORS_AT_ONCE = 2048
 STEPS = 4
 
+_RESULT = "query_id long, rank int, vec_id long, score long"
+
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """For each query, the `k` other rows of `vectors` (vec_id, embedding) with the highest inner products.
@@ -30,64 +36,67 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
 
     Returns query_id, rank (from 1), vec_id and score; a query with fewer than `k` others gets them all.
     """
-    number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    usable = vectors.where("vec_id is not null and embedding is not null").where(F.forall("embedding", number)).select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    usable = usable_vectors(vectors)
     queries = usable.where(is_query)
-    blocks = -(-queries.count() // QUERY_BLOCK) or 1
-    found = None
-    for block in range(blocks):
-        rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
-        ids, whole = rows["vec_id"].to_numpy(), _whole_numbers(rows["embedding"].combine_chunks())
-        near = usable.mapInArrow(lambda b, ids=ids, whole=whole: _search(b, ids, whole, k), "query_id long, vec_id long, score long")
-        found = near if found is None else found.union(near)
+    blocks = -(-queries.count() // QUERY_BLOCK)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    found = usable.sparkSession.createDataFrame([], _RESULT)
+    for block in range(blocks):
+        groups = QueryGroups(queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow())
+        near = usable.mapInArrow(lambda batches, groups=groups: _search(batches, groups, k), "query_id long, vec_id long, score long")
+        # Stored, so that the next block can take this one's place.
+        found = found.union(store(near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+                                  .select("query_id", "rank", "vec_id", "score"), "nearest"))
+    return found
 
 
-def _whole_numbers(vectors: pa.Array) -> np.ndarray:
-    """Vectors as rows of whole numbers, filled up with zeros to the longest."""
-    lengths = np.diff(vectors.offsets.to_numpy())
-    out = np.zeros((len(vectors), int(lengths.max(initial=0))))
-    out[np.arange(out.shape[1]) < lengths[:, None]] = np.floor(SCALE * vectors.flatten().to_numpy(zero_copy_only=False))
-    return out
+class QueryGroups:
+    """The queries of a block, grouped by direction."""
 
+    def __init__(self, rows: pa.Table) -> None:
+        self.ids, self.vectors = rows["vec_id"].to_numpy(), whole_numbers(rows["embedding"])
+        group = group_by_direction(self.vectors)[0]
+        self.rows = [np.flatnonzero(group == g) for g in range(group.max(initial=-1) + 1)]
+        self.cuts = np.linspace(0, self.vectors.shape[1], STEPS + 1).astype(int)
+        self.rests = lengths_after(self.vectors, self.cuts)
 
-def _search(batches: Iterator[pa.RecordBatch], ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+
+def lengths_after(vectors: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """For each vector, the length of what lies behind each cut."""
+    return np.stack([np.sqrt((vectors[:, cut:] ** 2).sum(axis=1)) for cut in cuts], axis=1)
+
+
+def _search(batches: Iterator[pa.RecordBatch], queries: QueryGroups, k: int) -> Iterator[pa.RecordBatch]:
     """The best `k` rows of a partition for every query."""
-    best = np.empty((0, 3), dtype=np.int64)  # query row, vec_id, score
-    least = np.full(len(ids), -np.inf)  # what a score must reach
+    best = [np.empty((0, 3), dtype=np.int64) for _ in queries.rows]  # query row, vec_id, score
+    least = np.full(len(queries.ids), -np.inf)  # what a score must reach
     for batch in batches:
         for at in range(0, len(batch), VECTORS_AT_ONCE):
             part = batch.slice(at, VECTORS_AT_ONCE)
-            row, column, score = _reaching(queries, _whole_numbers(part["embedding"]), least)
-            vec = part["vec_id"].to_numpy()[column]
-            other = vec != ids[row]
-            best = np.concatenate([best, np.stack([row, vec, score], axis=1)[other]])
-            best = best[np.lexsort((best[:, 1], -best[:, 2], best[:, 0]))]
-            first = np.searchsorted(best[:, 0], best[:, 0])
-            best = best[np.arange(len(best)) - first < k]
-            full = np.flatnonzero(np.arange(len(best)) - np.searchsorted(best[:, 0], best[:, 0]) == k - 1)
-            least[best[full, 0]] = best[full, 2]
-    yield pa.RecordBatch.from_pydict({"query_id": pa.array(ids[best[:, 0]], type=pa.int64()), "vec_id": pa.array(best[:, 1]), "score": pa.array(best[:, 2])})
-
-
-def _reaching(queries: np.ndarray, vectors: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of a query and a vector whose inner product reaches the query's `least`: rows, columns, scores."""
-    size = min(queries.shape[1], vectors.shape[1])
-    by_dimension = np.ascontiguousarray(vectors[:, :size].T)
-    queries = queries[:, :size]
-    if np.abs(queries).max(initial=0) * np.abs(by_dimension).max(initial=0) * size >= 2**53:
-        queries, by_dimension = queries.astype(np.int64), by_dimension.astype(np.int64)  # slower, but exact
-    alive = np.arange(len(vectors))
-    sums = np.zeros((len(queries), len(vectors)), dtype=queries.dtype)
-    cuts = np.linspace(0, size, STEPS + 1).astype(int)
-    for start, end in zip(cuts[:-1], cuts[1:]):
-        sums += queries[:, start:end] @ by_dimension[start:end]
-        if end < size and np.isfinite(least).all():
-            rest = np.outer(np.sqrt((queries[:, end:].astype(float) ** 2).sum(axis=1)), np.sqrt((by_dimension[end:].astype(float) ** 2).sum(axis=0)))
-            stay = (sums + rest * (1 + 1e-9) + 1 >= least[:, None]).any(axis=0)
-            alive, sums, by_dimension = alive[stay], sums[:, stay], by_dimension[:, stay]
-    row, column = np.nonzero(sums >= least[:, None])
-    return row, alive[column], sums[row, column].astype(np.int64)
+            ids, vectors = part["vec_id"].to_numpy(), whole_numbers(part["embedding"], queries.vectors.shape[1])
+            wanted, vectors_exact = exact(queries.vectors, vectors)
+            by_dimension, rests = np.ascontiguousarray(vectors_exact.T), lengths_after(vectors, queries.cuts)
+            for group, rows in enumerate(queries.rows):
+                alive, sums = _reaching(wanted[rows], queries.rests[rows], by_dimension, rests, queries.cuts, least[rows])
+                fits = (sums >= least[rows][:, None]) & (queries.ids[rows][:, None] != ids[alive])
+                if len(alive) > k:  # the best k of each query, and ties with the last
+                    held = np.where(fits, sums, -np.inf)
+                    fits &= held >= np.partition(held, -k, axis=1)[:, -k, None]
+                row, column = np.nonzero(fits)
+                new = np.stack([rows[row], ids[alive[column]], sums[row, column].astype(np.int64)], axis=1)
+                best[group] = first_of_each(np.concatenate([best[group], new]), k, least)
+    row, vec, score = np.concatenate([*best, np.empty((0, 3), dtype=np.int64)]).T
+    yield pa.RecordBatch.from_pydict({"query_id": pa.array(queries.ids[row], type=pa.int64()), "vec_id": pa.array(vec), "score": pa.array(score)})
+
+
+def _reaching(queries: np.ndarray, query_rests: np.ndarray, by_dimension: np.ndarray, rests: np.ndarray, cuts: np.ndarray,
+              least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors that may reach the `least` of some query of a group, and their products with all of its queries."""
+    alive = np.arange(by_dimension.shape[1])
+    sums = np.zeros((len(queries), len(alive)), dtype=queries.dtype)
+    for step, (start, end) in enumerate(zip(cuts, cuts[1:]), 1):
+        sums += queries[:, start:end] @ by_dimension[start:end, alive]
+        most = sums + np.outer(query_rests[:, step], rests[alive, step]) * (1 + 1e-9) + 1
+        stay = (most >= least[:, None]).any(axis=0)
+        alive, sums = alive[stay], sums[:, stay]
+    return alive, sums

@@ -55,3 +55,15 @@ def most_in_group(vectors: np.ndarray, centre: np.ndarray, widest: float) -> np.
     lengths = np.linalg.norm(vectors, axis=1)
     angle = np.arccos(np.clip(vectors @ centre / np.where(lengths > 0, lengths, 1), -1, 1))
     return lengths * np.cos(np.maximum(0, angle - widest - 1e-7))
+
+
+def first_of_each(found: np.ndarray, k: int, least: np.ndarray) -> np.ndarray:
+    """Of rows (number, vec_id, score), the `k` with the highest scores for each number, ties by the smaller vec_id.
+
+    Where there are so many, the last one's score becomes the number's `least`: what a score must reach from now on.
+    """
+    found = found[np.lexsort((found[:, 1], -found[:, 2], found[:, 0]))]
+    place = np.arange(len(found)) - np.searchsorted(found[:, 0], found[:, 0])
+    full = found[place == k - 1]
+    least[full[:, 0]] = full[:, 2]
+    return found[place < k]

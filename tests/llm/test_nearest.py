@@ -3,8 +3,11 @@
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from greenledger.llm import nearest
 from greenledger.llm.nearest import top_inner_products
 
 
@@ -30,3 +33,20 @@ def test_few_and_no_rows(spark):
     got = top_inner_products(table([(0, [1.0]), (1, [1e9]), (2, [-3.0])]), F.col("vec_id") == 0).collect()
     assert [(r["rank"], r.vec_id, r.score) for r in got] == [(1, 1, 256 * 256 * 10**9), (2, 2, -3 * 65536)]
     assert top_inner_products(table([]), F.lit(True)).count() == 0
+
+
+def test_most_vectors_drop_out_before_the_last_step(monkeypatch):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(40, 64))
+    vectors = pa.array((centres[rng.integers(0, 40, 12000)] + 0.05 * rng.normal(size=(12000, 64))).tolist())
+    table = pa.table({"vec_id": pa.array(range(12000)), "embedding": vectors})
+    left, reaching = [], nearest._reaching
+
+    def counted(queries, query_rests, by_dimension, rests, cuts, least):
+        left.append(len(reaching(queries, query_rests, by_dimension, rests, cuts[:-1], least)[0]) / by_dimension.shape[1])
+        return reaching(queries, query_rests, by_dimension, rests, cuts, least)
+
+    monkeypatch.setattr(nearest, "_reaching", counted)
+    groups = nearest.QueryGroups(table.slice(0, 400))
+    list(nearest._search(iter(table.to_batches(max_chunksize=2048)), groups, 5))
+    assert np.mean(left[len(groups.rows):]) < 0.3

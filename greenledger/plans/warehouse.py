@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,19 +100,19 @@ class Warehouse:
     def _readable_runs(self, table: str) -> DataFrame:
         """run_id, log_id and mode of the runs whose rows of ``table`` readers see, one row each.
 
-        A compacted run stands in the place of the last run that it holds. There is one row per load since then.
+        A compacted run stands in the place of the last run that it holds. There is one row per load since then. The
+        window runs over the log, one row per run.
         """
-        runs = self.successful_runs()
-        compacted = self.stored(COMPACTED).select(RUN_COLUMN, F.col("through_log_id").alias("log_id"), F.lit("append").alias("mode"))
-        last = compacted.agg(F.max("log_id")).first()[0] or 0
-        first = 0
-        if table == "fact_sustainability":
-            first = runs.where(F.col("mode") == "replace").agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
-        if first > last:  # a later reload hides the compacted facts as well
-            return runs.where(F.col("log_id") >= first)
-        # Of two compactions of the same runs, one is read.
-        kept = compacted.where(F.col("log_id") == last).groupBy("log_id", "mode").agg(F.min(RUN_COLUMN).alias(RUN_COLUMN))
-        return runs.where((F.col("log_id") > last) & (F.col("log_id") >= first)).unionByName(kept)
+        columns = [RUN_COLUMN, "log_id", "mode", "holds_others"]
+        runs = self.successful_runs().withColumn("holds_others", F.lit(False)).select(*columns).union(
+            self.stored(COMPACTED).select(RUN_COLUMN, "through_log_id", F.lit("append"), F.lit(True)))
+        latest = lambda rows: F.coalesce(F.max(F.when(rows, F.col("log_id"))).over(Window.partitionBy()), F.lit(0))
+        reload = latest(F.col("mode") == "replace") if table == "fact_sustainability" else F.lit(0)
+        runs = runs.withColumns({"compacted": latest(F.col("holds_others")), "reload": reload})
+        # A reload after the last compaction hides the compacted facts as well.
+        read = F.when(F.col("holds_others"), (F.col("log_id") == F.col("compacted")) & (F.col("reload") <= F.col("compacted"))).otherwise(
+            F.col("log_id") > F.greatest(F.col("compacted"), F.col("reload") - 1))
+        return runs.where(read).select(RUN_COLUMN, "log_id", "mode")
 
     def visible_runs(self, table: str) -> list[str]:
         """Run ids whose rows of ``table`` readers see (one per load since the last compaction: a short list)."""

@@ -1,11 +1,14 @@
 """Main text of web pages, from parser events and smoothed text-to-tag ratios.
 
-The parser's events cut a page into lines, one per block element. Lines inside elements that are by their
-tag, role or class no content are dropped. Each other line has a ratio of its text outside links to its
-tags; the ratios are smoothed with a Gaussian over neighbouring lines. Lines are then judged by region, the
-article or the box that holds them: a region whose best smoothed ratio reaches the page's threshold is
-content and keeps all its lines, the short ones too, unless most of its text is links. On a page without an
-article, the smallest box around all content is one region, of which only boxes full of links are left out.
+The parser's events cut a whole page into lines, one per block element, menus and footers included. Each line
+has a ratio of its text outside links to its tags, smoothed with a Gaussian over neighbouring lines. Lines that
+reach the page's threshold are content, and the region with most text on such lines is where the main text is.
+A region is an article, a box, or a block that its tag, class, id or role marks as page furniture.
+
+Marks then trim the choice. Marked parts inside the chosen region go. If the ratios chose furniture, as a long
+footer can outweigh a short article, the page is judged once more without any furniture. From an article all
+lines are kept, the short ones too. On a page without an article the smallest box around all content is taken,
+and only boxes full of links are left out of it.
 """
 
 from __future__ import annotations
@@ -24,14 +27,14 @@ BLOCKS = set("""
     footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th
     thead tr ul
 """.split())
-#: Elements that never hold main text.
-DROPPED = set("""
-    head title script style noscript template nav footer aside form button select textarea svg iframe object dialog menu
-""".split())
+#: Elements whose text is no part of the page's lines.
+UNSEEN = set("head title script style noscript template button select textarea svg iframe object".split())
+#: Elements that hold page furniture.
+FURNITURE = set("nav footer aside form dialog menu".split())
 #: Elements that can stand in a page's head; any other one ends it, as its end tag may be left out.
 HEAD_PARTS = set("base basefont bgsound link meta noscript script style template title".split())
 #: Words of a class, id or role that mark what is not main text.
-DROPPED_NAMES = set("""
+FURNITURE_NAMES = set("""
     ad ads advert adverts advertisement advertising sponsor sponsored promo banner menu nav navbar navigation
     breadcrumb breadcrumbs sidebar footer contentinfo complementary cookie cookies consent notice popup modal
     overlay newsletter subscribe social share sharing related comment comments disqus replies respond search
@@ -44,14 +47,15 @@ _KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
 class _Lines(HTMLParser):
-    """Collects (region, text, characters outside links, tags) for every block that may be content."""
+    """Collects (region, text, characters outside links, tags) for every block of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[int, str, int, int]] = []
         self._open: list[tuple[str, bool, int, bool, bool]] = []  # tag, dropped, region, in an article, in a link
         self.parents = [0]  # the region around each region; regions are numbered in page order
-        self.has_article = False
+        self.articles: set[int] = set()
+        self.furniture: set[int] = set()
         self._parts: list[str] = []
         self._plain = self._tags = 0
 
@@ -79,13 +83,17 @@ class _Lines(HTMLParser):
         values = dict(attrs)
         named = " ".join(values.get(k) or "" for k in ("class", "id", "role")) if attrs else ""
         names = set(re.split(r"[^a-z]+", named.lower()))
-        dropped = (dropped or tag in DROPPED or "hidden" in values
-                   or tag not in ARTICLES | {"body", "html"} and bool(names & DROPPED_NAMES)
-                   or not in_article and bool((names | {tag}) & PAGE_HEADS))
-        if tag in BOXES and not in_article:
+        marked = (tag in FURNITURE or tag not in ARTICLES | {"body", "html"} and bool(names & FURNITURE_NAMES)
+                  or not in_article and bool((names | {tag}) & PAGE_HEADS))
+        own_region = not in_article and (tag in BOXES or marked and tag in BLOCKS)
+        dropped = dropped or tag in UNSEEN or "hidden" in values or marked and not own_region
+        if own_region:
             self.parents.append(region)
+            if marked or region in self.furniture:
+                self.furniture.add(len(self.parents) - 1)
+            elif tag in ARTICLES:
+                self.articles.add(len(self.parents) - 1)
             region = len(self.parents) - 1
-            self.has_article |= tag in ARTICLES and not dropped
         self._open.append((tag, dropped, region, in_article or tag in ARTICLES, in_link or tag == "a"))
 
     def handle_endtag(self, tag: str) -> None:
@@ -117,20 +125,41 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    if not parser.lines:
-        return ""
-    regions, texts, plain, tags = zip(*parser.lines)
+    best, content = _content(parser.lines)
+    if best in parser.furniture:
+        best, content = _content([line for line in parser.lines if line[0] not in parser.furniture])
+    content -= parser.furniture
+    if best in parser.articles:
+        content &= parser.articles
+    elif content:
+        links = _link_regions(parser.lines)
+        content = {r for r in _around(content, parser.parents) if r not in parser.furniture | links}
+    return "\n".join(text for region, text, _, _ in parser.lines if region in content)
+
+
+def _content(lines: list[tuple[int, str, int, int]]) -> tuple[int | None, set[int]]:
+    """The region with most text on lines whose smoothed ratio reaches the threshold, and all regions with such lines."""
+    if not lines:
+        return None, set()
+    regions, _, plain, tags = zip(*lines)
     ratios = np.array(plain) / np.maximum(np.array(tags), 1)
     weights = np.convolve(np.ones(len(ratios)), _KERNEL)[2:-2]
     smooth = np.convolve(ratios, _KERNEL)[2:-2] / weights
     threshold = min(smooth.std(), smooth.max())
-    prose = {r: 0 for r in regions}  # text outside links over text in links
-    for region, text, outside, _ in parser.lines:
-        prose[region] += 2 * outside - len(text)
-    content = {r for r, s in zip(regions, smooth) if s >= threshold and prose[r] >= 0}
-    if content and not parser.has_article:
-        content = {r for r in _around(content, parser.parents) if prose.get(r, -1) >= 0}
-    return "\n".join(t for r, t in zip(regions, texts) if r in content)
+    links = _link_regions(lines)
+    found: dict[int, int] = {}
+    for region, characters, ratio in zip(regions, plain, smooth):
+        if ratio >= threshold and region not in links:
+            found[region] = found.get(region, 0) + characters
+    return max(found, key=found.get, default=None), set(found)
+
+
+def _link_regions(lines: list[tuple[int, str, int, int]]) -> set[int]:
+    """Regions with more text inside links than outside."""
+    prose: dict[int, int] = {}
+    for region, text, outside, _ in lines:
+        prose[region] = prose.get(region, 0) + 2 * outside - len(text)
+    return {region for region, more in prose.items() if more < 0}
 
 
 def _around(content: set[int], parents: list[int]) -> set[int]:

@@ -14,6 +14,19 @@ def test_keeps_the_article_only():
     assert main_text(page) == f"A & B\nFirst line goes on\n{LONG}\nOk."
 
 
+def test_ratios_choose_between_an_article_and_unmarked_boxes():
+    # Nothing but its ratio tells the box before the article from content.
+    page = f"<body><div><p>Shop now</p></div><article><h1>Title</h1><p>{LONG * 4}</p><p>{LONG * 3}</p></article></body>"
+    assert main_text(page) == f"Title\n{LONG * 4}\n{LONG * 3}"
+    assert main_text(page.replace("Shop now", LONG)) == main_text(page)
+
+
+def test_footer_longer_than_the_article():
+    page = f"<body><article><h1>Title</h1><p>Short news.</p></article><footer>{LONG * 5}</footer></body>"
+    assert main_text(page) == "Title\nShort news."
+    assert main_text(f"<body><footer>{LONG}</footer></body>") == ""
+
+
 def test_picks_text_regions_without_an_article():
     links = "".join(f"<div><a href='/{i}'>Link {i}</a></div>" for i in range(8))
     page = f"<body><div>{links}</div><div><p>{LONG}</p><p>{LONG} Yes.</p><p>End.</p></div><div>{links}</div></body>"

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from greenledger.operators import analytics, diagnostics, quality
@@ -39,6 +39,7 @@ from greenledger.operators.waste import (
 from greenledger.plans import etl
 from greenledger.plans.load import load_star
 from greenledger.plans.restate import load_then_restate
+from greenledger.plans.rollups import sums_by_location
 from greenledger.plans.star import STAR_PREFIX_SQL, build_star, export_rows, facts_by_day, rows_by_location, success_log_row
 from greenledger.plans.warehouse import Warehouse
 from greenledger.schemas import ENERGY_FEED, SALES_FEED, WASTE_FEED
@@ -898,10 +899,15 @@ def etl_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows at each stage of a load and its export; merged rows are counted while they are written."""
     f = _feeds(spark, tables_dir)
     root = work_dir(spark, "warehouse")
-    log = etl.etl_from_files(spark, tables_dir, root)
-    star = Warehouse(spark, root).visible_star()
+    warehouse = Warehouse(spark, root)
+    warehouse.create()
+    seen = Observation()
+    reconciled = store(reconcile(f.sales, f.waste, f.energy).observe(seen, F.count(F.lit(1)).alias("rows")), "reconciled")
+    log = load_star(spark, warehouse, f, reconciled=reconciled)
+    star = warehouse.visible_star()
     csv_dir = f"{root}/export"
     export = analytics.analytics_export(export_rows(star))
     csv_files.write_single_csv(export, csv_dir)
@@ -914,7 +920,7 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     def stage(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
 
-    merged = stage("merged", reconcile(f.sales, f.waste, f.energy))
+    merged = spark.createDataFrame([("merged", seen.get["rows"])], "stage string, rows long")
     stacked = waste_counts.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("stage"), F.col(c).cast("long").alias("rows"))
         for c in ("waste_negative", "waste_missing", "waste_kept")])).alias("s")).select("s.*")
@@ -957,6 +963,14 @@ def fact_restate_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts_by_day(star["fact_sustainability"], star["dim_date"])
 
 
+def co2_trend_after_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly CO2 per region of a star whose late days were restated, from the sums of its runs: no facts are read."""
+    wh = Warehouse(spark, work_dir(spark, "warehouse"))
+    wh.create()
+    load_then_restate(spark, wh, _feeds(spark, tables_dir), RESTATE_CUTOFF)
+    return analytics.co2_trend_by_region(sums_by_location(wh))
+
+
 def staged_daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log of three runs: a staged run, a load from files that stores a location for every warehouse, and a staged run."""
     root = work_dir(spark, "staged")
@@ -1008,15 +1022,15 @@ def live_corrected_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def star_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load each month of sales as a run of its own, then let one run stand in for all: runs that readers use, before and after."""
+    """Load each year of sales as a run of its own, then let one run stand in for all: runs that readers use, before and after."""
     f = _feeds(spark, tables_dir)
     root = work_dir(spark, "compaction")
     warehouse = Warehouse(spark, f"{root}/warehouse")
     warehouse.create()
     waste, energy = prepare_sides(spark, f.waste, f.energy, f"{root}/sides")
-    month = F.substring("date", 1, 7)
-    for (name,) in f.sales.select(month).distinct().sort(month).collect():
-        load_star(spark, warehouse, f.with_sales(f.sales.where(month == name)), cleaned_waste=waste, typed_energy=energy, failed_count=0)
+    year = F.substring("date", 1, 4)
+    for (name,) in f.sales.select(year).distinct().sort(year).collect():
+        load_star(spark, warehouse, f.with_sales(f.sales.where(year == name)), cleaned_waste=waste, typed_energy=energy, failed_count=0)
     before = store(warehouse.runs_read(), "runs-before").select("table_name", F.col("runs").alias("runs_before"))
     warehouse.compact("compacted")
     after = warehouse.runs_read().withColumnRenamed("runs", "runs_after")

@@ -9,6 +9,9 @@ its dimension rows and facts into its own run partitions and appends its
 * facts of successful runs from the latest successful ``replace`` run on,
   except facts of days that a later successful ``restate`` run replaced.
 
+With its facts a run stores their sums per day and location and per day and product. Readers see sums of the same
+runs and days as facts, so rollups (:mod:`greenledger.plans.rollups`) need not read the facts of a growing star.
+
 Many small runs make reading slow, so :meth:`Warehouse.compact` writes what readers see as one run that
 stands in for all before it. Nothing is deleted, and readers change over when its one-row record is there.
 
@@ -27,17 +30,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from greenledger.plans.user_sql import check_query
-from greenledger.schemas import COMPACTED_RUNS, LOADED_PARTS, RESTATED_DAYS, RUN_FIGURES, STAR_SCHEMAS
+from greenledger.schemas import COMPACTED_RUNS, LOADED_PARTS, RESTATED_DAYS, RUN_FIGURES, RUN_SUMS, STAR_SCHEMAS
 
 RUN_COLUMN = "run_id"
 RESTATED = "restated_days"
 LOADED = "loaded_parts"
 FIGURES = "run_figures"
+SUMS = "fact_sums"
 COMPACTED = "compacted_runs"
 
 # Tables beside the star that describe its runs.
-RUN_TABLES = {RESTATED: RESTATED_DAYS, LOADED: LOADED_PARTS, FIGURES: RUN_FIGURES, COMPACTED: COMPACTED_RUNS}
+RUN_TABLES = {RESTATED: RESTATED_DAYS, LOADED: LOADED_PARTS, FIGURES: RUN_FIGURES, SUMS: RUN_SUMS, COMPACTED: COMPACTED_RUNS}
 DATA_TABLES = [table for table in STAR_SCHEMAS if table != "etl_log"]
+FACT_TABLES = ("fact_sustainability", SUMS)
 
 
 def _with_run(schema: T.StructType) -> T.StructType:
@@ -107,7 +112,7 @@ class Warehouse:
         runs = self.successful_runs().withColumn("holds_others", F.lit(False)).select(*columns).union(
             self.stored(COMPACTED).select(RUN_COLUMN, "through_log_id", F.lit("append"), F.lit(True)))
         latest = lambda rows: F.coalesce(F.max(F.when(rows, F.col("log_id"))).over(Window.partitionBy()), F.lit(0))
-        reload = latest(F.col("mode") == "replace") if table == "fact_sustainability" else F.lit(0)
+        reload = latest(F.col("mode") == "replace") if table in FACT_TABLES else F.lit(0)
         runs = runs.withColumns({"compacted": latest(F.col("holds_others")), "reload": reload})
         # A reload after the last compaction hides the compacted facts as well.
         read = F.when(F.col("holds_others"), (F.col("log_id") == F.col("compacted")) & (F.col("reload") <= F.col("compacted"))).otherwise(
@@ -130,10 +135,10 @@ class Warehouse:
     def _visible_by_run(self, table: str) -> DataFrame:
         runs = self.visible_runs(table)
         rows = self.stored(table).where(F.col(RUN_COLUMN).isin(runs))
-        return self._without_restated_days(rows, runs) if table == "fact_sustainability" else rows
+        return self._without_restated_days(rows, runs) if table in FACT_TABLES else rows
 
     def _without_restated_days(self, facts: DataFrame, runs: list[str]) -> DataFrame:
-        """Drop facts of days that a later successful restating run replaced."""
+        """Drop facts, or sums of facts, of days that a later successful restating run replaced."""
         order = self._readable_runs("fact_sustainability")
         restating = order.where(F.col("mode") == "restate")
         if restating.isEmpty():
@@ -151,12 +156,17 @@ class Warehouse:
         return figures.agg(F.coalesce(F.max("highest_fact_id"), F.lit(0))).first()[0]
 
     def write_facts(self, run_id: str, facts: DataFrame) -> int:
-        """Write one run's facts and, counted on the way, its figures; returns the number of facts."""
+        """Write one run's facts, their sums and, counted on the way, its figures; returns the number of facts."""
         seen = Observation()
         self.write_run("fact_sustainability", run_id, facts.observe(
             seen, F.count(F.lit(1)).alias("facts"), F.coalesce(F.max("fact_id"), F.lit(0)).alias("highest_fact_id")))
         figures = self.spark.createDataFrame([(seen.get["facts"], seen.get["highest_fact_id"])], RUN_FIGURES)
         self.write_run(FIGURES, run_id, figures.coalesce(1))
+        by_location, by_product = ["date_id", "location_id"], ["date_id", "product_id"]
+        sums = (self.run_rows("fact_sustainability", run_id)
+                .groupingSets([by_location, by_product], "date_id", "location_id", "product_id")
+                .agg(*(F.sum(f.name).cast(f.dataType).alias(f.name) for f in RUN_SUMS.fields[3:])))
+        self.write_run(SUMS, run_id, sums)
         return seen.get["facts"]
 
     def compact(self, run_id: str) -> bool:

@@ -143,6 +143,18 @@ RUN_FIGURES = T.StructType([
     T.StructField("highest_fact_id", T.LongType()),
 ])
 
+# The facts of a run, added up per day and location and per day and product; the other id is null.
+RUN_SUMS = T.StructType([
+    T.StructField("date_id", T.IntegerType()),
+    T.StructField("location_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("units_sold", T.LongType()),
+    T.StructField("revenue", T.DecimalType(22, 2)),
+    T.StructField("co2_kg", T.DecimalType(20, 4)),
+    T.StructField("energy_kwh", T.DecimalType(20, 4)),
+    T.StructField("waste_kg", T.DecimalType(20, 4)),
+])
+
 # Runs that stand in for all successful runs up to a log row.
 COMPACTED_RUNS = T.StructType([
     T.StructField("through_log_id", T.LongType()),

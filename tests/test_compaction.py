@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from golden import feeds
+from golden import SALES, feeds
 from greenledger import jobs
 from greenledger.plans.load import LoadOptions, load_star
 from greenledger.plans.warehouse import DATA_TABLES, Warehouse
@@ -29,7 +29,7 @@ def test_readers_see_the_same_before_during_and_after(spark, scratch):
     warehouse.write_run = lambda *args: (write(*args), states.append(seen(Warehouse(spark, scratch))))
     assert warehouse.compact("one")
     warehouse.write_run, warehouse.append_log = write, log
-    assert len(states) == 6 and all(state == before for state in states)
+    assert len(states) == 7 and all(state == before for state in states)
     assert all(warehouse.visible_runs(t) == ["one"] for t in DATA_TABLES)
     assert {r.run_id for r in warehouse.unread_runs().collect()} == {"2025-10-01", "2025-10-02", "2025-11-13", "again"}
     assert not warehouse.compact("two") and seen(warehouse) == before
@@ -45,8 +45,8 @@ def test_readers_see_the_same_before_during_and_after(spark, scratch):
     assert warehouse.visible("fact_sustainability").agg(F.count("*"), F.max("fact_id")).first()[:] == (8, 8)
 
 
-def test_monthly_runs_become_one(spark, scratch):
-    f = feeds(spark)
+def test_yearly_runs_become_one(spark, scratch):
+    f = feeds(spark, sales=[(row[0].replace("2025-11", "2026-01"), *row[1:]) for row in SALES])
     for name, rows in (("sales_feed", f.sales), ("waste_feed", f.waste), ("energy_feed", f.energy), ("warehouse_meta", f.meta)):
         rows.coalesce(1).write.parquet(f"{scratch}/{name}.parquet")
     assert sorted(map(tuple, jobs.star_compaction(spark, scratch).collect())) == [

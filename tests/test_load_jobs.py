@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from compare import FEED_TABLES
 from greenledger import jobs
@@ -76,6 +77,13 @@ def test_stage_counts_obey_their_laws(spark, folder, expected):
     assert got["waste_negative"] == expected["negative"]
 
 
+def test_trend_from_sums_has_all_co2_of_the_restated_facts(spark, folder):
+    trend = jobs.co2_trend_after_restatement(spark, folder)
+    facts = jobs.fact_restate_late_rows(spark, folder)
+    monthly = facts.groupBy(F.year("full_date"), F.month("full_date")).agg(F.sum("co2_kg"))
+    assert sorted(map(tuple, trend.groupBy("year", "month").agg(F.sum("co2_kg")).collect())) == sorted(map(tuple, monthly.collect()))
+
+
 def test_category_conflicts_against_brute_force(spark, folder):
     con = duckdb.connect()
     for name in FEED_TABLES:

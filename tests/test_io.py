@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import pathlib
 
 from greenledger.schemas import ENERGY_FEED
 from greenledger.sources import csv_files, raw_zone
@@ -47,3 +48,11 @@ def test_raw_zone_round_trip_and_replace(spark, scratch):
     raw_zone.land_collection(df, scratch, "source2_energy")  # replaces, does not add
     back = raw_zone.read_collection(spark, scratch, "source2_energy").collect()
     assert normalized(back) == normalized(AWKWARD)
+
+
+def test_landed_documents_take_little_room(spark, scratch):
+    df = spark.range(20_000).selectExpr("'01/10/2025' AS report_date", "concat('Depot ', id % 50) AS location", "id * 0.5 AS energy_kwh")
+    folder = raw_zone.land_collection(df, scratch, "source2_energy")
+    text = df.selectExpr("sum(length(to_json(struct(*))))").first()[0]
+    assert sum(f.stat().st_size for f in pathlib.Path(folder).glob("part-*")) < text / 4
+    assert raw_zone.read_collection(spark, scratch, "source2_energy").count() == 20_000

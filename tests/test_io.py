@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import pathlib
 
+from greenledger.operators.diagnostics import unmatched_rows
 from greenledger.schemas import ENERGY_FEED
 from greenledger.sources import csv_files, raw_zone
 
@@ -56,3 +57,18 @@ def test_landed_documents_take_little_room(spark, scratch):
     text = df.selectExpr("sum(length(to_json(struct(*))))").first()[0]
     assert sum(f.stat().st_size for f in pathlib.Path(folder).glob("part-*")) < text / 4
     assert raw_zone.read_collection(spark, scratch, "source2_energy").count() == 20_000
+
+
+def test_unmatched_rows_pairs_equal_rows_one_to_one(spark):
+    source = spark.createDataFrame([("a", None, 1.0), ("a", None, 1.0), ("b", "x", float("nan")), (None, "a", 0.0)], "p string, q string, r double")
+    assert tuple(unmatched_rows(source, source).first()) == (4, 0)
+    # One repeat too many, a value in the other column, and NaN against null, which are equal.
+    read = spark.createDataFrame([("a", None, 1.0)] * 3 + [("a", None, 0.0), ("b", "x", None), ("", "a", 0.0)], "p string, q string, r double")
+    assert tuple(unmatched_rows(read, source).first()) == (6, 3)
+    assert tuple(unmatched_rows(read.limit(0), source).first()) == (0, 0)
+
+
+def test_unmatched_rows_shuffles_no_texts(spark):
+    rows = spark.createDataFrame(AWKWARD, ENERGY_FEED)
+    plan = unmatched_rows(rows, rows)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "notes" in line]

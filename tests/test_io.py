@@ -72,3 +72,27 @@ def test_unmatched_rows_shuffles_no_texts(spark):
     rows = spark.createDataFrame(AWKWARD, ENERGY_FEED)
     plan = unmatched_rows(rows, rows)._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "notes" in line]
+
+
+def test_single_csv_file_is_written_and_read_by_several_tasks(spark, scratch):
+    df = spark.range(0, 60_000, 1, 6).selectExpr("60000 - id AS n", "concat('Größe \"', id, '\", x') AS name", "nullif(id % 3, 0) AS third")
+    csv_files.write_single_csv(df.orderBy("n"), f"{scratch}/one")
+    (file,) = pathlib.Path(scratch, "one").glob("part-*.csv")
+    lines = file.read_text(encoding="utf-8").splitlines()
+    assert lines[:2] == ["n,name,third", '1,"Größe ""59999"", x",2']
+    assert [int(line.split(",")[0]) for line in lines[1:]] == list(range(1, 60_001))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500000")
+    try:
+        back = csv_files.read_single_csv(spark, f"{scratch}/one", df.schema)
+        assert back.rdd.getNumPartitions() > 1
+        assert back.exceptAll(df).isEmpty() and back.count() == 60_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_single_csv_file_keeps_line_breaks_and_may_be_empty(spark, scratch):
+    df = spark.createDataFrame(AWKWARD, ENERGY_FEED)
+    csv_files.write_single_csv(df, f"{scratch}/one")
+    assert normalized(csv_files.read_single_csv(spark, f"{scratch}/one", ENERGY_FEED).collect()) == normalized(AWKWARD)
+    csv_files.write_single_csv(df.limit(0), f"{scratch}/none")
+    assert csv_files.read_single_csv(spark, f"{scratch}/none", ENERGY_FEED).count() == 0

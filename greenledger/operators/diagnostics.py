@@ -38,17 +38,20 @@ def nan_as_null_columns(df: DataFrame) -> DataFrame:
                        else F.col(f.name) for f in df.schema.fields])
 
 
+def digest(columns: list[str]) -> list[Column]:
+    """128 bits that stand for the values of ``columns``, as two columns: rows compare by them without moving their texts."""
+    # A hash skips nulls, so each value goes with a mark that tells whether it is there.
+    values = [x for c in columns for x in (F.col(c).isNull(), F.col(c))]
+    return [F.xxhash64(*values).alias("_a"), F.xxhash64(F.lit("b"), *values).alias("_b")]
+
+
 def unmatched_rows(read: DataFrame, source: DataFrame) -> DataFrame:
     """One row: ``rows`` of ``read``, and how many are left ``unmatched`` after pairing them one to one with equal rows of ``source``.
 
-    Null equals null and NaN. Rows compare by a 128-bit digest of all their columns, so that no texts are shuffled.
+    Null equals null and NaN. Rows compare by :func:`digest`.
     """
     def digests(df: DataFrame, side: str) -> DataFrame:
-        # A hash skips nulls, so each value goes with a mark that tells whether it is there.
-        values = [x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]
-        return nan_as_null_columns(df).select(
-            F.xxhash64(*values).alias("_a"), F.xxhash64(F.lit("b"), *values).alias("_b"),
-            *(F.lit(int(side == s)).alias(s) for s in ("_read", "_source")))
+        return nan_as_null_columns(df).select(*digest(df.columns), *(F.lit(int(side == s)).alias(s) for s in ("_read", "_source")))
     pairs = (digests(read, "_read").unionByName(digests(source.select(*read.columns), "_source")).groupBy("_a", "_b")
              .agg(F.sum("_read").alias("_read"), F.sum("_source").alias("_source")))
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
@@ -59,7 +62,7 @@ def unmatched_rows(read: DataFrame, source: DataFrame) -> DataFrame:
 def feed_exact_repeats(sales: DataFrame, waste: DataFrame, energy: DataFrame) -> DataFrame:
     """feed, rows, distinct_rows (over all columns), repeated_rows."""
     def one(name: str, df: DataFrame) -> DataFrame:
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        groups = df.select(*digest(df.columns)).groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
         return groups.agg(F.sum("_n").cast("long").alias("rows"),
                           F.count(F.lit(1)).alias("distinct_rows")).select(
             F.lit(name).alias("feed"), F.coalesce("rows", F.lit(0)).alias("rows"), "distinct_rows",

@@ -168,3 +168,16 @@ def test_waste_monitor_job_matches_grouping(spark, test_data_dir):
         "COUNT(*) FILTER (WHERE waste_kg IS NULL OR isnan(waste_kg)), "
         "COUNT(*) FILTER (WHERE co2_kg IS NULL OR isnan(co2_kg)) FROM waste_feed GROUP BY 1").fetchall()
     assert got == row_counter(expected)
+
+
+def test_exact_repeats_group_rows_without_moving_their_texts(spark):
+    # Made-up readings: two copies, a null and an empty text, and equal texts in other columns.
+    rows = [("1/1/2025", "Dock", None, 1.0, None, "a", "f", None), ("1/1/2025", "Dock", None, 1.0, None, "a", "f", None),
+            ("1/1/2025", "Dock", "a", 1.0, None, None, "f", None), ("1/1/2025", "Dock", "", 1.0, None, "a", "f", None),
+            ("1/1/2025", "Dock", None, 0.0, None, "a", "f", None), ("1/1/2025", "Dock", None, -0.0, None, "a", "f", None),
+            ("1/1/2025", "Dock", None, math.nan, None, "a", "f", None), ("1/1/2025", "Dock", None, None, 1.0, "a", "f", None)]
+    found = diagnostics.feed_exact_repeats(spark.createDataFrame([], SALES_FEED), spark.createDataFrame([], WASTE_FEED),
+                                           spark.createDataFrame(rows, ENERGY_FEED))
+    assert {tuple(r) for r in found.collect()} == {("sales", 0, 0, 0), ("waste", 0, 0, 0), ("energy", 8, 6, 2)}
+    exchanges = [x for x in found._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in x]
+    assert exchanges and not [x for x in exchanges if "location" in x]

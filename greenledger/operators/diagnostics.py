@@ -26,6 +26,7 @@ from greenledger.functions import (
 from greenledger.functions.text import folded
 from greenledger.operators.parse import energy_typed, sales_typed, waste_typed
 from greenledger.operators.waste import kept_waste, not_negative
+from greenledger.session import store
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -74,17 +75,24 @@ def feed_duplicate_keys(sales: DataFrame, waste: DataFrame, energy: DataFrame) -
     """Feed keys held by two or more rows, with how many distinct versions they have.
 
     Versions compare the typed business columns (dates parsed, measures as
-    exact decimals, NaN as null), ignoring the landing columns.
+    exact decimals, NaN as null), ignoring the landing columns. A first pass
+    counts hashes of the keys; only rows whose hash occurs more than once are
+    grouped by their key itself.
     """
     s = sales_typed(sales)
     w = waste_typed(waste)
     e = energy_typed(energy)
 
     def keyed(name: str, df: DataFrame, day: str, wh: str, product: str | None) -> DataFrame:
-        business = [c for c in df.columns if c not in ("src_file", "arrived_at")]
+        business = [c for c in df.columns if c not in ("src_file", "arrived_at", day, wh, product)]
         keys = [F.col(day).alias("key_date"), F.col(wh).alias("warehouse_name"),
                 (F.col(product) if product else F.lit(None).cast("string")).alias("product_name")]
-        return (df.select(*keys, F.struct(*business).alias("_v"))
+        rows = df.select(*keys, F.struct(*business).alias("_v")).withColumn(
+            "_hash", F.xxhash64("key_date", "warehouse_name", "product_name"))
+        # Stored, so that Spark knows its size and broadcasts it while repeats are few.
+        repeated = store(rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash"),
+                         "repeated-keys")
+        return (rows.join(repeated, "_hash", "left_semi")
                 .groupBy("key_date", "warehouse_name", "product_name")
                 .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("_v").alias("versions"))
                 .where(F.col("rows") > 1)

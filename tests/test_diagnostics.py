@@ -181,3 +181,19 @@ def test_exact_repeats_group_rows_without_moving_their_texts(spark):
     assert {tuple(r) for r in found.collect()} == {("sales", 0, 0, 0), ("waste", 0, 0, 0), ("energy", 8, 6, 2)}
     exchanges = [x for x in found._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in x]
     assert exchanges and not [x for x in exchanges if "location" in x]
+
+
+def made_up_feeds(spark, sold: list[tuple], wasted: list[tuple], metered: list[tuple]):
+    """Feeds of made-up rows: (day, product, units) sold, (day, product) wasted and (day,) metered, all at one warehouse."""
+    return (spark.createDataFrame([(d, 1, "Dock", 1, p, n, 1.0, "f", None) for d, p, n in sold], SALES_FEED),
+            spark.createDataFrame([(d, "Dock", p, "Toys", 1.0, 1.0, "f", None) for d, p in wasted], WASTE_FEED),
+            spark.createDataFrame([(d, "Dock", None, 1.0, 1.0, None, "f", None) for (d,) in metered], ENERGY_FEED))
+
+
+def test_duplicate_keys_move_only_rows_whose_key_repeats(spark):
+    found = diagnostics.feed_duplicate_keys(*made_up_feeds(
+        spark, [("2025-01-01", "Mug", 1), ("2025-01-01", "Mug", 2), ("2025-01-01", "Mug", 2), ("2025-01-02", "Mug", 1)],
+        [("20250101", "Mug"), ("20250101", "Kite")], [("1/1/2025",), ("01/01/2025",)]))
+    assert sorted((r["feed"], str(r["key_date"]), r["product_name"], r["rows"], r["versions"]) for r in found.collect()) == [
+        ("energy", "2025-01-01", None, 2, 1), ("sales", "2025-01-01", "Mug", 3, 2)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LeftSemi") == 3

@@ -168,25 +168,31 @@ def calendar_grid(members: DataFrame, first_day: Column, last_day: Column) -> Da
 def missing_feed_cells(sales: DataFrame, waste: DataFrame, energy: DataFrame) -> DataFrame:
     """Grid cells (day x sold warehouse-product pair) that lack a row in some feed.
 
-    The grid is generated per pair with ``sequence`` (no cross join); its
-    size is pairs x days, the size of the answer itself.
+    The answer has about pairs x days rows, so feeds are matched per pair and
+    month, with a bit for each day that has a row; only the matched months are
+    spread out into days.
     """
     s = sales_typed(sales).select(F.col("sale_date").alias("day"), "warehouse_name", "product_name")
+    w = waste_typed(waste).select(F.col("waste_date").alias("day"), F.col("wh_name").alias("warehouse_name"),
+                                  F.col("prod_name").alias("product_name"))
+    e = energy_typed(energy).select(F.col("energy_date").alias("day"), F.col("location").alias("warehouse_name"))
+
+    def days_of_months(df: DataFrame, name: str) -> DataFrame:
+        names = [c for c in df.columns if c != "day"]
+        bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth("day") - 1)
+        return df.groupBy(F.trunc("day", "month").alias("month"), *names).agg(F.bit_or(bit).alias(name))
+
     first_day, last_day = s.agg(F.min("day")).scalar(), s.agg(F.max("day")).scalar()
-    grid = calendar_grid(s.select("warehouse_name", "product_name").distinct(), first_day, last_day)
-    keys = ["day", "warehouse_name", "product_name"]
-    sold = s.distinct().withColumn("has_sale", F.lit(True))
-    wasted = (waste_typed(waste).select(F.col("waste_date").alias("day"),
-                                        F.col("wh_name").alias("warehouse_name"),
-                                        F.col("prod_name").alias("product_name"))
-              .distinct().withColumn("has_waste", F.lit(True)))
-    metered = (energy_typed(energy).select(F.col("energy_date").alias("day"),
-                                           F.col("location").alias("warehouse_name"))
-               .distinct().withColumn("has_energy", F.lit(True)))
-    cells = (grid.join(sold, keys, "left").join(wasted, keys, "left")
-             .join(metered, ["day", "warehouse_name"], "left"))
-    flags = [F.coalesce(F.col(c), F.lit(False)).alias(c) for c in ("has_sale", "has_waste", "has_energy")]
-    out = cells.select(*keys, *flags)
+    months = F.sequence(F.trunc(first_day, "month"), last_day, F.expr("INTERVAL 1 MONTH"))
+    pairs = s.select("warehouse_name", "product_name").distinct()
+    keys = ["month", "warehouse_name", "product_name"]
+    matched = (pairs.select(F.explode(months).alias("month"), "*")
+               .join(days_of_months(s, "has_sale"), keys, "left").join(days_of_months(w, "has_waste"), keys, "left")
+               .join(days_of_months(e, "has_energy"), keys[:2], "left"))
+    cells = calendar_grid(matched, F.greatest("month", first_day), F.least(F.last_day("month"), last_day))
+    flags = [(F.bit_get(F.coalesce(c, F.lit(0)), F.datediff("day", "month")) == 1).alias(c)
+             for c in ("has_sale", "has_waste", "has_energy")]
+    out = cells.select("day", "warehouse_name", "product_name", *flags)
     return out.where(~(F.col("has_sale") & F.col("has_waste") & F.col("has_energy")))
 
 

@@ -197,3 +197,15 @@ def test_duplicate_keys_move_only_rows_whose_key_repeats(spark):
     assert sorted((r["feed"], str(r["key_date"]), r["product_name"], r["rows"], r["versions"]) for r in found.collect()) == [
         ("energy", "2025-01-01", None, 2, 1), ("sales", "2025-01-01", "Mug", 3, 2)]
     assert found._jdf.queryExecution().optimizedPlan().toString().count("LeftSemi") == 3
+
+
+def test_missing_cells_match_feeds_per_month(spark):
+    found = diagnostics.missing_feed_cells(*made_up_feeds(
+        spark, [("2025-01-30", "Mug", 1), ("2025-01-31", "Mug", 1), ("2025-03-01", "Mug", 1)],
+        [("20250131", "Mug"), ("20250201", "Mug"), ("20250301", "Mug")], [("31/1/2025",), ("28/2/2025",)]))
+    flags = {str(r["day"]): (r["has_sale"], r["has_waste"], r["has_energy"]) for r in found.collect()}
+    assert len(flags) == found.count() == 30  # 31 days, of which January 31 lacks nothing
+    assert {d: f for d, f in flags.items() if any(f)} == {
+        "2025-01-30": (True, False, False), "2025-02-01": (False, True, False),
+        "2025-02-28": (False, False, True), "2025-03-01": (True, True, False)}
+    assert "hashpartitioning(day" not in found._jdf.queryExecution().executedPlan().toString()

@@ -7,6 +7,8 @@ import re
 import pytest
 
 from greenledger import jobs
+from greenledger.plans.warehouse import _sums
+from greenledger.schemas import STAR_SCHEMAS
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
@@ -51,3 +53,16 @@ def test_region_rollup_shuffles_facts_only_to_reconcile(spark, test_data_dir):
     joins = re.findall(r"SortMergeJoin \[(\w+)#", plan)
     assert set(joins) <= {"sale_date"}  # the waste and energy feeds, never a dimension
     assert "subcategory" not in plan and "Scan ExistingRDD" not in plan
+
+
+def shuffled_columns(df) -> str:
+    """The columns, with their types, that the aggregate of ``df`` shuffles."""
+    plan = df._jdf.queryExecution().sparkPlan()
+    while "Aggregate" not in plan.nodeName():
+        plan = plan.children().head()
+    return plan.children().head().schema().json()
+
+
+def test_sums_of_facts_shuffle_whole_numbers(spark):
+    facts = spark.createDataFrame([], STAR_SCHEMAS["fact_sustainability"])
+    assert "decimal" not in shuffled_columns(_sums(facts))

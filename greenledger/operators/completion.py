@@ -36,7 +36,7 @@ def completed_energy_series(sales: DataFrame, energy: DataFrame) -> DataFrame:
     sites = sales.select(F.col("warehouse_name").alias("location")).distinct()
     usable = energy.where(F.col("energy_kwh").isNotNull() & ~F.isnan("energy_kwh")).join(sites, "location", "left_semi")
     day = parse_day_first_date(F.col("report_date"))
-    readings = latest_rows(usable, [F.col("location"), day], ["energy_kwh"]).select(
+    readings = latest_rows(usable, day, ["location"], ["energy_kwh"]).select(
         "location", day.alias("from_day"), F.col("energy_kwh").alias("from_kwh"))
     following = Window.partitionBy("location").orderBy("from_day")  # one row per calendar day
     spans = readings.withColumns({"to_day": F.lead("from_day").over(following), "to_kwh": F.lead("from_kwh").over(following)})

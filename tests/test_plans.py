@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from greenledger import jobs
+from greenledger.operators.versions import latest_rows
 from greenledger.plans.warehouse import _sums
-from greenledger.schemas import STAR_SCHEMAS
+from greenledger.schemas import STAR_SCHEMAS, WASTE_FEED
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
@@ -66,3 +68,14 @@ def shuffled_columns(df) -> str:
 def test_sums_of_facts_shuffle_whole_numbers(spark):
     facts = spark.createDataFrame([], STAR_SCHEMAS["fact_sustainability"])
     assert "decimal" not in shuffled_columns(_sums(facts))
+
+
+def test_latest_rows_shuffle_each_value_once(spark):
+    # Made-up rows: a correction without a known amount, and a row of another product.
+    rows = [("20250101", "Dock", "Mug", "Toys", 1.0, 1.0, "a", None), ("20250101", "Dock", "Mug", "Toys", float("nan"), 2.0, "b", None),
+            ("20250101", "Dock", "Kite", None, 3.0, None, "a", None)]
+    latest = latest_rows(spark.createDataFrame(rows, WASTE_FEED), F.col("trans_date"), ["wh_name", "prod_name"], ["waste_kg", "co2_kg"])
+    assert latest.columns == WASTE_FEED.names
+    assert {(r["prod_name"], r["waste_kg"], r["co2_kg"], r["src_file"]) for r in latest.collect()} == {("Mug", 1.0, 1.0, "a"), ("Kite", 3.0, None, "a")}
+    columns = shuffled_columns(latest)
+    assert all(columns.count(f'"name":"{c}"') == 1 for c in ("prod_name", "waste_kg", "arrived_at"))

@@ -7,7 +7,10 @@ from decimal import ROUND_HALF_UP, Decimal
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from greenledger.operators import medians, waste
 from greenledger.operators.medians import approx_median_decimal, exact_median_decimal, exact_middle_values
+from greenledger.session import store
+from test_plans import physical_plan
 
 GROUPS = st.lists(
     st.tuples(st.sampled_from(["a", "b", "B", "c "]),
@@ -34,6 +37,16 @@ def test_middle_values_match_brute_force(spark, rows):
     assert got == {g: (len(v), *brute_median(v)) for g, v in expected.items()}
 
 
+def test_medians_shuffle_counts_but_no_values(spark, monkeypatch):
+    stored = []
+    for module in (waste, medians):
+        monkeypatch.setattr(module, "store", lambda df, name: stored.append((name, physical_plan(df))) or store(df, name))
+    rows = [("Toys", Decimal(i * i)) for i in range(1001)] + [("Garden", None)]
+    found = waste.category_medians(spark.createDataFrame(rows, "category string, co2_kg decimal(18,4)"))
+    assert {tuple(r) for r in found.collect()} == {("Toys", Decimal(500 * 500), 1001), ("Garden", None, 0)}
+    assert "Exchange" not in dict(stored)["co2-values"]
+
+
 def test_decimal_median_rounds_half_away_from_zero(spark):
     rows = [("x", Decimal("1.0001")), ("x", Decimal("1.0002")),
             ("y", Decimal("-1.0001")), ("y", Decimal("-1.0002")), ("z", Decimal("5.5000"))]

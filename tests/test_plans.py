@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from greenledger import jobs
+from greenledger.operators.reconcile import reconcile
 from greenledger.operators.versions import latest_rows
 from greenledger.plans.warehouse import _sums
 from greenledger.schemas import STAR_SCHEMAS, WASTE_FEED
+from greenledger.sources.tables import read_feeds
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
@@ -57,6 +59,12 @@ def test_region_rollup_shuffles_facts_only_to_reconcile(spark, test_data_dir):
     assert "subcategory" not in plan and "Scan ExistingRDD" not in plan
 
 
+def test_energy_is_joined_while_rows_are_narrow(spark, test_data_dir):
+    f = read_feeds(spark, f"{test_data_dir}/sf0.001")
+    joins = re.findall(r"(?:Join|JoinExec) .*(energy_date|waste_date)#", physical_plan(reconcile(f.sales, f.waste, f.energy)))
+    assert joins == ["waste_date", "energy_date"]  # the last join comes first in a plan
+
+
 def shuffled_columns(df) -> str:
     """The columns, with their types, that the aggregate of ``df`` shuffles."""
     plan = df._jdf.queryExecution().sparkPlan()

@@ -59,3 +59,13 @@ def test_product_merge_keeps_stored_rows_and_is_idempotent(spark):
     assert sorted(map(tuple, merged.collect())) == [(1, "Old name", None, "Sub"), (2, "Two", "Garden", None)]
     again = dims.merge_products(merged, incoming)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_first_days_hold_the_first_row_of_each_product(spark):
+    day = lambda d: dt.date(2025, 1, d)
+    rows = [(day(2), 1, "Dock", 7, "Mug", "Toys"), (day(2), 1, "Dock", 7, "Mug", None), (day(3), 1, "Dock", 7, "Cup", "Toys"),
+            (day(3), 2, "Pier", 8, "Kite", None), (day(5), 1, "Dock", 8, "Kite", "Toys")]
+    rec = spark.createDataFrame(rows, "sale_date date, warehouse_id long, warehouse_name string, product_id long, product_name string, category string")
+    first = dims.on_first_day(rec, "product_id")
+    assert sorted(r["sale_date"].day for r in first.collect()) == [2, 2, 3]
+    assert {tuple(r) for r in dims.dim_product(first).collect()} == {tuple(r) for r in dims.dim_product(rec).collect()}

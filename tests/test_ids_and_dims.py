@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from greenledger.operators import dimensions as dims
+from greenledger.operators import dimensions as dims, quality
 from greenledger.operators.facts import with_dense_ids
 
 
@@ -69,3 +69,10 @@ def test_first_days_hold_the_first_row_of_each_product(spark):
     first = dims.on_first_day(rec, "product_id")
     assert sorted(r["sale_date"].day for r in first.collect()) == [2, 2, 3]
     assert {tuple(r) for r in dims.dim_product(first).collect()} == {tuple(r) for r in dims.dim_product(rec).collect()}
+
+
+def test_repeated_numbers_are_found_from_one_row_per_64(spark):
+    ids = [*range(-200, 1000), 5, 5, 64, -64, None, None]
+    df = spark.createDataFrame([(i,) for i in ids], "fact_id long").coalesce(1)
+    assert quality.duplicate_numbers(df, "fact_id").first()[0] == quality.duplicate_rows(df, "fact_id").first()[0] == 7
+    assert quality.duplicate_numbers(df.where("fact_id > 64"), "fact_id").first()[0] == 0

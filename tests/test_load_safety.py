@@ -10,7 +10,7 @@ from greenledger.operators.analytics import star_report
 from greenledger.operators.diagnostics import round_ratio
 from greenledger.operators.quality import column_rule_violations
 from greenledger.plans import etl
-from greenledger.plans.load import load_star, record_failure
+from greenledger.plans.load import LoadOptions, load_star, record_failure
 from greenledger.plans.star import build_star, export_rows, facts_by_day
 from greenledger.plans.warehouse import Warehouse
 from greenledger.sources import raw_zone
@@ -31,6 +31,12 @@ def test_bad_date_on_a_rejected_waste_row_fails_the_load(spark, warehouse):
     assert warehouse.visible("fact_sustainability").count() == 0
 
 
+def test_facts_without_a_location_are_refused_before_they_are_written(spark, warehouse):
+    with pytest.raises(Exception, match=r"orphan_location \(\d+ rows\); location key \d+ and others missing for facts"):
+        load_star(spark, warehouse, golden.feeds(spark), LoadOptions(locations="listed_only"), run_id="unlisted")
+    assert warehouse.run_rows("fact_sustainability", "unlisted").isEmpty()
+
+
 def test_long_errors_are_logged_whole(spark, warehouse):
     row = record_failure(spark, warehouse, "r1", etl.FROM_FILES, ValueError("x" * 5000)).first()
     assert row["message"] == "x" * 5000

@@ -45,6 +45,18 @@ def test_readers_see_the_same_before_during_and_after(spark, scratch):
     assert warehouse.visible("fact_sustainability").agg(F.count("*"), F.max("fact_id")).first()[:] == (8, 8)
 
 
+def test_sums_are_taken_over_without_adding_up_facts(spark, scratch, monkeypatch):
+    f = feeds(spark)
+    warehouse = Warehouse(spark, scratch)
+    warehouse.create()
+    for day in ("2025-10-01", "2025-10-02"):
+        load_star(spark, warehouse, f.with_sales(f.sales.where(F.col("date") == day)), run_id=day)
+    sums = lambda: sorted(map(str, warehouse.visible("fact_sums").collect()))
+    before = sums()
+    monkeypatch.setattr("greenledger.plans.warehouse._sums", lambda facts: 1 / 0)
+    assert warehouse.compact("one") and sums() == before and before
+
+
 def test_yearly_runs_become_one(spark, scratch):
     f = feeds(spark, sales=[(row[0].replace("2025-11", "2026-01"), *row[1:]) for row in SALES])
     for name, rows in (("sales_feed", f.sales), ("waste_feed", f.waste), ("energy_feed", f.energy), ("warehouse_meta", f.meta)):

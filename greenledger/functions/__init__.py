@@ -11,10 +11,12 @@ from greenledger.functions.dates import (
     parse_iso_date,
     parse_date_strict,
     render_date,
+    to_date,
     weekday_name,
 )
 from greenledger.functions.numbers import (
     allocate_evenly,
+    double_to_decimal,
     exact_decimal,
     fits_decimal,
     line_revenue,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -70,6 +71,22 @@ def test_landing_files_load_once_whatever_their_path_or_checkpoint(spark, scratc
     assert facts() == 5
 
 
+def test_sides_are_stored_only_for_several_batches(spark, scratch):
+    landing = f"{scratch}/landing"
+    f = golden.feeds(spark)
+    land(spark, golden.SALES[:3], SALES_FEED, landing, "sales-1", 1)
+    land(spark, golden.SALES[3:], SALES_FEED, landing, "sales-2", 2)
+    facts = []
+    for files, stored in ((2, False), (1, True)):
+        root = f"{scratch}/{files}"
+        incremental_sales_load(spark, f"{landing}/*", f.waste, f.energy, f.meta, f"{root}/star", f"{root}/ckpt",
+                               max_files_per_trigger=files, staging_dir=f"{root}/sides")
+        assert os.path.exists(f"{root}/sides") == stored
+        star = Warehouse(spark, f"{root}/star").visible_star()
+        facts.append(fact_multiset(facts_by_day(star["fact_sustainability"], star["dim_date"])))
+    assert facts[0] == facts[1] and len(facts[0]) == 8
+
+
 def test_waste_monitor_counts_each_file_once(spark, scratch):
     landing = f"{scratch}/waste"
     land(spark, golden.WASTE[:4], WASTE_FEED, landing, "waste-1", 1)
